@@ -146,3 +146,67 @@ def order_pay_id_lines(actions: DataFrame) -> DataFrame:
     return lines("order", "order_category_ids", "order_product_ids").unionByName(
         lines("pay", "pay_category_ids", "pay_product_ids")
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+def _sql_with_actions(body: str) -> str:
+    from clickpulse.operators.ingest import ACTIONS_CTE
+
+    return ACTIONS_CTE + body
+
+
+_KINDS = """,
+kinds AS (
+  SELECT click_category_id AS category_id, 0 AS kind FROM actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT unnest(order_category_ids), 1 FROM actions
+  UNION ALL SELECT unnest(pay_category_ids), 2 FROM actions
+),
+metrics AS (
+  SELECT category_id, count(*) FILTER (WHERE kind = 0) AS click_count,
+    count(*) FILTER (WHERE kind = 1) AS order_count, count(*) FILTER (WHERE kind = 2) AS pay_count
+  FROM kinds WHERE category_id IS NOT NULL GROUP BY category_id
+),
+top_cats AS (
+  SELECT CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank, *
+  FROM metrics QUALIFY rank <= 10
+)"""
+
+TOUCHED_CATEGORIES_SQL = _sql_with_actions(_KINDS + "\nSELECT DISTINCT category_id FROM kinds WHERE category_id IS NOT NULL")
+CATEGORY_CLICK_COUNTS_SQL = _sql_with_actions("""
+SELECT click_category_id AS category_id, count(*) AS click_count FROM actions
+WHERE click_category_id IS NOT NULL GROUP BY 1""")
+CATEGORY_ORDER_COUNTS_SQL = _sql_with_actions("""
+SELECT category_id, count(*) AS order_count FROM (SELECT unnest(order_category_ids) AS category_id FROM actions)
+WHERE category_id IS NOT NULL GROUP BY 1""")
+CATEGORY_PAY_COUNTS_SQL = _sql_with_actions("""
+SELECT category_id, count(*) AS pay_count FROM (SELECT unnest(pay_category_ids) AS category_id FROM actions)
+WHERE category_id IS NOT NULL GROUP BY 1""")
+CATEGORY_METRICS_SQL = _sql_with_actions(_KINDS + "\nSELECT * FROM metrics")
+CATEGORY_CONVERSION_RATES_SQL = _sql_with_actions(_KINDS + """
+SELECT *,
+  CASE WHEN click_count > 0 THEN CAST((200 * order_count + click_count) // (2 * click_count) AS DOUBLE) / 100 END AS order_rate,
+  CASE WHEN order_count > 0 THEN CAST((200 * pay_count + order_count) // (2 * order_count) AS DOUBLE) / 100 END AS pay_rate
+FROM metrics""")
+TOP_CATEGORIES_SQL = _sql_with_actions(_KINDS + "\nSELECT * FROM top_cats")
+CATEGORY_SESSION_CLICKS_SQL = _sql_with_actions("""
+SELECT click_category_id AS category_id, session_id, count(*) AS click_count FROM actions
+WHERE click_category_id IS NOT NULL AND session_id IS NOT NULL GROUP BY 1, 2""")
+TOP_SESSIONS_PER_CATEGORY_SQL = _sql_with_actions(_KINDS + """,
+csc AS (
+  SELECT click_category_id AS category_id, session_id, count(*) AS click_count FROM actions
+  WHERE click_category_id IS NOT NULL AND session_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT category_id, CAST(row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS INTEGER) AS rank,
+  session_id, click_count
+FROM csc WHERE category_id IN (SELECT category_id FROM top_cats) QUALIFY rank <= 10""")
+ORDER_PAY_ID_LINES_SQL = _sql_with_actions("""
+, lines AS (
+  SELECT action_seq, 'order' AS kind, session_id, coalesce(order_category_ids, []) AS c, coalesce(order_product_ids, []) AS p
+  FROM actions WHERE order_category_ids IS NOT NULL OR order_product_ids IS NOT NULL
+  UNION ALL
+  SELECT action_seq, 'pay', session_id, coalesce(pay_category_ids, []), coalesce(pay_product_ids, [])
+  FROM actions WHERE pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL
+)
+SELECT action_seq, kind, CAST(i AS INTEGER) AS position, session_id, c[i] AS category_id, p[i] AS product_id
+FROM lines, range(1, greatest(len(c), len(p)) + 1) AS r(i)""")

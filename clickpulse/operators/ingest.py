@@ -169,3 +169,67 @@ def action_log_quality_report(raw: DataFrame, cities: DataFrame, products: DataF
     ):
         report = report.unionByName(part)
     return report
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+def _sql_id_list(column: str) -> str:
+    tokens = f"list_transform(string_split({column}, ','), lambda t: trim(t))"
+    ids = (
+        f"list_filter(list_transform(list_filter({tokens}, lambda t: regexp_full_match(t, '[0-9]+')), "
+        f"lambda t: try_cast(t AS BIGINT)), lambda v: v IS NOT NULL)"
+    )
+    return f"CASE WHEN len({ids}) > 0 THEN {ids} END"
+
+
+SQL_TIME_PATTERN = r"\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}"
+
+
+def sql_parse_time(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '{SQL_TIME_PATTERN}') "
+        f"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+# Typed actions, one row per action_seq, as a WITH clause named "actions".
+ACTIONS_CTE = f"""
+WITH actions AS (
+  SELECT action_seq,
+    CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(date AS DATE) END AS date,
+    user_id, session_id, page_id,
+    {sql_parse_time('action_time')} AS action_time,
+    CASE WHEN regexp_full_match(search_keyword, '\\s*') THEN NULL ELSE search_keyword END AS search_keyword,
+    click_category_id, click_product_id,
+    {_sql_id_list('order_category_ids')} AS order_category_ids,
+    {_sql_id_list('order_product_ids')} AS order_product_ids,
+    {_sql_id_list('pay_category_ids')} AS pay_category_ids,
+    {_sql_id_list('pay_product_ids')} AS pay_product_ids,
+    city_id
+  FROM (SELECT DISTINCT ON (action_seq) * FROM user_visit_action)
+)"""
+
+ACTION_LOG_INGEST_SQL = ACTIONS_CTE + "\nSELECT * FROM actions"
+
+# Typed activity, one row per log_id, and registrations, as WITH clauses.
+ACTIVITY_CTE = f"""
+WITH activity AS (
+  SELECT log_id, user_id, {sql_parse_time('action_time')} AS action_time, action_type, purchase_money
+  FROM (SELECT DISTINCT ON (log_id) * FROM user_action_log)
+),
+regs_raw AS (
+  SELECT user_id, username, {sql_parse_time('regist_time')} AS t FROM user_base_info
+),
+regs_first AS (SELECT user_id, min(t) AS regist_time FROM regs_raw GROUP BY user_id),
+registrations AS (
+  SELECT f.user_id,
+    coalesce(
+      (SELECT min(r.username) FROM regs_raw r WHERE r.user_id = f.user_id AND r.t = f.regist_time),
+      (SELECT min(r.username) FROM regs_raw r WHERE r.user_id = f.user_id AND f.regist_time IS NULL)
+    ) AS username,
+    f.regist_time
+  FROM regs_first f
+)"""
+
+ACTIVITY_LOG_INGEST_SQL = ACTIVITY_CTE + "\nSELECT * FROM activity"
+REGISTRATION_INGEST_SQL = ACTIVITY_CTE + "\nSELECT * FROM registrations"

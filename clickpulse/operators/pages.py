@@ -161,3 +161,51 @@ def conversion_text(conversion: DataFrame) -> DataFrame:
     )
     folded = conversion.agg(F.array_sort(F.collect_list(F.struct("hop", entry.alias("e")))).alias("hs"))
     return folded.select(F.array_join(F.transform("hs", lambda h: h["e"]), "|").alias("convert_rate"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views), default flow 1,2,3,4,5 ---
+
+def _sql_with_actions(body: str) -> str:
+    from clickpulse.operators.ingest import ACTIONS_CTE
+
+    return ACTIONS_CTE + body
+
+
+_TRANSITIONS = """,
+transitions AS (
+  SELECT * FROM (
+    SELECT session_id,
+      CAST(row_number() OVER w AS INTEGER) AS step,
+      lag(page_id) OVER w AS from_page, page_id AS to_page
+    FROM actions
+    WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND action_time IS NOT NULL
+    WINDOW w AS (PARTITION BY session_id ORDER BY action_time, action_seq)
+  ) WHERE step >= 2
+),
+hops AS (SELECT * FROM (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 4), (4, 4, 5)) AS h(hop, from_page, to_page)),
+pair_counts AS (
+  SELECT CAST(h.hop AS INTEGER) AS hop, CAST(h.from_page AS BIGINT) AS from_page, CAST(h.to_page AS BIGINT) AS to_page,
+    (SELECT count(*) FROM transitions t WHERE t.from_page = h.from_page AND t.to_page = h.to_page) AS pair_count
+  FROM hops h
+),
+views AS (SELECT count(*) FILTER (WHERE page_id = 1) AS view_count FROM actions WHERE session_id IS NOT NULL)"""
+
+PAGE_TRANSITIONS_SQL = _sql_with_actions(_TRANSITIONS + "\nSELECT * FROM transitions")
+START_PAGE_VIEWS_SQL = _sql_with_actions(_TRANSITIONS + "\nSELECT CAST(1 AS BIGINT) AS page_id, view_count FROM views")
+PAGE_PAIR_COUNTS_SQL = _sql_with_actions(_TRANSITIONS + "\nSELECT * FROM pair_counts")
+PAGE_CONVERSION_SQL = _sql_with_actions(_TRANSITIONS + """
+SELECT hop, from_page, to_page, pair_count,
+  CASE WHEN d > 0 THEN CAST((200 * pair_count + d) // (2 * d) AS DOUBLE) / 100 END AS rate
+FROM (
+  SELECT *, CASE WHEN hop = 1 THEN (SELECT view_count FROM views) ELSE lag(pair_count) OVER (ORDER BY hop) END AS d
+  FROM pair_counts
+)""")
+PAGE_PAIR_RATES_SQL = _sql_with_actions(_TRANSITIONS + """,
+pairs AS (SELECT from_page, to_page, count(*) AS pair_count FROM transitions GROUP BY 1, 2),
+page_views AS (
+  SELECT page_id AS from_page, count(*) AS from_views FROM actions
+  WHERE session_id IS NOT NULL AND action_time IS NOT NULL GROUP BY 1
+)
+SELECT p.from_page, p.to_page, p.pair_count, coalesce(v.from_views, 0) AS from_views,
+  CASE WHEN v.from_views > 0 THEN CAST((200 * p.pair_count + v.from_views) // (2 * v.from_views) AS DOUBLE) / 100 END AS rate
+FROM pairs p LEFT JOIN page_views v USING (from_page)""")

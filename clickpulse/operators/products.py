@@ -79,3 +79,47 @@ def area_top_products_daily(actions: DataFrame, cities: DataFrame, products: Dat
     w = Window.partitionBy("date", "area").orderBy(F.desc("click_count"), F.asc("product_id"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("date", "area", "rank", "product_id", "click_count")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+def _sql_with_actions(body: str) -> str:
+    from clickpulse.operators.ingest import ACTIONS_CTE
+
+    return ACTIONS_CTE + body
+
+
+_SQL_LEVEL = """CASE area WHEN 'China North' THEN 'A Level' WHEN 'China East' THEN 'A Level'
+  WHEN 'China South' THEN 'B Level' WHEN 'China Middle' THEN 'B Level'
+  WHEN 'West North' THEN 'C Level' WHEN 'West South' THEN 'C Level' ELSE 'D Level' END"""
+_SQL_STATUS = """CASE WHEN json_valid(extend_info) AND json_extract_string(extend_info, '$.product_status') = '0'
+  THEN 'Self' ELSE 'Third Party' END"""
+
+_CLICKS = """,
+cities AS (SELECT city_id, city_name, trim(area) AS area FROM city_info),
+clicks AS (
+  SELECT a.action_seq, a.city_id, c.city_name, c.area, a.click_product_id AS product_id, a.date
+  FROM actions a JOIN cities c ON a.city_id = c.city_id
+  WHERE a.click_product_id IS NOT NULL AND c.area IS NOT NULL
+),
+area_clicks AS (
+  SELECT area, product_id, count(*) AS click_count,
+    array_to_string(list_sort(list_distinct(list(CAST(city_id AS VARCHAR) || ':' || city_name))), ',') AS city_infos
+  FROM clicks GROUP BY 1, 2
+),
+products AS (SELECT product_id, product_name, """ + _SQL_STATUS + """ AS product_status FROM product_info)"""
+
+AREA_LEVELS_SQL = "SELECT city_id, area, " + _SQL_LEVEL + " AS area_level FROM (SELECT city_id, trim(area) AS area FROM city_info)"
+PRODUCT_STATUS_SQL = "SELECT product_id, " + _SQL_STATUS + " AS product_status FROM product_info"
+CITY_DIMENSION_SQL = "SELECT city_id, city_name, trim(area) AS area FROM city_info"
+CLICKS_WITH_CITY_SQL = _sql_with_actions(_CLICKS + "\nSELECT action_seq, city_id, city_name, area, product_id FROM clicks")
+AREA_PRODUCT_CLICKS_SQL = _sql_with_actions(_CLICKS + "\nSELECT * FROM area_clicks")
+CLICKS_WITH_PRODUCT_SQL = _sql_with_actions(_CLICKS + """
+SELECT a.area, a.product_id, a.click_count, a.city_infos, p.product_name, p.product_status
+FROM area_clicks a JOIN products p USING (product_id)""")
+AREA_TOP_PRODUCTS_DAILY_SQL = _sql_with_actions(_CLICKS + """
+SELECT date, area, CAST(row_number() OVER (PARTITION BY date, area ORDER BY click_count DESC, product_id) AS INTEGER) AS rank,
+  product_id, click_count
+FROM (SELECT date, area, product_id, count(*) AS click_count FROM clicks
+      WHERE product_id IN (SELECT product_id FROM product_info) GROUP BY 1, 2, 3)
+QUALIFY rank <= 3""")

@@ -165,3 +165,73 @@ def segment_session_stats(sessions_with_users: DataFrame) -> DataFrame:
             F.avg("step_length").alias("avg_step_length"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+def _sql_sessions_cte() -> str:
+    from clickpulse.operators.ingest import ACTIONS_CTE
+
+    return ACTIONS_CTE + """,
+sessions AS (
+  SELECT session_id, min(user_id) AS user_id, min(action_time) AS start_time,
+    CAST(date_diff('second', min(action_time), max(action_time)) AS BIGINT) AS visit_length,
+    count(*) AS step_length,
+    list_sort(list_distinct(list(search_keyword))) AS search_keywords,
+    list_sort(list_distinct(list(click_category_id))) AS click_category_ids
+  FROM actions WHERE session_id IS NOT NULL GROUP BY session_id
+)"""
+
+
+def _sql_bucket_rows(source: str, keys: str = "") -> str:
+    rows = []
+    for measure, column, buckets in MEASURES:
+        for name, lo, hi in buckets:
+            cond = f"{column} >= {lo}" if hi is None else f"{column} BETWEEN {lo} AND {hi}"
+            rows.append(f"SELECT {keys}'{measure}' AS measure, '{name}' AS bucket, count(*) FILTER (WHERE {cond}) AS session_count FROM {source}")
+    return "\nUNION ALL ".join(rows)
+
+
+def _sql_ratio_select() -> str:
+    cols = ["count(*) AS session_count"]
+    for measure, column, buckets in MEASURES:
+        for name, lo, hi in buckets:
+            cond = f"{column} >= {lo}" if hi is None else f"{column} BETWEEN {lo} AND {hi}"
+            n = f"count(*) FILTER (WHERE {cond})"
+            cols.append(
+                f"CASE WHEN count(*) > 0 THEN CAST((200 * {n} + count(*)) // (2 * count(*)) AS DOUBLE) / 100 END AS {column}_{name}_ratio"
+            )
+    return ",\n  ".join(cols)
+
+
+SESSIONS_CTE = _sql_sessions_cte()
+SESSION_SUMMARY_SQL = SESSIONS_CTE + "\nSELECT * FROM sessions"
+SESSION_BUCKETS_SQL = SESSIONS_CTE + "\n" + _sql_bucket_rows("sessions")
+SESSION_STATS_SQL = SESSIONS_CTE + "\nSELECT " + _sql_ratio_select() + " FROM sessions"
+SESSIONS_PER_HOUR_SQL = SESSIONS_CTE + """
+SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS session_count
+FROM sessions WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+SESSION_WITH_USERS_SQL = SESSIONS_CTE + """
+SELECT s.*, u.age, u.professional, u.city, u.sex
+FROM sessions s JOIN user_info u ON s.user_id = u.user_id"""
+SEGMENT_SESSION_STATS_SQL = SESSIONS_CTE + """
+SELECT u.sex, CAST(floor(u.age / 10) * 10 AS INTEGER) AS age_band, count(*) AS session_count,
+  avg(s.visit_length) AS avg_visit_length, avg(s.step_length) AS avg_step_length
+FROM sessions s JOIN user_info u ON s.user_id = u.user_id GROUP BY 1, 2"""
+
+
+def _sql_daily() -> str:
+    parts = ["SELECT day, 'all' AS measure, 'all' AS bucket, count(*) AS n, count(*) AS total FROM timed GROUP BY day"]
+    for measure, column, buckets in MEASURES:
+        for name, lo, hi in buckets:
+            cond = f"{column} >= {lo}" if hi is None else f"{column} BETWEEN {lo} AND {hi}"
+            parts.append(
+                f"SELECT day, '{measure}', '{name}', count(*) FILTER (WHERE {cond}), count(*) FROM timed GROUP BY day"
+            )
+    return SESSIONS_CTE + """,
+timed AS (SELECT *, CAST(start_time AS DATE) AS day FROM sessions WHERE start_time IS NOT NULL),
+rows_ AS (""" + "\nUNION ALL ".join(parts) + """)
+SELECT day, measure, bucket, n AS session_count, CAST((200 * n + total) // (2 * total) AS DOUBLE) / 100 AS ratio FROM rows_"""
+
+
+DAILY_SESSION_STATS_SQL = _sql_daily()

@@ -163,3 +163,85 @@ def cohort_first_week_summary(regs: DataFrame, cohort: DataFrame, regist_start,
         F.coalesce("buying_users", F.lit(0)).cast("long").alias("buying_users"),
         F.coalesce(round_money("spend"), F.lit(0.0)).alias("first_week_spend"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views); default periods -------
+
+def _sql_with_activity(body: str) -> str:
+    from clickpulse.operators.ingest import ACTIVITY_CTE
+
+    return ACTIVITY_CTE + body
+
+
+_CUR = "action_time >= TIMESTAMP '2026-03-16 00:00:00' AND action_time < TIMESTAMP '2026-03-31 00:00:00'"
+_PREV = "action_time >= TIMESTAMP '2026-03-01 00:00:00' AND action_time < TIMESTAMP '2026-03-16 00:00:00'"
+_MONEY = "CAST(purchase_money AS DECIMAL(30,10))"
+
+_USER_CTES = f""",
+awu AS (
+  SELECT a.log_id, a.user_id, r.username, r.regist_time, a.action_time, a.action_type, a.purchase_money
+  FROM activity a JOIN registrations r USING (user_id)
+),
+delta AS (
+  SELECT user_id,
+    count(*) FILTER (WHERE {_CUR} AND action_type = 0) AS visits_current,
+    count(*) FILTER (WHERE {_PREV} AND action_type = 0) AS visits_previous,
+    coalesce(sum({_MONEY}) FILTER (WHERE {_CUR} AND action_type = 1), 0) AS sc,
+    coalesce(sum({_MONEY}) FILTER (WHERE {_PREV} AND action_type = 1), 0) AS sp
+  FROM activity WHERE (({_CUR}) OR ({_PREV})) AND action_type IN (0, 1) GROUP BY user_id
+),
+cohort AS (
+  SELECT * FROM awu
+  WHERE regist_time >= TIMESTAMP '2026-03-01 00:00:00' AND regist_time < TIMESTAMP '2026-03-16 00:00:00'
+    AND action_time >= regist_time AND action_time < CAST(CAST(regist_time AS DATE) + 7 AS TIMESTAMP)
+)"""
+
+ACTIVITY_WITH_USERS_SQL = _sql_with_activity(_USER_CTES + "\nSELECT * FROM awu")
+TOP_USERS_BY_VISITS_SQL = _sql_with_activity(_USER_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY visit_count DESC, user_id) AS INTEGER) AS rank, user_id, username, visit_count
+FROM (SELECT user_id, min(username) AS username, count(*) AS visit_count FROM awu
+      WHERE action_type = 0 AND {_CUR} GROUP BY user_id)
+QUALIFY rank <= 10""")
+TOP_USERS_BY_SPEND_SQL = _sql_with_activity(_USER_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, user_id) AS INTEGER) AS rank, user_id, username, spend
+FROM (SELECT user_id, min(username) AS username, CAST(round(sum({_MONEY}), 2) AS DOUBLE) AS spend FROM awu
+      WHERE action_type = 1 AND purchase_money IS NOT NULL AND {_CUR} GROUP BY user_id)
+QUALIFY rank <= 10""")
+PERIOD_DELTA_SQL = _sql_with_activity(_USER_CTES + """
+SELECT user_id, visits_current, visits_previous, visits_current - visits_previous AS visit_growth,
+  CAST(round(sc, 2) AS DOUBLE) AS spend_current, CAST(round(sp, 2) AS DOUBLE) AS spend_previous,
+  CAST(round(sc - sp, 2) AS DOUBLE) AS spend_growth
+FROM delta""")
+TOP_VISIT_GROWTH_SQL = _sql_with_activity(_USER_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY visits_current - visits_previous DESC, user_id) AS INTEGER) AS rank, user_id,
+  visits_current - visits_previous AS visit_growth
+FROM delta QUALIFY rank <= 10""")
+TOP_SPEND_GROWTH_SQL = _sql_with_activity(_USER_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY round(sc - sp, 2) DESC, user_id) AS INTEGER) AS rank, user_id,
+  CAST(round(sc - sp, 2) AS DOUBLE) AS spend_growth
+FROM delta QUALIFY rank <= 10""")
+COHORT_FIRST_WEEK_ACTIONS_SQL = _sql_with_activity(_USER_CTES + "\nSELECT * FROM cohort")
+TOP_NEW_USERS_BY_ACTIONS_SQL = _sql_with_activity(_USER_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY action_count DESC, user_id) AS INTEGER) AS rank, user_id, username, action_count
+FROM (SELECT user_id, min(username) AS username, count(*) AS action_count FROM cohort GROUP BY user_id)
+QUALIFY rank <= 10""")
+TOP_NEW_USERS_BY_SPEND_SQL = _sql_with_activity(_USER_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, user_id) AS INTEGER) AS rank, user_id, username, spend
+FROM (SELECT user_id, min(username) AS username, CAST(round(sum({_MONEY}), 2) AS DOUBLE) AS spend FROM cohort
+      WHERE action_type = 1 AND purchase_money IS NOT NULL GROUP BY user_id)
+QUALIFY rank <= 10""")
+COHORT_FIRST_WEEK_SUMMARY_SQL = _sql_with_activity(_USER_CTES + f""",
+reg AS (
+  SELECT CAST(regist_time AS DATE) AS regist_day, count(*) AS registered_users FROM registrations
+  WHERE regist_time >= TIMESTAMP '2026-03-01 00:00:00' AND regist_time < TIMESTAMP '2026-03-16 00:00:00' GROUP BY 1
+),
+per_user AS (
+  SELECT user_id, CAST(min(regist_time) AS DATE) AS regist_day, max(CASE WHEN action_type = 1 THEN 1 ELSE 0 END) AS bought,
+    sum({_MONEY}) FILTER (WHERE action_type = 1) AS spend
+  FROM cohort GROUP BY user_id
+),
+act AS (SELECT regist_day, count(*) AS active_users, sum(bought) AS buying_users, sum(spend) AS spend FROM per_user GROUP BY 1)
+SELECT r.regist_day, r.registered_users, coalesce(a.active_users, 0) AS active_users,
+  CAST(coalesce(a.buying_users, 0) AS BIGINT) AS buying_users,
+  coalesce(CAST(round(a.spend, 2) AS DOUBLE), 0.0) AS first_week_spend
+FROM reg r LEFT JOIN act a USING (regist_day)""")
