@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.numbers import half_up_ratio
 
 
-def _kinds(actions: DataFrame) -> DataFrame:
+def _kinds(actions: DataFrame, *keep: str) -> DataFrame:
     """One row per (category, kind) occurrence: ``click``, each order id, each pay id."""
     empty = F.array().cast("array<bigint>")
     tagged = F.concat(
@@ -23,8 +23,8 @@ def _kinds(actions: DataFrame) -> DataFrame:
         F.transform(F.coalesce("order_category_ids", empty), lambda c: F.struct(c.alias("c"), F.lit(1).alias("k"))),
         F.transform(F.coalesce("pay_category_ids", empty), lambda c: F.struct(c.alias("c"), F.lit(2).alias("k"))),
     )
-    return actions.select(F.explode(tagged).alias("t")).select(
-        F.col("t.c").alias("category_id"), F.col("t.k").alias("kind")
+    return actions.select(*keep, F.explode(tagged).alias("t")).select(
+        *keep, F.col("t.c").alias("category_id"), F.col("t.k").alias("kind")
     ).where(F.col("category_id").isNotNull())
 
 
@@ -61,13 +61,13 @@ def category_pay_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def category_metrics(actions: DataFrame) -> DataFrame:
+def category_metrics(actions: DataFrame, *keys: str) -> DataFrame:
     """Click, order and payment counts of every touched category, 0 where missing.
 
     One pass and one shuffle: the same rows as three outer joins of the
-    separate counts, without the joins.
+    separate counts, without the joins. ``keys`` adds grouping columns (a day, say).
     """
-    return _kinds(actions).groupBy("category_id").agg(
+    return _kinds(actions, *keys).groupBy(*keys, "category_id").agg(
         F.count_if(F.col("kind") == 0).cast("long").alias("click_count"),
         F.count_if(F.col("kind") == 1).cast("long").alias("order_count"),
         F.count_if(F.col("kind") == 2).cast("long").alias("pay_count"),

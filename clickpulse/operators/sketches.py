@@ -39,28 +39,28 @@ def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str, rsd:
     )
 
 
-def _misra_gries(values: np.ndarray, counts: dict, capacity: int) -> dict:
-    uniq, freq = np.unique(values, return_counts=True)
-    for v, n in zip(uniq.tolist(), freq.tolist()):
-        counts[v] = counts.get(v, 0) + n
-    if len(counts) > capacity:
-        # subtract the (capacity+1)-th largest counter from all and keep the positive ones
-        cut = np.partition(np.fromiter(counts.values(), dtype=np.int64), -(capacity + 1))[-(capacity + 1)]
-        counts = {k: c - cut for k, c in counts.items() if c > cut}
-    return counts
-
-
 def heavy_hitters(df: DataFrame, column: str, capacity: int = 4096) -> DataFrame:
     """Misra-Gries counters of ``column`` per task, merged by key: ``(value, estimate)``.
 
     Memory per task is bounded by ``capacity`` counters plus one Arrow batch.
     """
+    # defined here so that they are shipped to the workers with the plan
+    def merge(values: np.ndarray, counts: dict) -> dict:
+        uniq, freq = np.unique(values, return_counts=True)
+        for v, n in zip(uniq.tolist(), freq.tolist()):
+            counts[v] = counts.get(v, 0) + n
+        if len(counts) > capacity:
+            # subtract the (capacity+1)-th largest counter from all and keep the positive ones
+            cut = np.partition(np.fromiter(counts.values(), dtype=np.int64), -(capacity + 1))[-(capacity + 1)]
+            counts = {k: c - cut for k, c in counts.items() if c > cut}
+        return counts
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
         for batch in batches:
             values = batch[column].dropna().to_numpy(dtype=np.int64)
             if len(values):
-                counts = _misra_gries(values, counts, capacity)
+                counts = merge(values, counts)
         yield pd.DataFrame({column: list(counts.keys()), "estimate": list(counts.values())},
                            columns=[column, "estimate"]).astype({column: "int64", "estimate": "int64"})
 

@@ -10,6 +10,7 @@ they stored.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import default_task_id, load_task
 from clickpulse.plans.params import task_params as _task_params
 from clickpulse.sources.sinks import shared_dir
+from clickpulse.streaming import ingest as stream_ingest
+from clickpulse.streaming import state as stream_state
 
 CURRENT_PERIOD = (dt.date(2026, 3, 16), dt.date(2026, 3, 30))
 PREVIOUS_PERIOD = (dt.date(2026, 3, 1), dt.date(2026, 3, 15))
@@ -394,3 +397,70 @@ def task_run(spark, folder, task_id: int | None = None) -> DataFrame:
 
 def task_batch_run(spark, folder) -> DataFrame:
     return tasks.task_batch_run(_t(spark, folder), _out(spark, "results"))
+
+
+def segment_session_shares(spark, folder) -> DataFrame:
+    """Bucket shares of the first session task's segment, without storing anything."""
+    t = _t(spark, folder)
+    return sessions.session_stats(reports.segment_sessions(t, _session_task(t)))
+
+
+# incremental jobs -------------------------------------------------------------
+
+def _stream_dirs(spark, folder, name):
+    """Result and checkpoint folders of one incremental job over one source folder."""
+    tag = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+    base = _out(spark, "streams", name, tag)
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def _action_files(folder):
+    # a glob, so the file source watches the folder for this table's files
+    return os.path.join(folder, "user_visit_action.parque[t]")
+
+
+def action_log_stream_ingest(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "action_log")
+    raw = stream_ingest.action_stream(spark, _action_files(folder))
+    query = (raw.writeStream.foreachBatch(lambda b, i: stream_ingest.append_new_actions(b, i, table).unpersist())
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stream_ingest.read_typed_log(spark, table)
+
+
+def daily_category_metrics_upsert(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "daily_category_metrics")
+    log = table + "_log"
+    raw = stream_ingest.action_stream(spark, _action_files(folder))
+    query = (raw.writeStream.foreachBatch(lambda b, i: stream_ingest.merge_daily_category_metrics(b, i, log, table))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stream_ingest.read_daily_category_metrics(spark, table)
+
+
+def session_summary_stream(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "session_summary")
+    stream_state.start_session_summary(stream_ingest.action_stream(spark, _action_files(folder)), table,
+                                       checkpoint).awaitTermination()
+    return stream_state.current_session_summary(spark, table)
+
+
+def sessions_per_hour_stream(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "sessions_per_hour")
+    stream_state.start_sessions_per_hour(stream_ingest.action_stream(spark, _action_files(folder)), table,
+                                         checkpoint).awaitTermination()
+    return stream_state.current_sessions_per_hour(spark, table)
+
+
+def page_pair_rates_stream(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "page_pair_rates")
+    stream_state.start_page_pair_rates(stream_ingest.action_stream(spark, _action_files(folder)), table,
+                                       checkpoint).awaitTermination()
+    return stream_state.current_page_pair_rates(spark, table)
+
+
+def area_product_clicks_stream(spark, folder) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "area_product_clicks")
+    raw = stream_ingest.action_stream(spark, _action_files(folder))
+    stream_state.start_area_product_clicks(raw, _t(spark, folder).cities, table, checkpoint).awaitTermination()
+    return stream_state.current_area_product_clicks(spark, table)
