@@ -53,9 +53,13 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
 
     Copies of a row are identical, so which copy survives does not matter.
     The de-duplication is one shuffle on ``action_seq``, a near-unique key that
-    spreads evenly whatever the skew of users or sessions.
+    spreads evenly whatever the skew of users or sessions. The rows are
+    hash-partitioned first so that the de-duplication runs after the shuffle
+    only: a map-side pre-aggregation on a near-unique key would build a hash
+    table of every row and remove almost nothing. Typing then runs in the
+    shuffled, evenly sized partitions.
     """
-    return type_actions(raw.dropDuplicates(["action_seq"]))
+    return type_actions(raw.repartition("action_seq").dropDuplicates(["action_seq"]))
 
 
 def actions_between(actions: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
@@ -82,7 +86,7 @@ def normalize_activity(raw: DataFrame) -> DataFrame:
     Times that are not ``yyyy-MM-dd H:mm:ss`` become null; user, type and
     amount are kept as logged, odd values included.
     """
-    return raw.dropDuplicates(["log_id"]).select(
+    return raw.repartition("log_id").dropDuplicates(["log_id"]).select(
         F.col("log_id").cast("long").alias("log_id"),
         F.col("user_id").cast("long").alias("user_id"),
         parse_time("action_time").alias("action_time"),

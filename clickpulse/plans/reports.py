@@ -7,6 +7,8 @@ task's earlier rows). Only the task's one parameter row reaches the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +38,10 @@ def _task(tables: Tables, task_id: int, task_type: str) -> TaskParams:
     return params
 
 
-def segment_sessions(tables: Tables, params: TaskParams) -> DataFrame:
+def segment_sessions(tables: Tables, params: TaskParams, acts: DataFrame | None = None) -> DataFrame:
     """Sessions in the task's dates, with user attributes, that meet the task's segment."""
-    acts = actions_between(tables.actions, params.start_date, params.end_date)
+    if acts is None:
+        acts = actions_between(tables.actions, params.start_date, params.end_date)
     joined = sessions.session_with_users(sessions.session_summary(acts), tables.users)
     return filter_sessions(
         joined,
@@ -64,13 +67,15 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     sample, the category ranking and the session details.
     """
     params = _task(tables, task_id, "session")
-    chosen = segment_sessions(tables, params).persist(StorageLevel.MEMORY_AND_DISK)
+    if out_dir is None:
+        stats = sessions.session_stats(segment_sessions(tables, params))
+        return stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
+    # the task's actions and its segment feed five results: compute each once
+    acts = actions_between(tables.actions, params.start_date, params.end_date).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = segment_sessions(tables, params, acts).persist(StorageLevel.MEMORY_AND_DISK)
     stats = sessions.session_stats(chosen)
     row = stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
-    if out_dir is None:
-        return row
     try:
-        acts = actions_between(tables.actions, params.start_date, params.end_date)
         qualified = qualified_actions(acts, chosen)
         sample = sample_sessions(chosen, budget=budget, seed=task_id)
         top = categories.top_categories(categories.category_metrics(qualified), k)
@@ -83,7 +88,9 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
         result_sink(session_detail(acts, ids), out_dir, "session_detail", task_id)
     finally:
         chosen.unpersist()
-    return row
+        acts.unpersist()
+    return tables.spark.read.parquet(os.path.join(out_dir, "session_aggr_stat")).where(
+        F.col("task_id") == task_id).select(*row.columns)
 
 
 def page_conversion(tables: Tables, params: TaskParams) -> DataFrame:

@@ -20,18 +20,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     On a cluster the setting must name shared storage. Only in local mode,
     where every task runs on this machine, is a fresh local folder made and
-    set when the setting is missing.
+    used as the checkpoint folder when none is set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store results")
-        base = tempfile.mkdtemp(prefix="clickpulse-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
 
 
