@@ -237,3 +237,29 @@ registrations AS (
 
 ACTIVITY_LOG_INGEST_SQL = ACTIVITY_CTE + "\nSELECT * FROM activity"
 REGISTRATION_INGEST_SQL = ACTIVITY_CTE + "\nSELECT * FROM registrations"
+
+
+def _sql_bad_list(column: str) -> str:
+    tokens = f"list_transform(string_split({column}, ','), lambda t: trim(t))"
+    return f"coalesce(len(list_filter({tokens}, lambda t: t <> '' AND NOT regexp_full_match(t, '[0-9]+'))) > 0, false)"
+
+
+ACTION_LOG_QUALITY_REPORT_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (action_seq) * FROM user_visit_action),
+typed AS (
+  SELECT *, {sql_parse_time('action_time')} AS t,
+    CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(date AS DATE) END AS d
+  FROM once
+)
+SELECT 'rows' AS check_name, count(*) AS row_count FROM user_visit_action
+UNION ALL SELECT 'repeated_rows', count(*) - count(DISTINCT action_seq) FROM user_visit_action
+UNION ALL SELECT 'bad_action_time', count(*) FILTER (WHERE t IS NULL) FROM typed
+UNION ALL SELECT 'late_filed', count(*) FILTER (WHERE d > CAST(t AS DATE)) FROM typed
+UNION ALL SELECT 'null_session', count(*) FILTER (WHERE session_id IS NULL) FROM typed
+UNION ALL SELECT 'null_user', count(*) FILTER (WHERE user_id IS NULL) FROM typed
+UNION ALL SELECT 'null_page', count(*) FILTER (WHERE page_id IS NULL) FROM typed
+UNION ALL SELECT 'unknown_user', count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_info WHERE user_id IS NOT NULL)) FROM typed
+UNION ALL SELECT 'unknown_city', count(*) FILTER (WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM city_info WHERE city_id IS NOT NULL)) FROM typed
+UNION ALL SELECT 'unknown_product', count(*) FILTER (WHERE click_product_id IS NOT NULL AND click_product_id NOT IN (SELECT product_id FROM product_info WHERE product_id IS NOT NULL)) FROM typed
+UNION ALL SELECT 'bad_list', count(*) FILTER (WHERE {_sql_bad_list('order_category_ids')} OR {_sql_bad_list('order_product_ids')}
+  OR {_sql_bad_list('pay_category_ids')} OR {_sql_bad_list('pay_product_ids')}) FROM typed"""

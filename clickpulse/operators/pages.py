@@ -209,3 +209,26 @@ page_views AS (
 SELECT p.from_page, p.to_page, p.pair_count, coalesce(v.from_views, 0) AS from_views,
   CASE WHEN v.from_views > 0 THEN CAST((200 * p.pair_count + v.from_views) // (2 * v.from_views) AS DOUBLE) / 100 END AS rate
 FROM pairs p LEFT JOIN page_views v USING (from_page)""")
+
+
+PAGE_CONVERSION_BY_DAY_SQL = _sql_with_actions(""",
+starts AS (SELECT session_id, CAST(min(action_time) AS DATE) AS day FROM actions WHERE session_id IS NOT NULL GROUP BY 1),
+located AS (SELECT a.*, s.day FROM actions a JOIN starts s USING (session_id) WHERE s.day IS NOT NULL),
+transitions AS (
+  SELECT * FROM (
+    SELECT day, row_number() OVER w AS step, lag(page_id) OVER w AS from_page, page_id AS to_page
+    FROM located WHERE page_id IS NOT NULL AND action_time IS NOT NULL
+    WINDOW w AS (PARTITION BY session_id ORDER BY action_time, action_seq)
+  ) WHERE step >= 2
+),
+views AS (SELECT day, count(*) FILTER (WHERE page_id = 1) AS view_count FROM located GROUP BY day),
+hops AS (SELECT * FROM (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 4), (4, 4, 5)) AS h(hop, from_page, to_page)),
+grid AS (
+  SELECT v.day, v.view_count, CAST(h.hop AS INTEGER) AS hop, CAST(h.from_page AS BIGINT) AS from_page,
+    CAST(h.to_page AS BIGINT) AS to_page,
+    (SELECT count(*) FROM transitions t WHERE t.day = v.day AND t.from_page = h.from_page AND t.to_page = h.to_page) AS pair_count
+  FROM views v, hops h
+)
+SELECT day, hop, from_page, to_page, pair_count,
+  CASE WHEN d > 0 THEN CAST((200 * pair_count + d) // (2 * d) AS DOUBLE) / 100 END AS rate
+FROM (SELECT *, CASE WHEN hop = 1 THEN view_count ELSE lag(pair_count) OVER (PARTITION BY day ORDER BY hop) END AS d FROM grid)""")

@@ -58,3 +58,21 @@ def sample_sessions(sessions: DataFrame, budget: int = 100, seed: int | str = 0)
     quota = hourly_quota(sessions_per_hour(sessions), budget).select("day", "hour", "quota")
     chosen = candidates.join(F.broadcast(quota), ["day", "hour"], "inner").where(F.col("_rank") <= F.col("quota"))
     return chosen.select("session_id", "start_time", "search_keywords", "click_category_ids")
+
+
+def _sql() -> str:
+    from clickpulse.operators.sessions import SESSIONS_CTE
+
+    return SESSIONS_CTE + """,
+per_hour AS (
+  SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS session_count
+  FROM sessions WHERE start_time IS NOT NULL GROUP BY 1, 2
+),
+per_day AS (SELECT day, sum(session_count) AS n_day FROM per_hour GROUP BY 1)
+SELECT h.day, h.hour, h.session_count,
+  CAST(least(h.session_count, (h.session_count * (100 // (SELECT count(*) FROM per_day))) // d.n_day) AS BIGINT) AS quota
+FROM per_hour h JOIN per_day d USING (day)"""
+
+
+# Reference SQL (DuckDB, over the raw tables as views), budget 100.
+HOURLY_QUOTA_SQL = _sql()

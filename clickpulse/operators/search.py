@@ -28,3 +28,23 @@ def top_search_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.desc("searches"), F.asc("keyword"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("day", "rank", "keyword", "searches", "sessions")
+
+
+def _sql() -> str:
+    from clickpulse.operators.ingest import ACTIONS_CTE
+
+    return ACTIONS_CTE + """,
+kw AS (
+  SELECT CAST(action_time AS DATE) AS day,
+    lower(regexp_replace(search_keyword, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS keyword, session_id
+  FROM actions WHERE search_keyword IS NOT NULL AND action_time IS NOT NULL
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY searches DESC, keyword) AS INTEGER) AS rank,
+  keyword, searches, sessions
+FROM (SELECT day, keyword, count(*) AS searches, count(DISTINCT session_id) AS sessions FROM kw
+      WHERE keyword <> '' GROUP BY 1, 2)
+QUALIFY rank <= 10"""
+
+
+# Reference SQL (DuckDB, over the raw tables as views), k = 10.
+TOP_SEARCH_KEYWORDS_SQL = _sql()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickpulse.operators import categories, ingest, pages, products, sessions, users
+from clickpulse.operators import categories, ingest, pages, products, sampling, search, sessions, users
 from clickpulse.plans import queries as Q
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -54,6 +54,10 @@ CASES = {
     "top_new_users_by_actions": (Q.top_new_users_by_actions, users.TOP_NEW_USERS_BY_ACTIONS_SQL),
     "top_new_users_by_spend": (Q.top_new_users_by_spend, users.TOP_NEW_USERS_BY_SPEND_SQL),
     "cohort_first_week_summary": (Q.cohort_first_week_summary, users.COHORT_FIRST_WEEK_SUMMARY_SQL),
+    "action_log_quality_report": (Q.action_log_quality_report, ingest.ACTION_LOG_QUALITY_REPORT_SQL),
+    "top_search_keywords": (Q.top_search_keywords, search.TOP_SEARCH_KEYWORDS_SQL),
+    "hourly_quota": (Q.hourly_quota, sampling.HOURLY_QUOTA_SQL),
+    "page_conversion_by_day": (Q.page_conversion_by_day, pages.PAGE_CONVERSION_BY_DAY_SQL),
 }
 
 
