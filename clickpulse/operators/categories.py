@@ -148,7 +148,7 @@ def order_pay_id_lines(actions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+# The same result as DuckDB SQL over the raw tables as views, for the tests -------------------------
 
 def _sql_with_actions(body: str) -> str:
     from clickpulse.operators.ingest import ACTIONS_CTE

@@ -175,7 +175,7 @@ def action_log_quality_report(raw: DataFrame, cities: DataFrame, products: DataF
     return report
 
 
-# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+# The same result as DuckDB SQL over the raw tables as views, for the tests -------------------------
 
 def _sql_id_list(column: str) -> str:
     tokens = f"list_transform(string_split({column}, ','), lambda t: trim(t))"

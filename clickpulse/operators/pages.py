@@ -163,7 +163,7 @@ def conversion_text(conversion: DataFrame) -> DataFrame:
     return folded.select(F.array_join(F.transform("hs", lambda h: h["e"]), "|").alias("convert_rate"))
 
 
-# Reference SQL (DuckDB, over the raw tables as views), default flow 1,2,3,4,5 ---
+# The same result as DuckDB SQL over the raw tables as views, for the tests, default flow 1,2,3,4,5 ---
 
 def _sql_with_actions(body: str) -> str:
     from clickpulse.operators.ingest import ACTIONS_CTE

@@ -74,5 +74,5 @@ SELECT h.day, h.hour, h.session_count,
 FROM per_hour h JOIN per_day d USING (day)"""
 
 
-# Reference SQL (DuckDB, over the raw tables as views), budget 100.
+# The same result as DuckDB SQL over the raw tables as views, for the tests, budget 100.
 HOURLY_QUOTA_SQL = _sql()

@@ -46,5 +46,5 @@ FROM (SELECT day, keyword, count(*) AS searches, count(DISTINCT session_id) AS s
 QUALIFY rank <= 10"""
 
 
-# Reference SQL (DuckDB, over the raw tables as views), k = 10.
+# The same result as DuckDB SQL over the raw tables as views, for the tests, k = 10.
 TOP_SEARCH_KEYWORDS_SQL = _sql()

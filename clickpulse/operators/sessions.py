@@ -167,7 +167,7 @@ def segment_session_stats(sessions_with_users: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+# The same result as DuckDB SQL over the raw tables as views, for the tests -------------------------
 
 def _sql_sessions_cte() -> str:
     from clickpulse.operators.ingest import ACTIONS_CTE

@@ -165,7 +165,7 @@ def cohort_first_week_summary(regs: DataFrame, cohort: DataFrame, regist_start,
     )
 
 
-# Reference SQL (DuckDB, over the raw tables as views); default periods -------
+# The same result as DuckDB SQL over the raw tables as views, for the tests; default periods -------
 
 def _sql_with_activity(body: str) -> str:
     from clickpulse.operators.ingest import ACTIVITY_CTE

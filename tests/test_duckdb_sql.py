@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
+"""Every job with a DuckDB SQL statement of its result returns exactly the rows DuckDB computes."""
 
 import pytest
 
@@ -63,7 +63,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_duckdb_sql(spark, name, sf):
     query, sql = CASES[name]
     folder = data_dir(sf)
     assert_same(query(spark, folder), folder, sql)
