@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.labels import area_level, concat_long_string, product_status
+from clickpulse.operators.ingest import actions_between
 
 
 def city_dimension(cities: DataFrame) -> DataFrame:
@@ -30,13 +31,23 @@ def products_with_status(products: DataFrame) -> DataFrame:
     return products.select("product_id", product_status("extend_info").alias("product_status"))
 
 
+def click_actions(actions: DataFrame, start=None, end=None) -> DataFrame:
+    """``(action_seq, city_id, product_id)`` of actions with a clicked product, filed from ``start`` to ``end``."""
+    return actions_between(actions, start, end).where(F.col("click_product_id").isNotNull()).select(
+        "action_seq", "city_id", F.col("click_product_id").alias("product_id")
+    )
+
+
+def group_concat_distinct(column) -> F.Column:
+    """Aggregate: the distinct non-null values of a group, sorted and comma-joined (combines map-side)."""
+    return F.array_join(F.array_sort(F.collect_set(column)), ",")
+
+
 def clicks_with_city(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Product clicks in known cities with a known area, with the city's name and area."""
     dim = city_dimension(cities).where(F.col("area").isNotNull())
-    clicks = actions.where(F.col("click_product_id").isNotNull() & F.col("city_id").isNotNull())
-    return clicks.join(dim, "city_id", "inner").select(
-        "action_seq", "city_id", "city_name", "area", F.col("click_product_id").alias("product_id")
-    )
+    clicks = click_actions(actions).where(F.col("city_id").isNotNull())
+    return clicks.join(dim, "city_id", "inner").select("action_seq", "city_id", "city_name", "area", "product_id")
 
 
 def area_product_clicks(city_clicks: DataFrame) -> DataFrame:
@@ -44,7 +55,7 @@ def area_product_clicks(city_clicks: DataFrame) -> DataFrame:
     label = concat_long_string("city_id", "city_name")
     return city_clicks.groupBy("area", "product_id").agg(
         F.count(F.lit(1)).alias("click_count"),
-        F.array_join(F.array_sort(F.collect_set(label)), ",").alias("city_infos"),
+        group_concat_distinct(label).alias("city_infos"),
     )
 
 

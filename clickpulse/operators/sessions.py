@@ -115,6 +115,14 @@ def session_stats(sessions: DataFrame) -> DataFrame:
     return counts.select(*cols)
 
 
+def session_time_columns(sessions: DataFrame) -> DataFrame:
+    """Adds the ``yyyy-MM-dd_HH`` hour key and the start time as ``yyyy-MM-dd HH:mm:ss`` text."""
+    return sessions.withColumns({
+        "hour_key": F.date_format("start_time", "yyyy-MM-dd_HH"),
+        "start_time_text": F.date_format("start_time", "yyyy-MM-dd HH:mm:ss"),
+    })
+
+
 def sessions_per_hour(sessions: DataFrame) -> DataFrame:
     """Sessions starting in each ``(day, hour)`` of ``start_time``."""
     return (

@@ -8,7 +8,7 @@ from clickpulse.sources.tables import (
     read_raw,
     sql_over_views,
 )
-from clickpulse.sources.sinks import read_result, result_sink, shared_dir, write_partitioned
+from clickpulse.sources.sinks import jdbc_sink, read_result, result_sink, shared_dir, write_partitioned
 
 __all__ = [
     "RAW_SCHEMAS",
@@ -17,6 +17,7 @@ __all__ = [
     "json_source",
     "read_raw",
     "sql_over_views",
+    "jdbc_sink",
     "read_result",
     "result_sink",
     "shared_dir",

@@ -58,3 +58,18 @@ def result_sink(df: DataFrame, out_dir: str, table: str, task_id: int) -> str:
 def read_result(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """All tasks' rows of a stored result table, with ``task_id``."""
     return spark.read.parquet(os.path.join(out_dir, table))
+
+
+def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+              batch_size: int = 1000) -> None:
+    """Append rows to a database table in batches of ``batch_size`` per task.
+
+    A database table cannot replace one task's rows atomically, so a rerun
+    appends again; prefer ``result_sink`` where reruns must replace.
+    Credentials belong in ``properties``, taken from configuration.
+    """
+    writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+    writer = writer.option("batchsize", str(batch_size))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
