@@ -75,6 +75,21 @@ def actions_between(actions: DataFrame, start: dt.date | str | None = None, end:
     return actions.where(cond) if (start is not None or end is not None) else actions
 
 
+def raw_day_filter(start=None, end=None) -> F.Column:
+    """Raw rows filed on days ``start`` to ``end``, inclusive, on the raw ``date`` text.
+
+    The text comparison lets Parquet skip row groups by their statistics; the
+    parsed comparison keeps the result exact for malformed dates.
+    """
+    day = parse_date("date")
+    cond = F.col("date").isNotNull()
+    if start is not None:
+        cond = cond & (F.col("date") >= F.lit(str(start))) & (day >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("date") <= F.lit(str(end))) & (day <= F.lit(end).cast("date"))
+    return cond
+
+
 def write_actions(actions: DataFrame, path: str) -> None:
     """Store typed actions partitioned by ``date``; a rerun replaces the days it writes."""
     write_partitioned(actions, path, ["date"])

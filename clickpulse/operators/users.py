@@ -165,6 +165,73 @@ def cohort_first_week_summary(regs: DataFrame, cohort: DataFrame, regist_start,
     )
 
 
+
+def user_activity_metrics(activity: DataFrame, regs: DataFrame, current: tuple, previous: tuple,
+                          regist: tuple, days: int = 7) -> DataFrame:
+    """Every per-user figure the six user rankings need, in one scan, one join and one aggregation.
+
+    Only rows in either period or in a registered user's first ``days`` days
+    are read further; registrations are joined row by row because the
+    first-week window depends on each user's registration time.
+    """
+    cur = in_period("action_time", *current)
+    prev = in_period("action_time", *previous)
+    visit = F.col("action_type") == VISIT
+    buy = F.col("action_type") == PURCHASE
+    paid = buy & F.col("purchase_money").isNotNull()
+    amount = money("purchase_money")
+    reg = regs.select("user_id", "username", "regist_time", F.lit(True).alias("registered"))
+    rows = activity.join(reg, "user_id", "left")
+    cohort = (
+        F.coalesce(F.col("registered"), F.lit(False))
+        & in_period("regist_time", *regist)
+        & (F.col("action_time") >= F.col("regist_time"))
+        & (F.col("action_time") < F.date_add(F.to_date("regist_time"), days).cast("timestamp_ntz"))
+    )
+    rows = rows.where(cur | prev | cohort)
+    return rows.groupBy("user_id").agg(
+        F.first("username").alias("username"),
+        F.coalesce(F.max("registered"), F.lit(False)).alias("registered"),
+        F.count_if(cur & visit).alias("visits_current"),
+        F.count_if(prev & visit).alias("visits_previous"),
+        F.count_if((cur | prev) & (visit | buy)).alias("period_rows"),
+        F.count_if(cur & paid).alias("paid_current"),
+        F.sum(F.when(cur & paid, amount)).alias("sc"),
+        F.sum(F.when(prev & paid, amount)).alias("sp"),
+        F.count_if(cohort).alias("cohort_actions"),
+        F.count_if(cohort & paid).alias("cohort_paid"),
+        F.sum(F.when(cohort & paid, amount)).alias("cohort_spend"),
+    )
+
+
+def rankings_from_metrics(metrics: DataFrame, k: int = 10) -> DataFrame:
+    """The six user rankings ``(ranking, rank, user_id, username, metric)`` from ``user_activity_metrics``."""
+    zero = F.lit(0).cast("decimal(30,10)")
+    sc, sp = F.coalesce("sc", zero), F.coalesce("sp", zero)
+    registered = F.col("registered")
+    parts = [
+        ("visits", registered & (F.col("visits_current") > 0), F.col("visits_current"), True),
+        ("spend", registered & (F.col("paid_current") > 0), round_money("sc"), True),
+        ("visit_growth", F.col("period_rows") > 0, F.col("visits_current") - F.col("visits_previous"), False),
+        ("spend_growth", F.col("period_rows") > 0, round_money(sc - sp), False),
+        ("new_user_actions", registered & (F.col("cohort_actions") > 0), F.col("cohort_actions"), True),
+        ("new_user_spend", registered & (F.col("cohort_paid") > 0), round_money("cohort_spend"), True),
+    ]
+    out = None
+    for name, keep, metric, named in parts:
+        ranked = _ranked(
+            metrics.where(keep).select("user_id", "username", metric.alias("metric")), "metric", k,
+            "user_id", "username", "metric",
+        )
+        part = ranked.select(
+            F.lit(name).alias("ranking"), "rank", "user_id",
+            (F.col("username") if named else F.lit(None).cast("string")).alias("username"),
+            F.col("metric").cast("double").alias("metric"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # The same result as DuckDB SQL over the raw tables as views, for the tests; default periods -------
 
 def _sql_with_activity(body: str) -> str:

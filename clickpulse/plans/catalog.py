@@ -9,11 +9,19 @@ read it partition-pruned by date instead of typing the raw log again.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickpulse.operators.ingest import normalize_actions, normalize_activity, registrations
+from clickpulse.operators.ingest import (
+    actions_between,
+    normalize_actions,
+    normalize_activity,
+    raw_day_filter,
+    registrations,
+)
 from clickpulse.sources.tables import read_raw
 
 
@@ -32,11 +40,39 @@ class Tables:
         """Typed actions, one row per ``action_seq``."""
         return self._actions if self._actions is not None else normalize_actions(self.raw("user_visit_action"))
 
+    def actions_in(self, start=None, end=None) -> DataFrame:
+        """Typed actions filed on days ``start`` to ``end`` (inclusive; a missing bound is open).
+
+        On the raw log the day filter runs before de-duplication (copies share
+        their day), and its text form reaches the Parquet scan, so only the
+        wanted days are read and shuffled. On a stored typed log it prunes
+        date partitions.
+        """
+        if self._actions is not None:
+            return actions_between(self._actions, start, end)
+        raw = self.raw("user_visit_action")
+        if start is not None or end is not None:
+            raw = raw.where(raw_day_filter(start, end))
+        return normalize_actions(raw)
+
     @cached_property
     def activity(self) -> DataFrame:
         """Typed visits and purchases, one row per ``log_id``."""
         return normalize_activity(self.raw("user_action_log"))
 
+    def activity_in(self, first_day, last_day) -> DataFrame:
+        """Typed activity that may fall on days ``first_day`` to ``last_day``.
+
+        A text range on the raw time (a superset: every well-formed time of
+        those days starts with a date in the range) runs before
+        de-duplication and reaches the Parquet scan; the jobs then apply their
+        exact periods to the parsed times.
+        """
+        raw = self.raw("user_action_log")
+        after_last = (dt.date.fromisoformat(str(last_day)) + dt.timedelta(days=1)).isoformat()
+        raw = raw.where((F.col("action_time") >= F.lit(str(first_day))) & (F.col("action_time") < F.lit(after_last)))
+        return normalize_activity(raw)
+
     @cached_property
     def registrations(self) -> DataFrame:
         """One registration per user."""

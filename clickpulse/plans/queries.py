@@ -109,7 +109,7 @@ def session_filter(spark, folder) -> DataFrame:
 def qualified_actions(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     params = _session_task(t)
-    acts = ingest.actions_between(t.actions, params.start_date, params.end_date)
+    acts = t.actions_in(params.start_date, params.end_date)
     return reports.qualified_actions(acts, reports.segment_sessions(t, params)).select(*ingest.ACTION_COLUMNS)
 
 
@@ -326,16 +326,18 @@ def activity_with_users(spark, folder) -> DataFrame:
 
 def top_users_by_visits(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return users.top_users_by_visits(t.activity, t.registrations, *CURRENT_PERIOD, k=10)
+    return users.top_users_by_visits(t.activity_in(*CURRENT_PERIOD), t.registrations, *CURRENT_PERIOD, k=10)
 
 
 def top_users_by_spend(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return users.top_users_by_spend(t.activity, t.registrations, *CURRENT_PERIOD, k=10)
+    return users.top_users_by_spend(t.activity_in(*CURRENT_PERIOD), t.registrations, *CURRENT_PERIOD, k=10)
 
 
 def period_delta(spark, folder) -> DataFrame:
-    return users.period_delta(_t(spark, folder).activity, CURRENT_PERIOD, PREVIOUS_PERIOD)
+    t = _t(spark, folder)
+    first, last = min(CURRENT_PERIOD[0], PREVIOUS_PERIOD[0]), max(CURRENT_PERIOD[1], PREVIOUS_PERIOD[1])
+    return users.period_delta(t.activity_in(first, last), CURRENT_PERIOD, PREVIOUS_PERIOD)
 
 
 def top_visit_growth(spark, folder) -> DataFrame:

@@ -7,6 +7,7 @@ task's earlier rows). Only the task's one parameter row reaches the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import categories, pages, products, sessions, users
 from clickpulse.operators.filters import filter_sessions
-from clickpulse.operators.ingest import actions_between
 from clickpulse.operators.sampling import sample_sessions
 from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import TaskError, TaskParams, load_task
@@ -41,7 +41,7 @@ def _task(tables: Tables, task_id: int, task_type: str) -> TaskParams:
 def segment_sessions(tables: Tables, params: TaskParams, acts: DataFrame | None = None) -> DataFrame:
     """Sessions in the task's dates, with user attributes, that meet the task's segment."""
     if acts is None:
-        acts = actions_between(tables.actions, params.start_date, params.end_date)
+        acts = tables.actions_in(params.start_date, params.end_date)
     joined = sessions.session_with_users(sessions.session_summary(acts), tables.users)
     return filter_sessions(
         joined,
@@ -71,7 +71,7 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
         stats = sessions.session_stats(segment_sessions(tables, params))
         return stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
     # the task's actions and its segment feed five results: compute each once
-    acts = actions_between(tables.actions, params.start_date, params.end_date).persist(StorageLevel.MEMORY_AND_DISK)
+    acts = tables.actions_in(params.start_date, params.end_date).persist(StorageLevel.MEMORY_AND_DISK)
     chosen = segment_sessions(tables, params, acts).persist(StorageLevel.MEMORY_AND_DISK)
     stats = sessions.session_stats(chosen)
     row = stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
@@ -89,12 +89,16 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     finally:
         chosen.unpersist()
         acts.unpersist()
-    return tables.spark.read.parquet(os.path.join(out_dir, "session_aggr_stat")).where(
-        F.col("task_id") == task_id).select(*row.columns)
+    return _stored(tables, out_dir, "session_aggr_stat", task_id, row.columns)
+
+
+def _stored(tables: Tables, out_dir: str, table: str, task_id: int, columns: list[str]) -> DataFrame:
+    """A task's stored rows, so the caller reads the result instead of computing it again."""
+    return tables.spark.read.parquet(os.path.join(out_dir, table)).where(F.col("task_id") == task_id).select(*columns)
 
 
 def page_conversion(tables: Tables, params: TaskParams) -> DataFrame:
-    acts = actions_between(tables.actions, params.start_date, params.end_date)
+    acts = tables.actions_in(params.start_date, params.end_date)
     flow = params.target_page_flow
     counts = pages.page_pair_counts(pages.page_transitions(acts), flow)
     return pages.page_conversion(counts, pages.start_page_views(acts, flow))
@@ -105,20 +109,22 @@ def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = N
     params = _task(tables, task_id, "page")
     text = pages.conversion_text(page_conversion(tables, params))
     row = text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")
-    if out_dir is not None:
-        result_sink(text, out_dir, "page_convert_rate", task_id)
-    return row
+    if out_dir is None:
+        return row
+    result_sink(text, out_dir, "page_convert_rate", task_id)
+    return _stored(tables, out_dir, "page_convert_rate", task_id, row.columns)
 
 
 def area_top_products_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 3) -> DataFrame:
     """The ``k`` most clicked known products per area over a product task's dates."""
     params = _task(tables, task_id, "product")
-    acts = actions_between(tables.actions, params.start_date, params.end_date)
+    acts = tables.actions_in(params.start_date, params.end_date)
     counts = products.area_product_clicks(products.clicks_with_city(acts, tables.cities))
     ranked = products.area_top_products(products.clicks_with_product(counts, tables.products), k)
-    if out_dir is not None:
-        result_sink(ranked, out_dir, "area_top_product", task_id)
-    return ranked
+    if out_dir is None:
+        return ranked
+    result_sink(ranked, out_dir, "area_top_product", task_id)
+    return _stored(tables, out_dir, "area_top_product", task_id, ranked.columns)
 
 
 RANKING_METRICS = {
@@ -132,26 +138,13 @@ RANKING_METRICS = {
 
 
 def user_rankings(tables: Tables, current: tuple, previous: tuple, regist: tuple, k: int = 10) -> DataFrame:
-    """The six user rankings as one table ``(ranking, rank, user_id, username, metric)``."""
-    act, regs = tables.activity, tables.registrations
-    delta = users.period_delta(act, current, previous)
-    cohort = users.cohort_first_week_actions(users.activity_with_users(act, regs), *regist)
-    frames = {
-        "visits": users.top_users_by_visits(act, regs, *current, k=k),
-        "spend": users.top_users_by_spend(act, regs, *current, k=k),
-        "visit_growth": users.top_visit_growth(delta, k).withColumn("username", F.lit(None).cast("string")),
-        "spend_growth": users.top_spend_growth(delta, k).withColumn("username", F.lit(None).cast("string")),
-        "new_user_actions": users.top_new_users_by_actions(cohort, k),
-        "new_user_spend": users.top_new_users_by_spend(cohort, k),
-    }
-    out = None
-    for name, frame in frames.items():
-        part = frame.select(
-            F.lit(name).alias("ranking"), "rank", "user_id", "username",
-            F.col(RANKING_METRICS[name]).cast("double").alias("metric"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The six user rankings as one table ``(ranking, rank, user_id, username, metric)``.
+
+    One per-user metrics table (one scan of the log, one row per active
+    user) feeds all six rankings.
+    """
+    metrics = users.user_activity_metrics(tables.activity, tables.registrations, current, previous, regist)
+    return users.rankings_from_metrics(metrics, k)
 
 
 def user_activity_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -159,10 +152,19 @@ def user_activity_report(tables: Tables, task_id: int, out_dir: str | None = Non
     p = _task(tables, task_id, "activity")
     if None in (p.previous_start_date, p.previous_end_date, p.regist_start_date, p.regist_end_date):
         raise TaskError(f"task {task_id}: an activity task needs previous and registration dates")
-    ranked = user_rankings(
-        tables, (p.start_date, p.end_date), (p.previous_start_date, p.previous_end_date),
-        (p.regist_start_date, p.regist_end_date), k,
+    first = min(p.start_date, p.previous_start_date, p.regist_start_date)
+    last = max(p.end_date, p.previous_end_date, p.regist_end_date + dt.timedelta(days=7))
+    metrics = users.user_activity_metrics(
+        tables.activity_in(first, last), tables.registrations, (p.start_date, p.end_date),
+        (p.previous_start_date, p.previous_end_date), (p.regist_start_date, p.regist_end_date),
     )
-    if out_dir is not None:
+    if out_dir is None:
+        return users.rankings_from_metrics(metrics, k)
+    # the six rankings read the per-user table six times: compute it once
+    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = users.rankings_from_metrics(metrics, k)
+    try:
         result_sink(ranked, out_dir, "user_activity_ranking", task_id)
-    return ranked
+    finally:
+        metrics.unpersist()
+    return _stored(tables, out_dir, "user_activity_ranking", task_id, ranked.columns)

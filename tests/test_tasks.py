@@ -90,3 +90,26 @@ def test_batch_run_rejects_bad_tasks_and_runs_the_rest(spark, tt, scratch):
     assert {r.ranking for r in ranking.select("ranking").distinct().collect()} == set(reports.RANKING_METRICS)
     area = read_result(spark, scratch, "area_top_product").where("task_id = 3")
     assert area.groupBy("area").count().where(F.col("count") > 3).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_one_pass_rankings_equal_the_separate_rankings(spark, sf):
+    from clickpulse.plans import queries as Q
+
+    folder = data_dir(sf)
+    t = Tables(spark, folder)
+    together = reports.user_rankings(t, Q.CURRENT_PERIOD, Q.PREVIOUS_PERIOD, Q.COHORT_RANGE)
+    separate = {
+        "visits": (Q.top_users_by_visits, "visit_count"), "spend": (Q.top_users_by_spend, "spend"),
+        "visit_growth": (Q.top_visit_growth, "visit_growth"), "spend_growth": (Q.top_spend_growth, "spend_growth"),
+        "new_user_actions": (Q.top_new_users_by_actions, "action_count"),
+        "new_user_spend": (Q.top_new_users_by_spend, "spend"),
+    }
+    for name, (query, metric) in separate.items():
+        got = [(r["rank"], r.user_id, r.username, r.metric) for r in
+               together.where(F.col("ranking") == name).orderBy("rank").collect()]
+        df = query(spark, folder)
+        names = "username" in df.columns
+        want = [(r["rank"], r.user_id, r.username if names else None, float(r[metric])) for r in
+                df.orderBy("rank").collect()]
+        assert got == want, name
