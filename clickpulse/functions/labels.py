@@ -41,8 +41,11 @@ def product_status(extend_info: Column | str) -> Column:
 
     Null, empty or broken JSON and a missing key all give ``Third Party``.
     """
-    status = F.get_json_object(_col(extend_info), "$.product_status")
-    return F.when(status == "0", SELF).otherwise(THIRD_PARTY)
+    text = _col(extend_info)
+    status = F.get_json_object(text, "$.product_status")
+    # an object only: the parser would accept text after the first value
+    valid = F.try_parse_json(text).isNotNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    return F.when(valid & (status == "0"), SELF).otherwise(THIRD_PARTY)
 
 
 def concat_long_string(value: Column | str, text: Column | str, sep: str = ":") -> Column:

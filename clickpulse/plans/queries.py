@@ -47,22 +47,27 @@ def _out(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, "clickpulse", *parts)
 
 
+def _source_tag(folder: str) -> str:
+    """A short name for a source folder, so results of different sources never mix."""
+    return hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+
+
 # ingest -------------------------------------------------------------------
 
 def action_log_ingest(spark, folder) -> DataFrame:
-    path = _out(spark, "tables", "user_visit_action_typed")
+    path = _out(spark, "tables", _source_tag(folder), "user_visit_action_typed")
     ingest.write_actions(_t(spark, folder).actions, path)
     return spark.read.parquet(path).select(*ingest.ACTION_COLUMNS)
 
 
 def activity_log_ingest(spark, folder) -> DataFrame:
-    path = _out(spark, "tables", "user_action_log_typed")
+    path = _out(spark, "tables", _source_tag(folder), "user_action_log_typed")
     _t(spark, folder).activity.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def registration_ingest(spark, folder) -> DataFrame:
-    path = _out(spark, "tables", "registrations")
+    path = _out(spark, "tables", _source_tag(folder), "registrations")
     _t(spark, folder).registrations.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -71,7 +76,7 @@ def action_log_quality_report(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     report = ingest.action_log_quality_report(t.raw("user_visit_action"), t.cities, t.products, t.users)
     run_day = dt.date.today().isoformat()
-    path = _out(spark, "tables", "action_log_quality")
+    path = _out(spark, "tables", _source_tag(folder), "action_log_quality")
     report.withColumn("run_date", F.lit(run_day).cast("date")).write.mode("overwrite").partitionBy(
         "run_date").option("partitionOverwriteMode", "dynamic").parquet(path)
     return spark.read.parquet(path).where(F.col("run_date") == F.lit(run_day).cast("date")).select(
@@ -373,32 +378,34 @@ def _default(t: Tables, kind: str) -> int:
 
 def session_report(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return reports.session_report(t, _default(t, "session"), _out(spark, "results"))
+    return reports.session_report(t, _default(t, "session"), _out(spark, "results", _source_tag(folder)))
 
 
 def page_conversion_report(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return reports.page_conversion_report(t, _default(t, "page"), _out(spark, "results"))
+    return reports.page_conversion_report(t, _default(t, "page"), _out(spark, "results", _source_tag(folder)))
 
 
 def area_top_products_report(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return reports.area_top_products_report(t, _default(t, "product"), _out(spark, "results")).select(
+    out = _out(spark, "results", _source_tag(folder))
+    return reports.area_top_products_report(t, _default(t, "product"), out).select(
         "area", "area_level", "rank", "product_id", "click_count", "city_infos", "product_name", "product_status")
 
 
 def user_activity_report(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return reports.user_activity_report(t, _default(t, "activity"), _out(spark, "results"))
+    return reports.user_activity_report(t, _default(t, "activity"), _out(spark, "results", _source_tag(folder)))
 
 
 def task_run(spark, folder, task_id: int | None = None) -> DataFrame:
     t = _t(spark, folder)
-    return tasks.task_run(t, task_id if task_id is not None else _default(t, "session"), _out(spark, "results"))
+    task_id = task_id if task_id is not None else _default(t, "session")
+    return tasks.task_run(t, task_id, _out(spark, "results", _source_tag(folder)))
 
 
 def task_batch_run(spark, folder) -> DataFrame:
-    return tasks.task_batch_run(_t(spark, folder), _out(spark, "results"))
+    return tasks.task_batch_run(_t(spark, folder), _out(spark, "results", _source_tag(folder)))
 
 
 def segment_session_shares(spark, folder) -> DataFrame:
@@ -411,8 +418,7 @@ def segment_session_shares(spark, folder) -> DataFrame:
 
 def _stream_dirs(spark, folder, name):
     """Result and checkpoint folders of one incremental job over one source folder."""
-    tag = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
-    base = _out(spark, "streams", name, tag)
+    base = _out(spark, "streams", name, _source_tag(folder))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

@@ -53,15 +53,17 @@ def task_batch_run(tables: Tables, out_dir: str) -> DataFrame:
     then run one after another, each as distributed jobs. A rejected task
     stores nothing and does not stop the others.
     """
+    # the task table is a small control table: its decoded rows come to the driver
     checked = task_params(tables.tasks).collect()
     outcomes = []
     for row in sorted(checked, key=lambda r: r["task_id"]):
         task_id = int(row["task_id"])
         try:
             load_task(tables.tasks, task_id).require()
+            task_run(tables, task_id, out_dir)
         except TaskError:
+            # a task missing parameters its report needs stores nothing and does not stop the others
             outcomes.append((task_id, row["task_type"], "rejected"))
             continue
-        task_run(tables, task_id, out_dir)
         outcomes.append((task_id, row["task_type"], "written"))
     return tables.spark.createDataFrame(outcomes, "task_id bigint, task_type string, outcome string")

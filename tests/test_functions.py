@@ -60,3 +60,9 @@ def test_salt_prefix_round_trip_keeps_underscores(spark):
     assert all(r["v"] == r["r"] for r in back)
     assert all(0 <= int(r["s"].split("_", 1)[0]) < 10 for r in back)
     assert one_col(spark, ["3_a_b"]).select(remove_random_prefix("v")).first()[0] == "a_b"
+
+
+def test_product_status_needs_valid_json(spark):
+    values = ['{"product_status": 0} trailing', '[{"product_status": 0}]', '{"product_status": "0 "}']
+    got = [r[0] for r in one_col(spark, values).select(product_status("v")).collect()]
+    assert got == ["Third Party"] * 3
