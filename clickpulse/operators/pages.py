@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numbers import half_up_ratio
+from clickpulse.operators.skew import hot_keys
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5)
 
@@ -24,23 +25,64 @@ def _timed_views(actions: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(actions: DataFrame) -> DataFrame:
+def page_transitions(actions: DataFrame, hot_sessions: DataFrame | None = None) -> DataFrame:
     """Consecutive ``(from_page, to_page)`` per session, ordered by time then ``action_seq``.
 
     ``step`` is the later action's position (2, 3, ...). The first page is
     never paired with itself; equal consecutive pages do form a pair.
+
+    ``hot_sessions`` (a short list of ``session_id``, such as ``hot_keys``
+    returns) are ordered in per-minute pieces instead of one window, so a
+    session holding a large share of the log is spread over many tasks.
     """
+    timed = _timed_views(actions)
+    if hot_sessions is None:
+        return _window_transitions(timed)
+    hot = F.broadcast(hot_sessions.select("session_id").distinct())
+    cold = _window_transitions(timed.join(hot, "session_id", "left_anti"))
+    return cold.unionByName(_split_transitions(timed.join(hot, "session_id", "left_semi")))
+
+
+def _window_transitions(timed: DataFrame) -> DataFrame:
     w = Window.partitionBy("session_id").orderBy("action_time", "action_seq")
-    return (
-        _timed_views(actions)
-        .select(
-            "session_id",
-            F.row_number().over(w).cast("int").alias("step"),
-            F.lag("page_id").over(w).alias("from_page"),
-            F.col("page_id").alias("to_page"),
-        )
-        .where(F.col("step") >= 2)
+    return timed.select(
+        "session_id",
+        F.row_number().over(w).cast("int").alias("step"),
+        F.lag("page_id").over(w).alias("from_page"),
+        F.col("page_id").alias("to_page"),
+    ).where(F.col("step") >= 2)
+
+
+def _split_transitions(timed: DataFrame) -> DataFrame:
+    """Transitions of long sessions: windows per ``(session, minute)``, stitched by a per-minute edge table.
+
+    Each minute piece is ordered on its own; a small table with one row per
+    piece (its size, first and last page) gives every piece the number of
+    actions before it and the page that precedes its first action.
+    """
+    rows = timed.withColumn("_piece", F.date_trunc("minute", "action_time"))
+    order = F.struct("action_time", "action_seq")
+    w = Window.partitionBy("session_id", "_piece").orderBy("action_time", "action_seq")
+    local = rows.select(
+        "session_id", "_piece", F.row_number().over(w).alias("_pos"), F.lag("page_id").over(w).alias("_prev"),
+        F.col("page_id").alias("to_page"),
+    )
+    pieces = rows.groupBy("session_id", "_piece").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("page_id", order).alias("_last"),
     )
+    across = Window.partitionBy("session_id").orderBy("_piece")
+    edges = pieces.select(
+        "session_id", "_piece",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(across).alias("_entry"),
+    )
+    joined = local.join(edges, ["session_id", "_piece"], "inner")
+    return joined.select(
+        "session_id",
+        (F.col("_before") + F.col("_pos")).cast("int").alias("step"),
+        F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_entry")).alias("from_page"),
+        "to_page",
+    ).where(F.col("step") >= 2)
 
 
 def hops(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
@@ -93,9 +135,14 @@ def page_conversion(pair_counts: DataFrame, start_views: DataFrame) -> DataFrame
     ).where(F.col("hop") >= 1)
 
 
-def page_pair_rates(actions: DataFrame) -> DataFrame:
+def long_sessions(actions: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Sessions estimated to hold at least ``threshold`` of the timed page views (at most ``1 / threshold``)."""
+    return hot_keys(_timed_views(actions), "session_id", "action_seq", threshold=threshold).select("session_id")
+
+
+def page_pair_rates(actions: DataFrame, hot_sessions: DataFrame | None = None) -> DataFrame:
     """Every observed transition with its count and share of the source page's timed views."""
-    transitions = page_transitions(actions)
+    transitions = page_transitions(actions, hot_sessions)
     pairs = transitions.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("pair_count"))
     views = (
         actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())

@@ -217,8 +217,12 @@ def top_search_keywords(spark, folder) -> DataFrame:
 
 # pages --------------------------------------------------------------------
 
+def _transitions(acts: DataFrame) -> DataFrame:
+    return pages.page_transitions(acts, pages.long_sessions(acts))
+
+
 def page_transitions(spark, folder) -> DataFrame:
-    return pages.page_transitions(_t(spark, folder).actions)
+    return _transitions(_t(spark, folder).actions)
 
 
 def start_page_views(spark, folder) -> DataFrame:
@@ -226,17 +230,17 @@ def start_page_views(spark, folder) -> DataFrame:
 
 
 def page_pair_counts(spark, folder) -> DataFrame:
-    return pages.page_pair_counts(pages.page_transitions(_t(spark, folder).actions), FLOW)
+    return pages.page_pair_counts(_transitions(_t(spark, folder).actions), FLOW)
 
 
 def page_conversion(spark, folder) -> DataFrame:
     acts = _t(spark, folder).actions
-    return pages.page_conversion(pages.page_pair_counts(pages.page_transitions(acts), FLOW),
-                                 pages.start_page_views(acts, FLOW))
+    return pages.page_conversion(pages.page_pair_counts(_transitions(acts), FLOW), pages.start_page_views(acts, FLOW))
 
 
 def page_pair_rates(spark, folder) -> DataFrame:
-    return pages.page_pair_rates(_t(spark, folder).actions)
+    acts = _t(spark, folder).actions
+    return pages.page_pair_rates(acts, pages.long_sessions(acts))
 
 
 def page_conversion_by_day(spark, folder) -> DataFrame:

@@ -100,7 +100,7 @@ def _stored(tables: Tables, out_dir: str, table: str, task_id: int, columns: lis
 def page_conversion(tables: Tables, params: TaskParams) -> DataFrame:
     acts = tables.actions_in(params.start_date, params.end_date)
     flow = params.target_page_flow
-    counts = pages.page_pair_counts(pages.page_transitions(acts), flow)
+    counts = pages.page_pair_counts(pages.page_transitions(acts, pages.long_sessions(acts)), flow)
     return pages.page_conversion(counts, pages.start_page_views(acts, flow))
 
 

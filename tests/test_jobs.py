@@ -162,3 +162,22 @@ def test_skewed_joins_agree(spark):
         assert rows_of(other.select(*plain.columns)) == rows_of(plain)
     counted = skew.salted_count(fact, "user_id", "session_id", salts=7)
     assert rows_of(counted) == rows_of(fact.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("count")))
+
+
+def test_long_sessions_split_by_minute_give_the_same_transitions(spark):
+    # one made-up session of 3,000 actions over two hours (many in the same second), plus short sessions
+    rows = []
+    for i in range(3000):
+        sec = (i * 7) % 7200
+        rows.append({"session_id": "hot", "page_id": (i * 13) % 50 + 1, "action_seq": 10_000 - i,
+                     "action_time": f"2026-03-01 {10 + sec // 3600}:{(sec // 60) % 60:02d}:{sec % 60:02d}"})
+    for s in range(30):
+        for j in range(5):
+            rows.append({"session_id": f"c{s}", "page_id": (s + j) % 4, "action_seq": 20_000 + s * 10 + j,
+                         "action_time": f"2026-03-01 09:0{j}:00"})
+    acts = normalize_actions(actions(spark, rows))
+    plain = pages.page_transitions(acts)
+    hot = spark.createDataFrame([("hot",), ("absent",)], "session_id string")
+    split = pages.page_transitions(acts, hot)
+    assert rows_of(split) == rows_of(plain)
+    assert split.count() == 2999 + 30 * 4
