@@ -97,9 +97,7 @@ def _stored(tables: Tables, out_dir: str, table: str, task_id: int, columns: lis
     return tables.spark.read.parquet(os.path.join(out_dir, table)).where(F.col("task_id") == task_id).select(*columns)
 
 
-def page_conversion(tables: Tables, params: TaskParams) -> DataFrame:
-    acts = tables.actions_in(params.start_date, params.end_date)
-    flow = params.target_page_flow
+def page_conversion(acts: DataFrame, flow) -> DataFrame:
     counts = pages.page_pair_counts(pages.page_transitions(acts, pages.long_sessions(acts)), flow)
     return pages.page_conversion(counts, pages.start_page_views(acts, flow))
 
@@ -107,12 +105,18 @@ def page_conversion(tables: Tables, params: TaskParams) -> DataFrame:
 def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = None) -> DataFrame:
     """One row ``(task_id, convert_rate)`` for a page task, ``from,to=rate`` per hop joined by ``|``."""
     params = _task(tables, task_id, "page")
-    text = pages.conversion_text(page_conversion(tables, params))
-    row = text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")
+    acts = tables.actions_in(params.start_date, params.end_date)
     if out_dir is None:
-        return row
-    result_sink(text, out_dir, "page_convert_rate", task_id)
-    return _stored(tables, out_dir, "page_convert_rate", task_id, row.columns)
+        text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
+        return text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")
+    # long-session detection, transitions and start views all read the task's actions: type them once
+    acts = acts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
+        result_sink(text, out_dir, "page_convert_rate", task_id)
+    finally:
+        acts.unpersist()
+    return _stored(tables, out_dir, "page_convert_rate", task_id, ["task_id", "convert_rate"])
 
 
 def area_top_products_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 3) -> DataFrame:
