@@ -77,14 +77,15 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     row = stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
     try:
         qualified = qualified_actions(acts, chosen)
-        sample = sample_sessions(chosen, budget=budget, seed=task_id)
-        top = categories.top_categories(categories.category_metrics(qualified), k)
-        top_sessions = categories.top_sessions_per_category(qualified, top, k)
-        ids = sample.select("session_id").unionByName(top_sessions.select("session_id"))
         result_sink(stats, out_dir, "session_aggr_stat", task_id)
-        result_sink(sample, out_dir, "session_random_extract", task_id)
-        result_sink(top, out_dir, "top_category", task_id)
-        result_sink(top_sessions, out_dir, "top_category_session", task_id)
+        result_sink(sample_sessions(chosen, budget=budget, seed=task_id), out_dir, "session_random_extract", task_id)
+        result_sink(categories.top_categories(categories.category_metrics(qualified), k), out_dir, "top_category",
+                    task_id)
+        # later steps read the small stored results back instead of deriving them again
+        top = _stored(tables, out_dir, "top_category", task_id, ["category_id"])
+        result_sink(categories.top_sessions_per_category(qualified, top, k), out_dir, "top_category_session", task_id)
+        ids = _stored(tables, out_dir, "session_random_extract", task_id, ["session_id"]).unionByName(
+            _stored(tables, out_dir, "top_category_session", task_id, ["session_id"]))
         result_sink(session_detail(acts, ids), out_dir, "session_detail", task_id)
     finally:
         chosen.unpersist()
