@@ -156,36 +156,36 @@ def page_pair_rates(actions: DataFrame, hot_sessions: DataFrame | None = None) -
     )
 
 
-def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
+def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
+                           hot_sessions: DataFrame | None = None) -> DataFrame:
     """Hop rates per day of session start: views and transitions of the sessions starting that day.
 
-    The session start comes from a window over the same ``session_id``
-    partitioning as the transitions, so no extra shuffle joins it back.
+    Each session's start day and first-page views come from one aggregation
+    (combined map-side); only the transitions that match a hop of the flow
+    meet the per-session table.
     """
     first = int(flow[0])
-    rows = (
+    starts = (
         actions.where(F.col("session_id").isNotNull())
-        .withColumn("day", F.to_date(F.min("action_time").over(Window.partitionBy("session_id"))))
+        .groupBy("session_id")
+        .agg(F.to_date(F.min("action_time")).alias("day"), F.count_if(F.col("page_id") == first).alias("views"))
         .where(F.col("day").isNotNull())
     )
-    w = Window.partitionBy("session_id").orderBy("action_time", "action_seq")
-    timed = rows.where(F.col("page_id").isNotNull() & F.col("action_time").isNotNull())
-    trans = timed.select(
-        "day", F.row_number().over(w).alias("step"), F.lag("page_id").over(w).alias("from_page"),
-        F.col("page_id").alias("to_page"),
-    ).where(F.col("step") >= 2)
+    day_views = starts.groupBy("day").agg(F.sum("views").cast("long").alias("view_count"))
     flow_hops = hops(actions.sparkSession, flow)
     pairs = F.broadcast(flow_hops.select("from_page", "to_page").distinct())
     pair_counts = (
-        trans.join(pairs, ["from_page", "to_page"], "left_semi")
+        page_transitions(actions, hot_sessions)
+        .join(pairs, ["from_page", "to_page"], "left_semi")
+        .join(starts.select("session_id", "day"), "session_id", "inner")
         .groupBy("day", "from_page", "to_page").agg(F.count(F.lit(1)).alias("pair_count"))
     )
-    day_views = rows.groupBy("day").agg(F.count_if(F.col("page_id") == first).cast("long").alias("view_count"))
+    hop_type = "array<struct<hop:int,from_page:bigint,to_page:bigint>>"
     hop_list = F.array(*[
         F.struct(F.lit(i + 1).alias("hop"), F.lit(int(flow[i])).cast("long").alias("from_page"),
                  F.lit(int(flow[i + 1])).cast("long").alias("to_page"))
         for i in range(len(flow) - 1)
-    ]) if len(flow) > 1 else F.array().cast("array<struct<hop:int,from_page:bigint,to_page:bigint>>")
+    ]) if len(flow) > 1 else F.array().cast(hop_type)
     grid = day_views.select("day", "view_count", F.explode(hop_list).alias("h")).select(
         "day", "view_count", "h.hop", "h.from_page", "h.to_page"
     )

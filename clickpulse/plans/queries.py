@@ -244,7 +244,8 @@ def page_pair_rates(spark, folder) -> DataFrame:
 
 
 def page_conversion_by_day(spark, folder) -> DataFrame:
-    return pages.page_conversion_by_day(_t(spark, folder).actions, FLOW)
+    acts = _t(spark, folder).actions
+    return pages.page_conversion_by_day(acts, FLOW, pages.long_sessions(acts))
 
 
 # products -----------------------------------------------------------------
