@@ -422,8 +422,13 @@ def segment_session_shares(spark, folder) -> DataFrame:
 # incremental jobs -------------------------------------------------------------
 
 def _stream_dirs(spark, folder, name):
-    """Result and checkpoint folders of one incremental job over one source folder."""
-    base = _out(spark, "streams", name, _source_tag(folder))
+    """Result and checkpoint folders of one incremental job over one source folder.
+
+    The folder name carries the job's state layout version: a job whose state
+    changes shape starts from a new checkpoint instead of an incompatible one.
+    """
+    version = stream_state.STATE_VERSIONS.get(name, 1)
+    base = _out(spark, "streams", f"{name}_v{version}", _source_tag(folder))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

@@ -5,9 +5,8 @@ ingest does and keep per-key state in Spark's state store, checkpointed with
 the stream's progress, so a restart after a stop resumes without loss or
 repeats. Results go to change tables (``changes.py``).
 
-* Session summaries: a streaming aggregation per ``session_id`` whose
-  aggregates ignore repeated rows (min, max and sets, with the step count
-  taken as the number of distinct ``action_seq``).
+* Session summaries: copies dropped by ``action_seq``, then a streaming
+  aggregation per ``session_id``.
 * Hourly session starts: per session, the earliest time; when a late row
   moves it, the old hour loses the session and the new hour gains it.
 * Page-pair rates: per session, its timed page views; a new row recomputes
@@ -38,6 +37,9 @@ from clickpulse.streaming.changes import latest_per_key, read_changes, write_bat
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# Version of each job's state layout; a new version starts a new checkpoint.
+STATE_VERSIONS = {"session_summary": 2}
+
 
 def _sink(updates: DataFrame, path: str, checkpoint: str, mode: str = "update") -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -52,20 +54,25 @@ def _sink(updates: DataFrame, path: str, checkpoint: str, mode: str = "update")
 # session summaries ---------------------------------------------------------
 
 def session_summary_updates(raw: DataFrame) -> DataFrame:
-    """Streaming per-session summary; each trigger emits the sessions it changed."""
-    typed = type_actions(raw).where(F.col("session_id").isNotNull())
+    """Streaming per-session summary; each trigger emits the sessions it changed.
+
+    Copies are dropped by ``action_seq`` first (that state is spread evenly
+    by the near-unique key), so each session keeps only counters, extremes
+    and its distinct keywords and categories.
+    """
+    typed = type_actions(raw.dropDuplicates(["action_seq"])).where(F.col("session_id").isNotNull())
     agg = typed.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("action_time").alias("start_time"),
         F.max("action_time").alias("end_time"),
-        F.collect_set("action_seq").alias("seqs"),
+        F.count(F.lit(1)).alias("steps"),
         F.collect_set("search_keyword").alias("kw"),
         F.collect_set("click_category_id").alias("cats"),
     )
     return agg.select(
         "session_id", "user_id", "start_time",
         F.timestamp_diff("SECOND", "start_time", "end_time").cast("long").alias("visit_length"),
-        F.size("seqs").cast("long").alias("step_length"),
+        F.col("steps").cast("long").alias("step_length"),
         F.array_sort("kw").alias("search_keywords"),
         F.array_sort("cats").alias("click_category_ids"),
     )
