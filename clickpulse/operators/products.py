@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.labels import area_level, concat_long_string, product_status
-from clickpulse.operators.ingest import actions_between
+from clickpulse.operators.ingest import ACTIONS_CTE, actions_between
 
 
 def city_dimension(cities: DataFrame) -> DataFrame:
@@ -95,8 +95,6 @@ def area_top_products_daily(actions: DataFrame, cities: DataFrame, products: Dat
 # The same result as DuckDB SQL over the raw tables as views, for the tests -------------------------
 
 def _sql_with_actions(body: str) -> str:
-    from clickpulse.operators.ingest import ACTIONS_CTE
-
     return ACTIONS_CTE + body
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.operators.sessions import sessions_per_hour
+from clickpulse.operators.sessions import SESSIONS_CTE, sessions_per_hour
 
 
 def _int_div(a: Column, b: Column) -> Column:
@@ -61,8 +61,6 @@ def sample_sessions(sessions: DataFrame, budget: int = 100, seed: int | str = 0)
 
 
 def _sql() -> str:
-    from clickpulse.operators.sessions import SESSIONS_CTE
-
     return SESSIONS_CTE + """,
 per_hour AS (
   SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS session_count
