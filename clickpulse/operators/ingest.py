@@ -62,6 +62,19 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     return type_actions(raw.repartition("action_seq").dropDuplicates(["action_seq"]))
 
 
+def normalize_actions_for_storage(raw: DataFrame) -> DataFrame:
+    """``normalize_actions`` laid out for a table partitioned by day.
+
+    The one shuffle is a range partitioning on ``(date, action_seq)``: it
+    de-duplicates (copies share their day) and leaves each task with a
+    contiguous run of one or two days, so writing by ``date`` makes a few
+    files per day instead of one per task and day. Range bounds come from a
+    sample, so a day with many more rows is split over more tasks.
+    """
+    ranged = raw.repartitionByRange("date", "action_seq")
+    return type_actions(ranged.dropDuplicates(["date", "action_seq"]))
+
+
 def actions_between(actions: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
     """Actions filed on days ``start`` to ``end``, both inclusive; a missing bound is open.
 

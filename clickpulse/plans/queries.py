@@ -56,7 +56,7 @@ def _source_tag(folder: str) -> str:
 
 def action_log_ingest(spark, folder) -> DataFrame:
     path = _out(spark, "tables", _source_tag(folder), "user_visit_action_typed")
-    ingest.write_actions(_t(spark, folder).actions, path)
+    ingest.write_actions(ingest.normalize_actions_for_storage(_t(spark, folder).raw("user_visit_action")), path)
     return spark.read.parquet(path).select(*ingest.ACTION_COLUMNS)
 
 
