@@ -125,7 +125,8 @@ def cohort_first_week_actions(activity_users: DataFrame, regist_start, regist_en
 
 def top_new_users_by_actions(cohort: DataFrame, k: int = 10) -> DataFrame:
     """New users with most first-week actions of any type."""
-    counts = cohort.groupBy("user_id").agg(F.first("username").alias("username"), F.count(F.lit(1)).alias("action_count"))
+    # the user name depends on the user, so grouping by both keeps a hash aggregate (no string buffer)
+    counts = cohort.groupBy("user_id", "username").agg(F.count(F.lit(1)).alias("action_count"))
     return _ranked(counts, "action_count", k, "user_id", "username", "action_count")
 
 
@@ -133,8 +134,8 @@ def top_new_users_by_spend(cohort: DataFrame, k: int = 10) -> DataFrame:
     """New users with the highest first-week purchase total."""
     spend = (
         cohort.where((F.col("action_type") == PURCHASE) & F.col("purchase_money").isNotNull())
-        .groupBy("user_id")
-        .agg(F.first("username").alias("username"), round_money(F.sum(money("purchase_money"))).alias("spend"))
+        .groupBy("user_id", "username")
+        .agg(round_money(F.sum(money("purchase_money"))).alias("spend"))
     )
     return _ranked(spend, "spend", k, "user_id", "username", "spend")
 
@@ -190,8 +191,8 @@ def user_activity_metrics(activity: DataFrame, regs: DataFrame, current: tuple,
         & (F.col("action_time") < F.date_add(F.to_date("regist_time"), days).cast("timestamp_ntz"))
     )
     rows = rows.where(cur | prev | cohort)
-    return rows.groupBy("user_id").agg(
-        F.first("username").alias("username"),
+    # the user name depends on the user: grouping by both keeps a hash aggregate
+    return rows.groupBy("user_id", "username").agg(
         F.coalesce(F.max("registered"), F.lit(False)).alias("registered"),
         F.count_if(cur & visit).alias("visits_current"),
         F.count_if(prev & visit).alias("visits_previous"),
