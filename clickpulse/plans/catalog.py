@@ -40,6 +40,11 @@ class Tables:
         """Typed actions, one row per ``action_seq``."""
         return self._actions if self._actions is not None else normalize_actions(self.raw("user_visit_action"))
 
+    @property
+    def actions_are_stored(self) -> bool:
+        """True when actions come from a stored typed log (cheap to read again), not from the raw log."""
+        return self._actions is not None
+
     def actions_in(self, start=None, end=None) -> DataFrame:
         """Typed actions filed on days ``start`` to ``end`` (inclusive; a missing bound is open).
 

@@ -71,7 +71,7 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
         stats = sessions.session_stats(segment_sessions(tables, params))
         return stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
     # the task's actions and its segment feed five results: compute each once
-    acts = tables.actions_in(params.start_date, params.end_date).persist(StorageLevel.MEMORY_AND_DISK)
+    acts = _reused(tables, tables.actions_in(params.start_date, params.end_date))
     chosen = segment_sessions(tables, params, acts).persist(StorageLevel.MEMORY_AND_DISK)
     stats = sessions.session_stats(chosen)
     row = stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
@@ -93,6 +93,12 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     return _stored(tables, out_dir, "session_aggr_stat", task_id, row.columns)
 
 
+def _reused(tables: Tables, acts: DataFrame) -> DataFrame:
+    """Actions read by several steps: persisted when typed from the raw log (which costs a shuffle);
+    a stored typed log is cheaper to scan again, partition-pruned, than to persist."""
+    return acts if tables.actions_are_stored else acts.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _stored(tables: Tables, out_dir: str, table: str, task_id: int, columns: list[str]) -> DataFrame:
     """A task's stored rows, so the caller reads the result instead of computing it again."""
     return tables.spark.read.parquet(os.path.join(out_dir, table)).where(F.col("task_id") == task_id).select(*columns)
@@ -111,7 +117,7 @@ def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = N
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
         return text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")
     # long-session detection, transitions and start views all read the task's actions: type them once
-    acts = acts.persist(StorageLevel.MEMORY_AND_DISK)
+    acts = _reused(tables, acts)
     try:
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
         result_sink(text, out_dir, "page_convert_rate", task_id)

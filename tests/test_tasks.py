@@ -31,8 +31,8 @@ TASKS = [
 
 
 class TaskTables(Tables):
-    def __init__(self, spark, folder, rows):
-        super().__init__(spark, folder)
+    def __init__(self, spark, folder, rows, actions=None):
+        super().__init__(spark, folder, actions=actions)
         self._rows = rows
 
     @property
@@ -113,3 +113,18 @@ def test_one_pass_rankings_equal_the_separate_rankings(spark, sf):
         want = [(r["rank"], r.user_id, r.username if names else None, float(r[metric])) for r in
                 df.orderBy("rank").collect()]
         assert got == want, name
+
+
+def test_reports_read_a_stored_typed_log_the_same_way(spark, tt, scratch):
+    from clickpulse.operators.ingest import normalize_actions_for_storage, write_actions
+
+    log = os.path.join(scratch, "typed")
+    write_actions(normalize_actions_for_storage(tt.raw("user_visit_action")), log)
+    stored = TaskTables(spark, data_dir("odd"), TASKS, actions=spark.read.parquet(log))
+    assert stored.actions_are_stored
+    for report in (reports.session_report, reports.page_conversion_report):
+        a = report(tt, 1 if report is reports.session_report else 2, os.path.join(scratch, "a")).collect()
+        b = report(stored, 1 if report is reports.session_report else 2, os.path.join(scratch, "b")).collect()
+        assert a == b
+    assert spark.read.parquet(os.path.join(scratch, "a", "session_detail")).count() == \
+        spark.read.parquet(os.path.join(scratch, "b", "session_detail")).count()
