@@ -108,15 +108,20 @@ def _tuple(v):
     return tuple(v) if v is not None else None
 
 
+def params_from_row(row) -> TaskParams:
+    """A ``TaskParams`` from one row of ``task_params``."""
+    r = row.asDict()
+    for key in ("professionals", "cities", "keywords", "category_ids", "target_page_flow"):
+        r[key] = _tuple(r[key])
+    return TaskParams(**r)
+
+
 def load_task(tasks: DataFrame, task_id: int) -> TaskParams:
     """Decode one task; an unknown id is a ``TaskError``. Only that one row reaches the driver."""
     rows = task_params(tasks.where(F.col("task_id") == F.lit(task_id).cast("long"))).limit(2).collect()
     if not rows:
         raise TaskError(f"unknown task id {task_id}")
-    r = rows[0].asDict()
-    for key in ("professionals", "cities", "keywords", "category_ids", "target_page_flow"):
-        r[key] = _tuple(r[key])
-    return TaskParams(**r)
+    return params_from_row(rows[0])
 
 
 def default_task_id(tasks: DataFrame, task_type: str) -> int:

@@ -31,8 +31,8 @@ DETAIL_COLUMNS = [
 ]
 
 
-def _task(tables: Tables, task_id: int, task_type: str) -> TaskParams:
-    params = load_task(tables.tasks, task_id).require()
+def _task(tables: Tables, task_id: int, task_type: str, params: TaskParams | None = None) -> TaskParams:
+    params = (params or load_task(tables.tasks, task_id)).require()
     if params.task_type != task_type:
         raise TaskError(f"task {task_id} is a {params.task_type} task, not a {task_type} task")
     return params
@@ -60,13 +60,14 @@ def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
     return actions.join(session_ids.select("session_id").distinct(), "session_id", "left_semi").select(*DETAIL_COLUMNS)
 
 
-def session_report(tables: Tables, task_id: int, out_dir: str | None = None, budget: int = 100, k: int = 10) -> DataFrame:
+def session_report(tables: Tables, task_id: int, out_dir: str | None = None, budget: int = 100, k: int = 10,
+                   params: TaskParams | None = None) -> DataFrame:
     """One row of bucket shares for a session task; with ``out_dir``, all five result tables stored.
 
     The segment's sessions are persisted once and shared by the shares, the
     sample, the category ranking and the session details.
     """
-    params = _task(tables, task_id, "session")
+    params = _task(tables, task_id, "session", params)
     if out_dir is None:
         stats = sessions.session_stats(segment_sessions(tables, params))
         return stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
@@ -109,9 +110,10 @@ def page_conversion(acts: DataFrame, flow) -> DataFrame:
     return pages.page_conversion(counts, pages.start_page_views(acts, flow))
 
 
-def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = None) -> DataFrame:
+def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = None,
+                           params: TaskParams | None = None) -> DataFrame:
     """One row ``(task_id, convert_rate)`` for a page task, ``from,to=rate`` per hop joined by ``|``."""
-    params = _task(tables, task_id, "page")
+    params = _task(tables, task_id, "page", params)
     acts = tables.actions_in(params.start_date, params.end_date)
     if out_dir is None:
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
@@ -126,9 +128,10 @@ def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = N
     return _stored(tables, out_dir, "page_convert_rate", task_id, ["task_id", "convert_rate"])
 
 
-def area_top_products_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 3) -> DataFrame:
+def area_top_products_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 3,
+                             params: TaskParams | None = None) -> DataFrame:
     """The ``k`` most clicked known products per area over a product task's dates."""
-    params = _task(tables, task_id, "product")
+    params = _task(tables, task_id, "product", params)
     acts = tables.actions_in(params.start_date, params.end_date)
     counts = products.area_product_clicks(products.clicks_with_city(acts, tables.cities))
     ranked = products.area_top_products(products.clicks_with_product(counts, tables.products), k)
@@ -158,9 +161,10 @@ def user_rankings(tables: Tables, current: tuple, previous: tuple, regist: tuple
     return users.rankings_from_metrics(metrics, k)
 
 
-def user_activity_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 10) -> DataFrame:
+def user_activity_report(tables: Tables, task_id: int, out_dir: str | None = None, k: int = 10,
+                         params: TaskParams | None = None) -> DataFrame:
     """Six user rankings for an activity task's current and previous periods and cohort."""
-    p = _task(tables, task_id, "activity")
+    p = _task(tables, task_id, "activity", params)
     if None in (p.previous_start_date, p.previous_end_date, p.regist_start_date, p.regist_end_date):
         raise TaskError(f"task {task_id}: an activity task needs previous and registration dates")
     first = min(p.start_date, p.previous_start_date, p.regist_start_date)

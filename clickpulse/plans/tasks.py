@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import reports
 from clickpulse.plans.catalog import Tables
-from clickpulse.plans.params import TaskError, load_task, task_params
+from clickpulse.plans.params import TaskError, TaskParams, load_task, params_from_row, task_params
 from clickpulse.sources.sinks import read_result
 
 RUNNERS = {
@@ -23,14 +23,15 @@ RUNNERS = {
 }
 
 
-def task_run(tables: Tables, task_id: int, out_dir: str) -> DataFrame:
+def task_run(tables: Tables, task_id: int, out_dir: str, params: TaskParams | None = None) -> DataFrame:
     """Run the report a task names and return ``(task_id, result_table, row_count)`` as stored.
 
     Fails before writing anything when the task is unknown or invalid.
+    ``params``, when the caller has decoded the task already, saves reading it again.
     """
-    params = load_task(tables.tasks, task_id).require()
+    params = (params or load_task(tables.tasks, task_id)).require()
     runner, names = RUNNERS[params.task_type]
-    runner(tables, task_id, out_dir)
+    runner(tables, task_id, out_dir, params=params)
     spark = tables.spark
     out = None
     for name in names:
@@ -59,8 +60,7 @@ def task_batch_run(tables: Tables, out_dir: str) -> DataFrame:
     for row in sorted(checked, key=lambda r: r["task_id"]):
         task_id = int(row["task_id"])
         try:
-            load_task(tables.tasks, task_id).require()
-            task_run(tables, task_id, out_dir)
+            task_run(tables, task_id, out_dir, params_from_row(row))
         except TaskError:
             # a task missing parameters its report needs stores nothing and does not stop the others
             outcomes.append((task_id, row["task_type"], "rejected"))
