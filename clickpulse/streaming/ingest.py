@@ -35,7 +35,10 @@ def action_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def stored_seqs(spark: SparkSession, log_path: str, days: list, before_batch: int | None) -> DataFrame | None:
-    """``(date, action_seq)`` already stored on the given days by batches before ``before_batch``."""
+    """``(date, action_seq)`` already stored on the given days by batches before ``before_batch``.
+
+    A ``None`` among the days stands for rows whose day text did not parse.
+    """
     if not days:
         return None
     try:
@@ -43,7 +46,9 @@ def stored_seqs(spark: SparkSession, log_path: str, days: list, before_batch: in
     except AnalysisException:
         # nothing stored yet
         return None
-    stored = stored.where(F.col("date").isin(days))
+    known = [d for d in days if d is not None]
+    on_days = F.col("date").isin(known) if known else F.lit(False)
+    stored = stored.where(on_days | F.col("date").isNull() if None in days else on_days)
     if before_batch is not None:
         stored = stored.where(F.col("batch_id") < before_batch)
     return stored.select("date", "action_seq")
@@ -55,9 +60,10 @@ def new_actions(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
     typed = type_actions(batch.dropDuplicates(["action_seq"]))
     # the batch's distinct days: a few dates, used to prune the stored log
     days = [r["date"] for r in typed.select("date").distinct().collect()]
-    seen = stored_seqs(spark, log_path, [d for d in days if d is not None], batch_id)
+    seen = stored_seqs(spark, log_path, days, batch_id)
     if seen is not None:
-        typed = typed.join(seen, ["date", "action_seq"], "left_anti")
+        same = typed["date"].eqNullSafe(seen["date"]) & (typed["action_seq"] == seen["action_seq"])
+        typed = typed.join(seen, same, "left_anti")
     return typed.select(*ACTION_COLUMNS)
 
 

@@ -95,3 +95,17 @@ def test_daily_category_upsert_is_idempotent(spark, split_log, tmp_path):
     expected = categories.category_metrics(Tables(spark, data_dir("odd")).actions, "date")
     got = stream_ingest.read_daily_category_metrics(spark, table)
     assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+def test_copies_with_an_unparseable_day_are_stored_once(spark, tmp_path):
+    from tests.builders import actions
+
+    # made-up rows: one with a malformed day text, delivered in two batches
+    rows = [{"session_id": "s", "date": "2026-3-1", "action_time": "2026-03-01 10:00:00", "action_seq": 1},
+            {"session_id": "s", "date": "2026-03-01", "action_time": "2026-03-01 10:00:01", "action_seq": 2}]
+    batch = actions(spark, rows)
+    log = str(tmp_path / "log")
+    stream_ingest.append_new_actions(batch, 0, log).unpersist()
+    stream_ingest.append_new_actions(batch, 1, log).unpersist()
+    stored = stream_ingest.read_typed_log(spark, log)
+    assert sorted(r.action_seq for r in stored.collect()) == [1, 2]
