@@ -181,3 +181,10 @@ def test_long_sessions_split_by_minute_give_the_same_transitions(spark):
     split = pages.page_transitions(acts, hot)
     assert rows_of(split) == rows_of(plain)
     assert split.count() == 2999 + 30 * 4
+
+
+def test_session_time_columns(spark):
+    s = spark.createDataFrame([(dt.datetime(2016, 10, 1, 7, 5, 9),), (None,)], "start_time timestamp_ntz")
+    got = sessions.session_time_columns(s).collect()
+    assert (got[0].hour_key, got[0].start_time_text) == ("2016-10-01_07", "2016-10-01 07:05:09")
+    assert got[1].hour_key is None
