@@ -28,8 +28,17 @@ def parse_time(text: Column | str) -> Column:
     depend on the session time zone.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
+    # once the pattern holds, every field sits at a known place: cut it out with plain substrings
+    clock = F.substring(t, 12, 8)
+    minute_second = F.substring_index(clock, ":", -2)
+    ts = F.try_make_timestamp_ntz(
+        F.substring(t, 1, 4).cast("int"),
+        F.substring(t, 6, 2).cast("int"),
+        F.substring(t, 9, 2).cast("int"),
+        F.substring_index(clock, ":", 1).cast("int"),
+        F.substring(minute_second, 1, 2).cast("int"),
+        F.substring(minute_second, 4, 2).cast("int"),
+    )
     return F.when(t.rlike(TIME_PATTERN), ts)
 
 
