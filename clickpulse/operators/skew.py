@@ -6,7 +6,7 @@
   a salt from a hash of its own row key, each dimension row is copied once
   per salt.
 * ``hot_keys`` estimates the heavy keys from a repeatable hash sample.
-* ``skew_split_join`` salts only the hot keys and joins the rest plainly.
+* ``skew_split_join`` salts only the hot keys and joins the rest plainly, in one join.
 * ``salted_count`` counts in two stages: per ``(key, salt)``, then per key.
 """
 
@@ -60,30 +60,36 @@ def hot_keys(df: DataFrame, key: str, row_key: str, threshold: float = 0.05, fra
     cut = int(fraction * buckets)
     sample = df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(F.col(row_key), F.lit("sample")), F.lit(buckets)) < cut))
     per_key = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    # one number comes back to the driver: the sample's size
+    # two numbers and at most 1 / threshold keys come back to the driver: the sample's size and the hot keys
     total = sample.count()
+    schema = f"{key} {df.schema[key].dataType.simpleString()}, share double"
     if total == 0:
-        return per_key.select(key, F.lit(None).cast("double").alias("share")).where(F.lit(False))
-    share = F.col("n") / F.lit(float(total))
-    return per_key.select(key, share.alias("share")).where(F.col("share") >= threshold)
+        return df.sparkSession.createDataFrame([], schema)
+    hot = per_key.where(F.col("n") >= F.lit(threshold * total)).collect()
+    rows = [(r[key], r["n"] / total) for r in hot if r["n"] / total >= threshold]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def skew_split_join(
     fact: DataFrame, dim: DataFrame, key: str, row_key: str, hot: DataFrame, salts: int = 100
 ) -> DataFrame:
-    """Salted join for the hot keys, plain join for the rest, then their union.
+    """Inner join on ``key`` that salts the hot keys only, in a single join.
 
-    ``hot`` lists at most a few keys (a hot-key estimate), so it is broadcast
-    to split both sides. A hot key absent from ``dim`` simply matches nothing.
+    ``hot`` lists a few keys (a hot-key estimate), so it is broadcast to flag
+    both sides. A hot key's fact rows get a salt from their row key and its
+    dimension row is copied once per salt; every other key keeps salt 0 and
+    one copy, so it is joined plainly. A hot key absent from ``dim`` simply
+    matches nothing, and no row is lost or repeated whichever keys are hot.
     """
-    hot_ids = F.broadcast(hot.select(key).distinct())
-    hot_fact = fact.join(hot_ids, key, "left_semi")
-    cold_fact = fact.join(hot_ids, key, "left_anti")
-    hot_dim = dim.join(hot_ids, key, "left_semi")
-    cold_dim = dim.join(hot_ids, key, "left_anti")
-    hot_part = salted_join(hot_fact, hot_dim, key, row_key, salts)
-    cold_part = cold_fact.join(cold_dim, key, "inner")
-    return hot_part.unionByName(cold_part)
+    flags = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    salted_fact = fact.join(flags, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), salt_of(row_key, salts)).otherwise(F.lit(0))
+    ).drop("_hot")
+    all_salts = F.sequence(F.lit(0), F.lit(salts - 1))
+    copies = dim.join(flags, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_fact.join(copies, [key, "_salt"], "inner").drop("_salt")
 
 
 def salted_count(df: DataFrame, key: str, row_key: str, salts: int = 10, name: str = "count") -> DataFrame:
