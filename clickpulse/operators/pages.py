@@ -37,7 +37,7 @@ def page_transitions(actions: DataFrame, hot_sessions: DataFrame | None = None)
     session holding a large share of the log is spread over many tasks.
     """
     timed = _timed_views(actions)
-    if hot_sessions is None:
+    if hot_sessions is None or hot_sessions.isEmpty():
         return _window_transitions(timed)
     hot = F.broadcast(hot_sessions.select("session_id").distinct())
     cold = _window_transitions(timed.join(hot, "session_id", "left_anti"))
@@ -143,13 +143,12 @@ def long_sessions(actions: DataFrame, threshold: float = 0.01) -> DataFrame:
 
 def page_pair_rates(actions: DataFrame, hot_sessions: DataFrame | None = None) -> DataFrame:
     """Every observed transition with its count and share of the source page's timed views."""
-    transitions = page_transitions(actions, hot_sessions)
+    timed = actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
+    transitions = page_transitions(timed, hot_sessions)
     pairs = transitions.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("pair_count"))
-    views = (
-        actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-        .groupBy(F.col("page_id").alias("from_page"))
-        .agg(F.count(F.lit(1)).alias("from_views"))
-    )
+    # counting action_seq (never null) makes both branches read the same columns, so Spark
+    # computes the typed input once and reuses its shuffle
+    views = timed.groupBy(F.col("page_id").alias("from_page")).agg(F.count("action_seq").alias("from_views"))
     return pairs.join(views, "from_page", "left").select(
         "from_page", "to_page", "pair_count",
         F.coalesce("from_views", F.lit(0)).cast("long").alias("from_views"),
