@@ -188,3 +188,20 @@ def test_session_time_columns(spark):
     got = sessions.session_time_columns(s).collect()
     assert (got[0].hour_key, got[0].start_time_text) == ("2016-10-01_07", "2016-10-01 07:05:09")
     assert got[1].hour_key is None
+
+
+def test_category_metrics_equal_joined_separate_counts(spark):
+    from clickpulse.operators import categories
+    from clickpulse.plans.catalog import Tables
+    from tests.conftest import data_dir
+
+    acts = Tables(spark, data_dir("odd")).actions
+    joined = (
+        categories.touched_categories(acts)
+        .join(categories.category_click_counts(acts), "category_id", "left")
+        .join(categories.category_order_counts(acts), "category_id", "left")
+        .join(categories.category_pay_counts(acts), "category_id", "left")
+        .fillna(0)
+        .select("category_id", "click_count", "order_count", "pay_count")
+    )
+    assert rows_of(categories.category_metrics(acts)) == rows_of(joined)
