@@ -55,24 +55,28 @@ def _source_tag(folder: str) -> str:
 # ingest -------------------------------------------------------------------
 
 def action_log_ingest(spark, folder) -> DataFrame:
+    """Types the raw action log, one row per action_seq, and stores it partitioned by day."""
     path = _out(spark, "tables", _source_tag(folder), "user_visit_action_typed")
     ingest.write_actions(ingest.normalize_actions_for_storage(_t(spark, folder).raw("user_visit_action")), path)
     return spark.read.parquet(path).select(*ingest.ACTION_COLUMNS)
 
 
 def activity_log_ingest(spark, folder) -> DataFrame:
+    """Types the visit and purchase log, one row per log_id, and stores it."""
     path = _out(spark, "tables", _source_tag(folder), "user_action_log_typed")
     _t(spark, folder).activity.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def registration_ingest(spark, folder) -> DataFrame:
+    """One registration per user (earliest valid time and its name), stored."""
     path = _out(spark, "tables", _source_tag(folder), "registrations")
     _t(spark, folder).registrations.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def action_log_quality_report(spark, folder) -> DataFrame:
+    """Counts of the raw action log's defects, one row per check, stored under the run date."""
     t = _t(spark, folder)
     report = ingest.action_log_quality_report(t.raw("user_visit_action"), t.cities, t.products, t.users)
     run_day = dt.date.today().isoformat()
@@ -84,20 +88,24 @@ def action_log_quality_report(spark, folder) -> DataFrame:
 
 
 def task_params(spark, folder) -> DataFrame:
+    """Every task's JSON parameters decoded into typed columns."""
     return _task_params(_t(spark, folder).tasks)
 
 
 def city_dimension_load(spark, folder) -> DataFrame:
+    """The city dimension with areas trimmed."""
     return products.city_dimension(_t(spark, folder).cities)
 
 
 # sessions -----------------------------------------------------------------
 
 def session_summary(spark, folder) -> DataFrame:
+    """One row per session: user, start, duration, steps, keywords and clicked categories."""
     return _sessions(spark, folder)
 
 
 def session_with_users(spark, folder) -> DataFrame:
+    """Sessions of known users with age, profession, city and sex."""
     t = _t(spark, folder)
     return sessions.session_with_users(sessions.session_summary(t.actions), t.users)
 
@@ -107,11 +115,13 @@ def _session_task(t: Tables, task_id: int | None = None):
 
 
 def session_filter(spark, folder) -> DataFrame:
+    """Sessions of the first session task's user segment, within its dates."""
     t = _t(spark, folder)
     return reports.segment_sessions(t, _session_task(t))
 
 
 def qualified_actions(spark, folder) -> DataFrame:
+    """Actions of the sessions in the first session task's segment."""
     t = _t(spark, folder)
     params = _session_task(t)
     acts = t.actions_in(params.start_date, params.end_date)
@@ -119,34 +129,42 @@ def qualified_actions(spark, folder) -> DataFrame:
 
 
 def session_buckets(spark, folder) -> DataFrame:
+    """Session counts per duration bucket and per step bucket."""
     return sessions.session_buckets(_sessions(spark, folder))
 
 
 def session_stats(spark, folder) -> DataFrame:
+    """Session count and every bucket's share of it, in one row."""
     return sessions.session_stats(_sessions(spark, folder))
 
 
 def sessions_per_hour(spark, folder) -> DataFrame:
+    """Sessions starting in each day and hour."""
     return sessions.sessions_per_hour(_sessions(spark, folder))
 
 
 def hourly_quota(spark, folder) -> DataFrame:
+    """Sessions a budget-100 sample takes from each day and hour."""
     return _hourly_quota(sessions.sessions_per_hour(_sessions(spark, folder)), budget=100)
 
 
 def session_sample(spark, folder) -> DataFrame:
+    """A repeatable hour-stratified sample of sessions (budget 100, seed 0)."""
     return sample_sessions(_sessions(spark, folder), budget=100, seed=0)
 
 
 def daily_session_stats(spark, folder) -> DataFrame:
+    """Per day of session start: the day's sessions and every bucket's count and share."""
     return sessions.daily_session_stats(_sessions(spark, folder))
 
 
 def segment_session_stats(spark, folder) -> DataFrame:
+    """Session count and mean duration and depth per sex and ten-year age band."""
     return sessions.segment_session_stats(session_with_users(spark, folder))
 
 
 def session_detail(spark, folder) -> DataFrame:
+    """Raw actions of the sessions that lead the top categories, each action once."""
     t = _t(spark, folder)
     top = categories.top_categories(categories.category_metrics(t.actions), 10)
     chosen = categories.top_sessions_per_category(t.actions, top, 10)
@@ -154,64 +172,78 @@ def session_detail(spark, folder) -> DataFrame:
 
 
 def session_duration_quantiles(spark, folder) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session duration."""
     return sketches.session_duration_quantiles(_sessions(spark, folder))
 
 
 # categories ---------------------------------------------------------------
 
 def touched_categories(spark, folder) -> DataFrame:
+    """Categories that were clicked, ordered or paid for."""
     return categories.touched_categories(_t(spark, folder).actions)
 
 
 def category_click_counts(spark, folder) -> DataFrame:
+    """Clicks per category."""
     return categories.category_click_counts(_t(spark, folder).actions)
 
 
 def category_order_counts(spark, folder) -> DataFrame:
+    """Occurrences of each category in order lists."""
     return categories.category_order_counts(_t(spark, folder).actions)
 
 
 def category_pay_counts(spark, folder) -> DataFrame:
+    """Occurrences of each category in payment lists."""
     return categories.category_pay_counts(_t(spark, folder).actions)
 
 
 def category_metrics(spark, folder) -> DataFrame:
+    """Click, order and payment counts of every touched category."""
     return categories.category_metrics(_t(spark, folder).actions)
 
 
 def category_conversion_rates(spark, folder) -> DataFrame:
+    """Category metrics with order and payment conversion rates."""
     return categories.category_conversion_rates(category_metrics(spark, folder))
 
 
 def top_categories(spark, folder) -> DataFrame:
+    """The 10 leading categories by clicks, orders and payments."""
     return categories.top_categories(category_metrics(spark, folder), 10)
 
 
 def category_session_clicks(spark, folder) -> DataFrame:
+    """Clicks per category and session."""
     return categories.category_session_clicks(_t(spark, folder).actions)
 
 
 def top_sessions_per_category(spark, folder) -> DataFrame:
+    """For each of the 10 leading categories, its 10 sessions with most clicks."""
     acts = _t(spark, folder).actions
     return categories.top_sessions_per_category(acts, categories.top_categories(categories.category_metrics(acts), 10), 10)
 
 
 def order_pay_id_lines(spark, folder) -> DataFrame:
+    """One row per position of every order and payment list, category and product side by side."""
     return categories.order_pay_id_lines(_t(spark, folder).actions)
 
 
 def salted_category_click_counts(spark, folder) -> DataFrame:
+    """Clicks per category, counted in two salted stages."""
     acts = _t(spark, folder).actions.withColumnRenamed("click_category_id", "category_id")
     return skew.salted_count(acts, "category_id", "action_seq", salts=10, name="click_count")
 
 
 def distinct_sessions_per_category_approx(spark, folder) -> DataFrame:
+    """Estimated distinct sessions that clicked each category."""
     acts = _t(spark, folder).actions.where(F.col("click_category_id").isNotNull())
     return sketches.approx_distinct(
         acts.withColumnRenamed("click_category_id", "category_id"), ["category_id"], "session_id", "sessions")
 
 
 def top_search_keywords(spark, folder) -> DataFrame:
+    """The 10 most searched keywords of each day, case and edge blanks ignored."""
     return search.top_search_keywords(_t(spark, folder).actions, 10)
 
 
@@ -222,28 +254,34 @@ def _transitions(acts: DataFrame) -> DataFrame:
 
 
 def page_transitions(spark, folder) -> DataFrame:
+    """Consecutive page pairs of every session in time order."""
     return _transitions(_t(spark, folder).actions)
 
 
 def start_page_views(spark, folder) -> DataFrame:
+    """Views of the default flow's first page."""
     return pages.start_page_views(_t(spark, folder).actions, FLOW)
 
 
 def page_pair_counts(spark, folder) -> DataFrame:
+    """Occurrences of each hop of the default flow 1,2,3,4,5."""
     return pages.page_pair_counts(_transitions(_t(spark, folder).actions), FLOW)
 
 
 def page_conversion(spark, folder) -> DataFrame:
+    """Conversion rate of each hop of the default flow."""
     acts = _t(spark, folder).actions
     return pages.page_conversion(pages.page_pair_counts(_transitions(acts), FLOW), pages.start_page_views(acts, FLOW))
 
 
 def page_pair_rates(spark, folder) -> DataFrame:
+    """Every observed page pair with its count and share of the source page's views."""
     acts = _t(spark, folder).actions
     return pages.page_pair_rates(acts, pages.long_sessions(acts))
 
 
 def page_conversion_by_day(spark, folder) -> DataFrame:
+    """Hop conversion rates of the default flow per day of session start."""
     acts = _t(spark, folder).actions
     return pages.page_conversion_by_day(acts, FLOW, pages.long_sessions(acts))
 
@@ -251,36 +289,44 @@ def page_conversion_by_day(spark, folder) -> DataFrame:
 # products -----------------------------------------------------------------
 
 def clicks_with_city(spark, folder) -> DataFrame:
+    """Product clicks in known cities with city name and area."""
     t = _t(spark, folder)
     return products.clicks_with_city(t.actions, t.cities)
 
 
 def area_product_clicks(spark, folder) -> DataFrame:
+    """Clicks per area and product with the distinct city labels."""
     return products.area_product_clicks(clicks_with_city(spark, folder))
 
 
 def clicks_with_product(spark, folder) -> DataFrame:
+    """Area product clicks of known products with name and ownership status."""
     return products.clicks_with_product(area_product_clicks(spark, folder), _t(spark, folder).products)
 
 
 def product_status(spark, folder) -> DataFrame:
+    """Each product's ownership status from its JSON details."""
     return products.products_with_status(_t(spark, folder).products)
 
 
 def area_levels(spark, folder) -> DataFrame:
+    """Each city's area and its grade A to D."""
     return products.area_levels(_t(spark, folder).cities)
 
 
 def area_top_products_daily(spark, folder) -> DataFrame:
+    """The 3 most clicked known products per day and area."""
     t = _t(spark, folder)
     return products.area_top_products_daily(t.actions, t.cities, t.products, 3)
 
 
 def top_products_approx(spark, folder) -> DataFrame:
+    """The 20 most clicked products by a bounded-memory estimate."""
     return sketches.top_products_approx(_t(spark, folder).actions, 20)
 
 
 def distinct_users_per_area_day(spark, folder) -> DataFrame:
+    """Estimated distinct active users per area and day."""
     t = _t(spark, folder)
     dim = products.city_dimension(t.cities).where(F.col("area").isNotNull()).select("city_id", "area")
     acts = t.actions.where(F.col("user_id").isNotNull() & F.col("action_time").isNotNull())
@@ -291,6 +337,7 @@ def distinct_users_per_area_day(spark, folder) -> DataFrame:
 # joins under skew ---------------------------------------------------------
 
 def broadcast_user_join(spark, folder) -> DataFrame:
+    """Sessions with user attributes, the user table copied to every task."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
     sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
@@ -298,6 +345,7 @@ def broadcast_user_join(spark, folder) -> DataFrame:
 
 
 def salted_user_join(spark, folder) -> DataFrame:
+    """Sessions with user attributes, every user spread over 100 salts."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
     sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
@@ -306,10 +354,12 @@ def salted_user_join(spark, folder) -> DataFrame:
 
 
 def hot_keys(spark, folder) -> DataFrame:
+    """Users estimated to hold at least 5% of the actions."""
     return skew.hot_keys(_t(spark, folder).actions, "user_id", "action_seq", threshold=0.05)
 
 
 def skew_split_join(spark, folder) -> DataFrame:
+    """Sessions with user attributes, only hot users salted."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
     sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
@@ -319,6 +369,7 @@ def skew_split_join(spark, folder) -> DataFrame:
 
 
 def salted_key_round_trip(spark, folder) -> DataFrame:
+    """Session keys salted and restored, keys with underscores kept whole."""
     acts = _t(spark, folder).actions.where(F.col("session_id").isNotNull())
     keys = acts.select(
         F.concat("session_id", F.lit("_"), F.coalesce(F.col("user_id").cast("string"), F.lit("null"))).alias("key")
@@ -330,47 +381,57 @@ def salted_key_round_trip(spark, folder) -> DataFrame:
 # user activity ------------------------------------------------------------
 
 def activity_with_users(spark, folder) -> DataFrame:
+    """Visits and purchases of registered users with name and registration time."""
     t = _t(spark, folder)
     return users.activity_with_users(t.activity, t.registrations)
 
 
 def top_users_by_visits(spark, folder) -> DataFrame:
+    """Registered users with most visits from 2026-03-16 to 2026-03-30."""
     t = _t(spark, folder)
     return users.top_users_by_visits(t.activity_in(*CURRENT_PERIOD), t.registrations, *CURRENT_PERIOD, k=10)
 
 
 def top_users_by_spend(spark, folder) -> DataFrame:
+    """Registered users who spent most from 2026-03-16 to 2026-03-30."""
     t = _t(spark, folder)
     return users.top_users_by_spend(t.activity_in(*CURRENT_PERIOD), t.registrations, *CURRENT_PERIOD, k=10)
 
 
 def period_delta(spark, folder) -> DataFrame:
+    """Per user: visits and spend in 2026-03-16..30 and 2026-03-01..15, and the change."""
     t = _t(spark, folder)
     first, last = min(CURRENT_PERIOD[0], PREVIOUS_PERIOD[0]), max(CURRENT_PERIOD[1], PREVIOUS_PERIOD[1])
     return users.period_delta(t.activity_in(first, last), CURRENT_PERIOD, PREVIOUS_PERIOD)
 
 
 def top_visit_growth(spark, folder) -> DataFrame:
+    """Users whose visits grew most between the two periods."""
     return users.top_visit_growth(period_delta(spark, folder), 10)
 
 
 def top_spend_growth(spark, folder) -> DataFrame:
+    """Users whose spend grew most between the two periods."""
     return users.top_spend_growth(period_delta(spark, folder), 10)
 
 
 def cohort_first_week_actions(spark, folder) -> DataFrame:
+    """First-week actions of users registered 2026-03-01..15."""
     return users.cohort_first_week_actions(activity_with_users(spark, folder), *COHORT_RANGE)
 
 
 def top_new_users_by_actions(spark, folder) -> DataFrame:
+    """Users registered 2026-03-01..15 with most first-week actions."""
     return users.top_new_users_by_actions(cohort_first_week_actions(spark, folder), 10)
 
 
 def top_new_users_by_spend(spark, folder) -> DataFrame:
+    """Users registered 2026-03-01..15 who spent most in their first week."""
     return users.top_new_users_by_spend(cohort_first_week_actions(spark, folder), 10)
 
 
 def cohort_first_week_summary(spark, folder) -> DataFrame:
+    """Per registration day: registered, active and buying users and first-week spend."""
     t = _t(spark, folder)
     return users.cohort_first_week_summary(t.registrations, cohort_first_week_actions(spark, folder), *COHORT_RANGE)
 
@@ -382,16 +443,19 @@ def _default(t: Tables, kind: str) -> int:
 
 
 def session_report(spark, folder) -> DataFrame:
+    """The first session task's report: bucket shares row, with all five result tables stored."""
     t = _t(spark, folder)
     return reports.session_report(t, _default(t, "session"), _out(spark, "results", _source_tag(folder)))
 
 
 def page_conversion_report(spark, folder) -> DataFrame:
+    """The first page task's conversion text, stored."""
     t = _t(spark, folder)
     return reports.page_conversion_report(t, _default(t, "page"), _out(spark, "results", _source_tag(folder)))
 
 
 def area_top_products_report(spark, folder) -> DataFrame:
+    """The first product task's top 3 products per area, stored."""
     t = _t(spark, folder)
     out = _out(spark, "results", _source_tag(folder))
     return reports.area_top_products_report(t, _default(t, "product"), out).select(
@@ -399,17 +463,20 @@ def area_top_products_report(spark, folder) -> DataFrame:
 
 
 def user_activity_report(spark, folder) -> DataFrame:
+    """The first activity task's six user rankings, stored."""
     t = _t(spark, folder)
     return reports.user_activity_report(t, _default(t, "activity"), _out(spark, "results", _source_tag(folder)))
 
 
 def task_run(spark, folder, task_id: int | None = None) -> DataFrame:
+    """Runs one task (default: the first session task) and counts the rows it stored."""
     t = _t(spark, folder)
     task_id = task_id if task_id is not None else _default(t, "session")
     return tasks.task_run(t, task_id, _out(spark, "results", _source_tag(folder)))
 
 
 def task_batch_run(spark, folder) -> DataFrame:
+    """Runs every task, recording which were written and which rejected."""
     return tasks.task_batch_run(_t(spark, folder), _out(spark, "results", _source_tag(folder)))
 
 
@@ -438,6 +505,7 @@ def _action_files(folder):
 
 
 def action_log_stream_ingest(spark, folder) -> DataFrame:
+    """The action log typed by a file stream, copies dropped across batches."""
     table, checkpoint = _stream_dirs(spark, folder, "action_log")
     raw = stream_ingest.action_stream(spark, _action_files(folder))
     query = (raw.writeStream.foreachBatch(lambda b, i: stream_ingest.append_new_actions(b, i, table).unpersist())
@@ -447,6 +515,7 @@ def action_log_stream_ingest(spark, folder) -> DataFrame:
 
 
 def daily_category_metrics_upsert(spark, folder) -> DataFrame:
+    """Per-day category metrics merged batch by batch from arriving log files."""
     table, checkpoint = _stream_dirs(spark, folder, "daily_category_metrics")
     log = table + "_log"
     raw = stream_ingest.action_stream(spark, _action_files(folder))
@@ -457,6 +526,7 @@ def daily_category_metrics_upsert(spark, folder) -> DataFrame:
 
 
 def session_summary_stream(spark, folder) -> DataFrame:
+    """Session summaries kept current by a stateful stream."""
     table, checkpoint = _stream_dirs(spark, folder, "session_summary")
     stream_state.start_session_summary(stream_ingest.action_stream(spark, _action_files(folder)), table,
                                        checkpoint).awaitTermination()
@@ -464,6 +534,7 @@ def session_summary_stream(spark, folder) -> DataFrame:
 
 
 def sessions_per_hour_stream(spark, folder) -> DataFrame:
+    """Hourly session starts kept current as late rows move session starts."""
     table, checkpoint = _stream_dirs(spark, folder, "sessions_per_hour")
     stream_state.start_sessions_per_hour(stream_ingest.action_stream(spark, _action_files(folder)), table,
                                          checkpoint).awaitTermination()
@@ -471,6 +542,7 @@ def sessions_per_hour_stream(spark, folder) -> DataFrame:
 
 
 def page_pair_rates_stream(spark, folder) -> DataFrame:
+    """Page-pair counts and rates kept current, late rows re-pairing their session."""
     table, checkpoint = _stream_dirs(spark, folder, "page_pair_rates")
     stream_state.start_page_pair_rates(stream_ingest.action_stream(spark, _action_files(folder)), table,
                                        checkpoint).awaitTermination()
@@ -478,6 +550,7 @@ def page_pair_rates_stream(spark, folder) -> DataFrame:
 
 
 def area_product_clicks_stream(spark, folder) -> DataFrame:
+    """Clicks per area and product kept current by a stream."""
     table, checkpoint = _stream_dirs(spark, folder, "area_product_clicks")
     raw = stream_ingest.action_stream(spark, _action_files(folder))
     stream_state.start_area_product_clicks(raw, _t(spark, folder).cities, table, checkpoint).awaitTermination()
