@@ -221,7 +221,8 @@ def category_session_clicks(spark, folder) -> DataFrame:
 def top_sessions_per_category(spark, folder) -> DataFrame:
     """For each of the 10 leading categories, its 10 sessions with most clicks."""
     acts = _t(spark, folder).actions
-    return categories.top_sessions_per_category(acts, categories.top_categories(categories.category_metrics(acts), 10), 10)
+    top = categories.top_categories(categories.category_metrics(acts), 10)
+    return categories.top_sessions_per_category(acts, top, 10)
 
 
 def order_pay_id_lines(spark, folder) -> DataFrame:
@@ -341,7 +342,8 @@ def broadcast_user_join(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
     sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
-    return skew.broadcast_join(sess, dims, "user_id").select(*sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
+    joined = skew.broadcast_join(sess, dims, "user_id")
+    return joined.select(*sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
 
 
 def salted_user_join(spark, folder) -> DataFrame:
