@@ -104,18 +104,21 @@ class Vocabulary:
         self.size = max([*self.ids.values(), *self.special.values()], default=-1) + 1
         self.lengths = {i: len(t) - (len(self.end) if self.end and t.endswith(self.end) else 0) for t, i in self.ids.items()}
 
-    def pieces(self, text: str) -> Iterator[str | int]:
+    def _normal(self, text: str) -> str:
+        if self.nfc and not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # Each letter is lowered for itself: a final sigma has no form of its own.
+        return text.replace("Σ", "σ").lower() if self.lower else text
+
+    def pieces(self, text: str) -> list[str | int]:
         """The words of ``text`` after normalisation, and ids of special tokens that stand in it."""
-        at = 0
-        for found in [*self.special_pattern.finditer(text), None]:
-            part = text[at : found.start() if found else len(text)]
-            part = unicodedata.normalize("NFC", part) if self.nfc else part
-            # Each letter is lowered for itself: a final sigma has no form of its own.
-            part = part.replace("Σ", "σ").lower() if self.lower else part
-            yield from self.pattern.findall(part)
-            if found:
-                yield self.special[found[0]]
-                at = found.end()
+        if not self.special_pattern.search(text):
+            return self.pattern.findall(self._normal(text))
+        out, at = [], 0
+        for found in self.special_pattern.finditer(text):
+            out += [*self.pattern.findall(self._normal(text[at : found.start()])), self.special[found[0]]]
+            at = found.end()
+        return out + self.pattern.findall(self._normal(text[at:]))
 
     def token_bytes(self) -> pa.Array:
         """What each id adds to decoded text: its bytes, or its own spelling in files without a decoder."""
@@ -207,12 +210,12 @@ class IncrementalDecoder:
 class WordCache:
     """Token ids of whole text columns through a bounded memory of words.
 
-    ``encode`` turns a list of different words into their ids; it is asked
+    ``encode`` turns a list of different words into their ids' bytes; it is asked
     only for words that are not remembered. The first ``most`` words stay:
     frequent words come early, and later ones are encoded when they occur.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[np.ndarray]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +224,7 @@ class WordCache:
         spelled = different.to_numpy(zero_copy_only=False).tolist()
         known = self.known
         new = [w for w in spelled if w not in known]
-        fresh = dict(zip(new, (ids.tobytes() for ids in self.encode(new)), strict=True))
+        fresh = dict(zip(new, self.encode(new), strict=True))
         each = [known.get(w) or fresh.get(w, b"") for w in spelled]
         if len(known) < self.most:
             known.update(fresh)
@@ -232,28 +235,34 @@ class WordCache:
         return flat[ranges(starts[codes], counts)], ends[offsets]
 
 
+def cache_by_pieces(
+    vocabulary: Vocabulary, encode: Callable[[list[str]], Iterable[list[int] | np.ndarray]], most: int = 400_000
+) -> WordCache:
+    """A word cache that asks ``encode`` only for new pieces of words.
+
+    Without capitals and the marks around them, far fewer words are new.
+    """
+    known: dict[str | int, bytes] = {i: np.array([i], dtype=ID_TYPE).tobytes() for i in vocabulary.special.values()}
+
+    def word_ids(new: list[str]) -> Iterator[bytes]:
+        cut = [vocabulary.pieces(word) for word in new]
+        unknown = list({piece: None for pieces in cut for piece in pieces if piece not in known})
+        fresh = {p: np.asarray(ids, dtype=ID_TYPE).tobytes() for p, ids in zip(unknown, encode(unknown), strict=True)}
+        if len(known) < most:
+            known.update(fresh)
+            fresh = known
+        for pieces in cut:
+            yield b"".join([known.get(p) or fresh[p] for p in pieces])
+
+    return WordCache(word_ids, most)
+
+
 @functools.lru_cache(maxsize=1)
 def transducer_cache(text: str) -> tuple[Vocabulary, WordCache]:
     """The vocabulary of a tokenizer file and a word cache over its streaming encoder, kept by a Python worker."""
     vocabulary = Vocabulary(text)
-    encoder, pieces = StreamingEncoder(vocabulary), {}
-
-    def word_ids(new: list[str]) -> Iterator[np.ndarray]:
-        for word in new:
-            ids: list[int] = []
-            for piece in vocabulary.pieces(word):
-                if isinstance(piece, int):
-                    ids.append(piece)
-                elif (found := pieces.get(piece)) is not None:
-                    ids += found
-                else:
-                    found = encoder.feed(piece) + encoder.finish()
-                    ids += found
-                    if len(pieces) < 200_000 and len(piece) < 64:
-                        pieces[piece] = found
-            yield np.array(ids, dtype=ID_TYPE)
-
-    return vocabulary, WordCache(word_ids)
+    encoder = StreamingEncoder(vocabulary)
+    return vocabulary, cache_by_pieces(vocabulary, lambda new: (encoder.feed(piece) + encoder.finish() for piece in new))
 
 
 def vocabulary_text(path: str | None) -> str:
@@ -280,7 +289,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
         between = b"" if vocabulary.byte_level_text else b" "
         decimals = pa.array([str(i) for i in range(vocabulary.size)])
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", 8_000_000):
                 ids, offsets = cache.column(part.column("text"))
                 numbers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), decimals.take(pa.array(ids)))
                 joined = pc.binary_join(numbers, " ").to_pylist()

@@ -13,6 +13,7 @@ document ids, document lengths, block entries); its length as 64-bit integer.
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import pickle
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.bpe import ID_TYPE, WordCache, vocabulary_text
+from clickpulse.llm.bpe import Vocabulary, WordCache, cache_by_pieces, vocabulary_text
 from clickpulse.llm.columns import bounded_slices
 from clickpulse.llm.storage import new_folder, open_folder, stored
 
@@ -160,11 +161,12 @@ def read_blocks(file, blocks: list[tuple], table: FrequencyTable) -> Iterator[np
         yield tokens
 
 
+@functools.lru_cache(maxsize=1)
 def library_cache(text: str) -> tuple[WordCache, int]:
-    """Ids of text columns by the tokenizers library, and the vocabulary's size.
+    """Ids of text columns by the tokenizers library, and the vocabulary's size; kept by a Python worker.
 
-    New words go to the library in one text, with a special token between
-    them to tell where each ends; a word that holds such a token goes alone.
+    New pieces of words go to the library in one text, with a special token
+    between them to tell where each ends.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -172,29 +174,16 @@ def library_cache(text: str) -> tuple[WordCache, int]:
     tokenizer = Tokenizer.from_str(text)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    between, cut = next(iter(special.items()), ("", -1))
-    ids = lambda x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype=ID_TYPE)
+    vocabulary = Vocabulary(text)
+    between, cut = next(iter(vocabulary.special.items()), (None, None))
 
-    def word_ids(new: list[str]) -> list[np.ndarray]:
-        if not new:
-            return []
-        alone = [not special or any(s in w for s in special) for w in new]
-        found = ids(between.join(w for w, one in zip(new, alone, strict=True) if not one)) if not all(alone) else []
-        parts = iter(np.split(found, np.flatnonzero(found == cut)) if len(found) else [np.zeros(0, ID_TYPE)])
-        out, begun = [], False
-        for word, one in zip(new, alone, strict=True):
-            if one:
-                out.append(ids(word))
-            else:
-                out.append(next(parts)[int(begun) :])
-                begun = True
-        return out
+    def ids(new: list[str]) -> list[np.ndarray]:
+        if between is None:
+            return [np.array(e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False)]
+        found = np.array(tokenizer.encode(between + between.join(new), add_special_tokens=False).ids)
+        return [part[1:] for part in np.split(found, np.flatnonzero(found == cut))[1:]] if new else []
 
-    return WordCache(word_ids), tokenizer.get_vocab_size(with_added_tokens=True)
-
-
-_CACHES: dict[int, tuple[WordCache, int]] = {}
+    return cache_by_pieces(vocabulary, ids), vocabulary.size
 
 
 def tokenized(docs: DataFrame, path: str | None, end_id: int) -> DataFrame:
@@ -202,12 +191,9 @@ def tokenized(docs: DataFrame, path: str | None, end_id: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_text(path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        if key not in _CACHES:
-            _CACHES[key] = library_cache(shared.value)
-        cache, _ = _CACHES[key]
+        cache, _ = library_cache(shared.value)
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", 8_000_000):
                 ids, offsets = cache.column(part.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u2" if max(end_id, int(ids.max(initial=0))) < 65536 else "<u4")
                 offsets = (offsets + np.arange(len(offsets))) * ids.itemsize
