@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4_000_000
 
@@ -27,6 +28,12 @@ def bounded_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES)
         start = stop
 
 
+def kept_aside(df: DataFrame, added: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns named like ``added`` ones renamed, and how to name them back."""
+    clashing = {c: f"_own_{c}" for c in df.columns if c in added}
+    return df.withColumnsRenamed(clashing), {new: old for old, new in clashing.items()}
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all ``texts`` in a row, and the offsets at which each begins (one more than texts)."""
     offsets = np.zeros(len(texts) + 1, dtype=np.int64)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.columns import bounded_slices, code_points
+from clickpulse.llm.columns import bounded_slices, code_points, kept_aside
 from clickpulse.llm.sampling import labelled_sample
 
 ORDERS = (1, 2, 3)
@@ -170,7 +170,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", 1_000_000):
                 label, score = shared.value.predict([t or "" for t in part.column("text").to_pylist()])
                 columns = [part.column(c) for c in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(label, pa.string()), pa.array(score)], [*names, "lang_pred", "score"])
@@ -198,6 +198,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without documents whose language cannot be told: no letters, or a probability below ``least``."""
-    inner = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    inner, back = kept_aside(docs, ("lang_pred", "score"))
     found = predict_languages(inner, language_model(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    return known.select(inner.columns).withColumnsRenamed(back)

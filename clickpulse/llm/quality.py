@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.columns import bounded_slices, code_points
+from clickpulse.llm.columns import bounded_slices, code_points, kept_aside
 from clickpulse.llm.language import held_out
 from clickpulse.llm.sampling import labelled_sample
 
@@ -210,7 +210,7 @@ def score_quality(docs: DataFrame, model: LineModel, threshold: float = 0.3) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch, "text", 2_000_000):
+            for part in bounded_slices(batch, "text", 1_000_000):
                 found = document_scores(shared.value, [t or "" for t in part.column("text").to_pylist()])
                 columns = [*(part.column(c) for c in names), pa.array(found), pa.array((found >= threshold).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, [*names, "score", "predicted"])
@@ -228,5 +228,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def of_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents whose quality is predicted to be bad."""
-    inner = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_quality(inner, quality_model(docs, labels)).where("predicted = 1").select("row.*")
+    inner, back = kept_aside(docs, ("score", "predicted"))
+    found = score_quality(inner, quality_model(docs, labels))
+    return found.where("predicted = 1").select(inner.columns).withColumnsRenamed(back)
