@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Times are written yyyy-MM-dd H:mm:ss without a zone; the hour may have one or two digits.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2}):(\d{2})$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-WHOLE_NUMBER = r"^[0-9]+$"
-INTEGER = r"^-?[0-9]+$"
+# \z is the very end: $ would also accept a line break behind the text.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{1,2}:[0-5]\d:[0-5]\d\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+WHOLE_NUMBER = r"^[0-9]+\z"
+INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,6 +43,15 @@ def parse_time(text: Column | str) -> Column:
     return F.when(t.rlike(TIME_PATTERN), ts)
 
 
+def time_text(time: Column | str) -> Column:
+    """A zoneless time as ``yyyy-MM-dd HH:mm:ss``.
+
+    ``date_format`` and ``date_trunc`` would read it in the session's time
+    zone, where an hour may be missing in spring.
+    """
+    return F.substring(_col(time).cast("string"), 1, 19)
+
+
 def parse_date(text: Column | str) -> Column:
     """Text ``yyyy-MM-dd`` to a date; anything else to null."""
     t = _col(text)

@@ -1,8 +1,7 @@
 """Page flow conversion.
 
 Every action is a page view. ``page_transitions`` pairs consecutive pages of
-a session in time order with one window partitioned by ``session_id``; a
-session is one visit, so each window partition stays small. The flow (a
+a session in time order, an hour at a time, so that no session is too long for a task. The flow (a
 parameter of a few pages) is the only thing broadcast.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numbers import half_up_ratio
-from clickpulse.operators.skew import hot_keys
+from clickpulse.functions.parsing import time_text
 from clickpulse.operators.ingest import ACTIONS_CTE
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5)
@@ -26,59 +25,34 @@ def _timed_views(actions: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(actions: DataFrame, hot_sessions: DataFrame | None = None) -> DataFrame:
+def page_transitions(actions: DataFrame) -> DataFrame:
     """Consecutive ``(from_page, to_page)`` per session, ordered by time then ``action_seq``.
 
     ``step`` is the later action's position (2, 3, ...). The first page is
     never paired with itself; equal consecutive pages do form a pair.
 
-    ``hot_sessions`` (a short list of ``session_id``, such as ``hot_keys``
-    returns) are ordered in per-minute pieces instead of one window, so a
-    session holding a large share of the log is spread over many tasks.
+    Each hour of a session is ordered on its own, so that a session holding a
+    large share of the log is spread over many tasks. A small table with one
+    row per session and hour (its size and last page) gives every hour the
+    number of actions before it and the page that precedes its first action.
     """
-    timed = _timed_views(actions)
-    if hot_sessions is None or hot_sessions.isEmpty():
-        return _window_transitions(timed)
-    hot = F.broadcast(hot_sessions.select("session_id").distinct())
-    cold = _window_transitions(timed.join(hot, "session_id", "left_anti"))
-    return cold.unionByName(_split_transitions(timed.join(hot, "session_id", "left_semi")))
-
-
-def _window_transitions(timed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("session_id").orderBy("action_time", "action_seq")
-    return timed.select(
-        "session_id",
-        F.row_number().over(w).cast("int").alias("step"),
-        F.lag("page_id").over(w).alias("from_page"),
-        F.col("page_id").alias("to_page"),
-    ).where(F.col("step") >= 2)
-
-
-def _split_transitions(timed: DataFrame) -> DataFrame:
-    """Transitions of long sessions: windows per ``(session, minute)``, stitched by a per-minute edge table.
-
-    Each minute piece is ordered on its own; a small table with one row per
-    piece (its size, first and last page) gives every piece the number of
-    actions before it and the page that precedes its first action.
-    """
-    rows = timed.withColumn("_piece", F.date_trunc("minute", "action_time"))
+    rows = _timed_views(actions).withColumn("_hour", F.substring(time_text("action_time"), 1, 13))
     order = F.struct("action_time", "action_seq")
-    w = Window.partitionBy("session_id", "_piece").orderBy("action_time", "action_seq")
+    w = Window.partitionBy("session_id", "_hour").orderBy("action_time", "action_seq")
     local = rows.select(
-        "session_id", "_piece", F.row_number().over(w).alias("_pos"), F.lag("page_id").over(w).alias("_prev"),
+        "session_id", "_hour", F.row_number().over(w).alias("_pos"), F.lag("page_id").over(w).alias("_prev"),
         F.col("page_id").alias("to_page"),
     )
-    pieces = rows.groupBy("session_id", "_piece").agg(
+    hours = rows.groupBy("session_id", "_hour").agg(
         F.count(F.lit(1)).alias("_n"), F.max_by("page_id", order).alias("_last"),
     )
-    across = Window.partitionBy("session_id").orderBy("_piece")
-    edges = pieces.select(
-        "session_id", "_piece",
+    across = Window.partitionBy("session_id").orderBy("_hour")
+    edges = hours.select(
+        "session_id", "_hour",
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lag("_last").over(across).alias("_entry"),
     )
-    joined = local.join(edges, ["session_id", "_piece"], "inner")
-    return joined.select(
+    return local.join(edges, ["session_id", "_hour"], "inner").select(
         "session_id",
         (F.col("_before") + F.col("_pos")).cast("int").alias("step"),
         F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_entry")).alias("from_page"),
@@ -136,15 +110,38 @@ def page_conversion(pair_counts: DataFrame, start_views: DataFrame) -> DataFrame
     ).where(F.col("hop") >= 1)
 
 
-def long_sessions(actions: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Sessions estimated to hold at least ``threshold`` of the timed page views (at most ``1 / threshold``)."""
-    return hot_keys(_timed_views(actions), "session_id", "action_seq", threshold=threshold).select("session_id")
+def funnel_strict_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
+    """Conversion per hop among the sessions that passed every earlier hop, beside the plain pair rates.
+
+    A session passes a hop at its first such transition after the step at
+    which it passed the hop before; only the flow's few transitions are
+    joined, on the session. ``strict_rate`` is null when nobody entered.
+    """
+    transitions = page_transitions(actions)
+    viewed = _timed_views(actions).where(F.col("page_id") == int(flow[0])).select("session_id").distinct()
+    counts = viewed.agg(F.count(F.lit(1)).alias("passed")).select(F.lit(0).alias("hop"), "passed")
+    reached = None
+    for hop in range(1, len(flow)):
+        step = transitions.where((F.col("from_page") == int(flow[hop - 1])) & (F.col("to_page") == int(flow[hop])))
+        if reached is not None:
+            step = step.join(reached, "session_id").where(F.col("step") > F.col("_passed_at"))
+        reached = step.groupBy("session_id").agg(F.min("step").alias("_passed_at"))
+        counts = counts.unionByName(reached.agg(F.count(F.lit(1)).alias("passed")).select(F.lit(hop).alias("hop"), "passed"))
+    # one row per hop
+    strict = counts.select(
+        "hop", F.lag("passed").over(Window.orderBy("hop")).alias("entered_sessions"), F.col("passed").alias("passed_sessions")
+    )
+    plain = page_conversion(page_pair_counts(transitions, flow), start_page_views(actions, flow))
+    return plain.join(strict, "hop").select(
+        "hop", "from_page", "to_page", "entered_sessions", "passed_sessions",
+        half_up_ratio("passed_sessions", "entered_sessions").alias("strict_rate"), "pair_count", "rate",
+    )
 
 
-def page_pair_rates(actions: DataFrame, hot_sessions: DataFrame | None = None) -> DataFrame:
+def page_pair_rates(actions: DataFrame) -> DataFrame:
     """Every observed transition with its count and share of the source page's timed views."""
     timed = actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-    transitions = page_transitions(timed, hot_sessions)
+    transitions = page_transitions(timed)
     pairs = transitions.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("pair_count"))
     # counting action_seq (never null) makes both branches read the same columns, so Spark
     # computes the typed input once and reuses its shuffle
@@ -156,8 +153,7 @@ def page_pair_rates(actions: DataFrame, hot_sessions: DataFrame | None = None) -
     )
 
 
-def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
-                           hot_sessions: DataFrame | None = None) -> DataFrame:
+def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
     """Hop rates per day of session start: views and transitions of the sessions starting that day.
 
     Each session's start day and first-page views come from one aggregation
@@ -175,7 +171,7 @@ def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLO
     flow_hops = hops(actions.sparkSession, flow)
     pairs = F.broadcast(flow_hops.select("from_page", "to_page").distinct())
     pair_counts = (
-        page_transitions(actions, hot_sessions)
+        page_transitions(actions)
         .join(pairs, ["from_page", "to_page"], "left_semi")
         .join(starts.select("session_id", "day"), "session_id", "inner")
         .groupBy("day", "from_page", "to_page").agg(F.count(F.lit(1)).alias("pair_count"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.functions.parsing import time_text
 from clickpulse.functions.numbers import half_up_ratio
 from clickpulse.operators.ingest import ACTIONS_CTE
 
@@ -119,8 +120,8 @@ def session_stats(sessions: DataFrame) -> DataFrame:
 def session_time_columns(sessions: DataFrame) -> DataFrame:
     """Adds the ``yyyy-MM-dd_HH`` hour key and the start time as ``yyyy-MM-dd HH:mm:ss`` text."""
     return sessions.withColumns({
-        "hour_key": F.date_format("start_time", "yyyy-MM-dd_HH"),
-        "start_time_text": F.date_format("start_time", "yyyy-MM-dd HH:mm:ss"),
+        "hour_key": F.replace(F.substring(time_text("start_time"), 1, 13), F.lit(" "), F.lit("_")),
+        "start_time_text": time_text("start_time"),
     })
 
 

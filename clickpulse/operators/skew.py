@@ -1,73 +1,69 @@
 """Joins and counts that stay balanced when one key holds a large share of rows.
 
-* ``broadcast_join`` copies a dimension to every task after checking its
-  size, and falls back to a shuffled join when it is too large.
+* ``broadcast_join`` copies a dimension to every task in slices of bounded size.
 * ``salted_join`` spreads every key over ``salts`` tasks: each fact row gets
   a salt from a hash of its own row key, each dimension row is copied once
   per salt.
-* ``hot_keys`` estimates the heavy keys from a repeatable hash sample.
+* ``hot_keys`` counts the heavy keys.
 * ``skew_split_join`` salts only the hot keys and joins the rest plainly, in one join.
 * ``salted_count`` counts in two stages: per ``(key, salt)``, then per key.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.labels import salt_of
 
-# Largest dimension, in rows, that broadcast_join copies to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows of a dimension that are copied to every task at once.
+BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``(broadcast(dim), True)`` when ``dim`` has at most ``max_rows`` rows, else ``(dim, False)``.
+def broadcast_join(fact: DataFrame, dim: DataFrame, key: str, slice_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Inner join that leaves ``fact`` where it is, whatever the size of ``dim``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    table far above the limit.
+    The dimension is copied to every task in slices of about ``slice_rows``
+    rows, cut by a hash of the key, so what a task holds does not grow with the
+    table. Every fact row finds its match in one slice; a further slice costs
+    one more pass over ``fact``.
     """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(dim), True) if small else (dim, False)
-
-
-def broadcast_join(fact: DataFrame, dim: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner join that leaves ``fact`` where it is when ``dim`` fits in every task."""
-    right, _ = bounded_broadcast(dim, max_rows)
-    return fact.join(right, key, "inner")
-
-
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, row_key: str, salts: int = 100) -> DataFrame:
-    """Inner join on ``key`` with every key spread over ``salts`` tasks.
+    slices = max(1, -(-dim.count() // slice_rows))
+    part = F.pmod(F.xxhash64(F.col(key)), F.lit(slices))
+    joined = [
+        fact.where(part == i).join(F.broadcast(dim.where(part == i)), key, "inner") if slices > 1
+        else fact.join(F.broadcast(dim), key, "inner")
+        for i in range(slices)
+    ]
+    return reduce(DataFrame.unionByName, joined)
+
+
+def salted_join(
+    fact: DataFrame, dim: DataFrame, key: str, row_key: str, salts: int = 100, how: str = "inner"
+) -> DataFrame:
+    """Join (inner or left) on ``key`` with every key spread over ``salts`` tasks.
 
     Each dimension row appears exactly once under each salt, so every fact
     row meets its match exactly once whatever salt its row key hashes to.
     """
     salted_fact = fact.withColumn("_salt", salt_of(row_key, salts))
     copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(copies, [key, "_salt"], "inner").drop("_salt")
+    return salted_fact.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(df: DataFrame, key: str, row_key: str, threshold: float = 0.05, fraction: float = 0.25) -> DataFrame:
-    """Keys whose estimated share of non-null-key rows is at least ``threshold``.
+def hot_keys(df: DataFrame, key: str, threshold: float = 0.05) -> DataFrame:
+    """Keys that hold at least ``threshold`` of the rows with a key, and their exact share.
 
-    The estimate comes from the rows whose hashed ``row_key`` falls in the
-    first ``fraction`` of the hash range: the same rows on every run, whatever
-    the partitioning. At most ``1 / threshold`` keys can qualify, which bounds
-    the result's size.
+    Rows are counted per key before they are shuffled. At most
+    ``1 / threshold`` keys can qualify, which bounds the result's size.
     """
-    buckets = 1 << 20
-    cut = int(fraction * buckets)
-    sample = df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(F.col(row_key), F.lit("sample")), F.lit(buckets)) < cut))
-    per_key = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    # two numbers and at most 1 / threshold keys come back to the driver: the sample's size and the hot keys
-    total = sample.count()
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, share double"
-    if total == 0:
-        return df.sparkSession.createDataFrame([], schema)
-    hot = per_key.where(F.col("n") >= F.lit(threshold * total)).collect()
-    rows = [(r[key], r["n"] / total) for r in hot if r["n"] / total >= threshold]
-    return df.sparkSession.createDataFrame(rows, schema)
+    known = df.where(F.col(key).isNotNull())
+    total = known.count()
+    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(threshold * total))
+    rows = [(r[key], r["n"] / total) for r in counts.collect()]
+    return df.sparkSession.createDataFrame(rows, f"{key} {df.schema[key].dataType.simpleString()}, share double")
 
 
 def skew_split_join(

@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.skew import salted_join
 from clickpulse.functions.numbers import money, round_money
 from clickpulse.operators.ingest import ACTIVITY_CTE
 
 VISIT, PURCHASE = 0, 1
 
+# Tasks that share one user's activity when it meets the registrations.
+USER_SALTS = 16
+
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -39,8 +43,13 @@ def period_actions(activity: DataFrame, start, end, action_type: int | None = No
 
 
 def activity_with_users(activity: DataFrame, regs: DataFrame) -> DataFrame:
-    """Activity of registered users with user name and registration time."""
-    return activity.join(regs.select("user_id", "username", "regist_time"), "user_id", "inner").select(
+    """Activity of registered users with user name and registration time.
+
+    Every user is spread over several tasks by ``log_id``: one may hold a
+    large share of the log.
+    """
+    known = regs.select("user_id", "username", "regist_time")
+    return salted_join(activity, known, "user_id", "log_id", USER_SALTS).select(
         "log_id", "user_id", "username", "regist_time", "action_time", "action_type", "purchase_money"
     )
 
@@ -183,7 +192,7 @@ def user_activity_metrics(activity: DataFrame, regs: DataFrame, current: tuple,
     paid = buy & F.col("purchase_money").isNotNull()
     amount = money("purchase_money")
     reg = regs.select("user_id", "username", "regist_time", F.lit(True).alias("registered"))
-    rows = activity.join(reg, "user_id", "left")
+    rows = salted_join(activity, reg, "user_id", "log_id", USER_SALTS, "left")
     cohort = (
         F.coalesce(F.col("registered"), F.lit(False))
         & in_period("regist_time", *regist)

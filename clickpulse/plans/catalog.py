@@ -10,7 +10,8 @@ read it partition-pruned by date instead of typing the raw log again.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ class Tables:
         """Typed actions, one row per ``action_seq``."""
         return self._actions if self._actions is not None else normalize_actions(self.raw("user_visit_action"))
 
+    def actions_with(self, *columns: str) -> DataFrame:
+        """Typed actions with at least one of ``columns``.
+
+        On the raw log the condition runs before de-duplication (copies are
+        identical), so it reaches the Parquet scan and other rows are never shuffled.
+        """
+        some = reduce(or_, (F.col(c).isNotNull() for c in columns))
+        if self._actions is not None:
+            return self._actions.where(some)
+        return normalize_actions(self.raw("user_visit_action").where(some))
+
     @property
     def actions_are_stored(self) -> bool:
         """True when actions come from a stored typed log (cheap to read again), not from the raw log."""

@@ -40,7 +40,7 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 
 def _sessions(spark, folder) -> DataFrame:
-    return sessions.session_summary(_t(spark, folder).actions)
+    return sessions.session_summary(_t(spark, folder).actions_with("session_id"))
 
 
 def _out(spark: SparkSession, *parts: str) -> str:
@@ -49,7 +49,7 @@ def _out(spark: SparkSession, *parts: str) -> str:
 
 def _source_tag(folder: str) -> str:
     """A short name for a source folder, so results of different sources never mix."""
-    return hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return hashlib.md5((folder if "://" in folder else os.path.abspath(folder)).encode()).hexdigest()[:12]
 
 
 # ingest -------------------------------------------------------------------
@@ -107,7 +107,7 @@ def session_summary(spark, folder) -> DataFrame:
 def session_with_users(spark, folder) -> DataFrame:
     """Sessions of known users with age, profession, city and sex."""
     t = _t(spark, folder)
-    return sessions.session_with_users(sessions.session_summary(t.actions), t.users)
+    return sessions.session_with_users(sessions.session_summary(t.actions_with("session_id")), t.users)
 
 
 def _session_task(t: Tables, task_id: int | None = None):
@@ -180,27 +180,27 @@ def session_duration_quantiles(spark, folder) -> DataFrame:
 
 def touched_categories(spark, folder) -> DataFrame:
     """Categories that were clicked, ordered or paid for."""
-    return categories.touched_categories(_t(spark, folder).actions)
+    return categories.touched_categories(_t(spark, folder).actions_with("click_category_id", "order_category_ids", "pay_category_ids"))
 
 
 def category_click_counts(spark, folder) -> DataFrame:
     """Clicks per category."""
-    return categories.category_click_counts(_t(spark, folder).actions)
+    return categories.category_click_counts(_t(spark, folder).actions_with("click_category_id"))
 
 
 def category_order_counts(spark, folder) -> DataFrame:
     """Occurrences of each category in order lists."""
-    return categories.category_order_counts(_t(spark, folder).actions)
+    return categories.category_order_counts(_t(spark, folder).actions_with("order_category_ids"))
 
 
 def category_pay_counts(spark, folder) -> DataFrame:
     """Occurrences of each category in payment lists."""
-    return categories.category_pay_counts(_t(spark, folder).actions)
+    return categories.category_pay_counts(_t(spark, folder).actions_with("pay_category_ids"))
 
 
 def category_metrics(spark, folder) -> DataFrame:
     """Click, order and payment counts of every touched category."""
-    return categories.category_metrics(_t(spark, folder).actions)
+    return categories.category_metrics(_t(spark, folder).actions_with("click_category_id", "order_category_ids", "pay_category_ids"))
 
 
 def category_conversion_rates(spark, folder) -> DataFrame:
@@ -215,7 +215,7 @@ def top_categories(spark, folder) -> DataFrame:
 
 def category_session_clicks(spark, folder) -> DataFrame:
     """Clicks per category and session."""
-    return categories.category_session_clicks(_t(spark, folder).actions)
+    return categories.category_session_clicks(_t(spark, folder).actions_with("click_category_id"))
 
 
 def top_sessions_per_category(spark, folder) -> DataFrame:
@@ -245,13 +245,13 @@ def distinct_sessions_per_category_approx(spark, folder) -> DataFrame:
 
 def top_search_keywords(spark, folder) -> DataFrame:
     """The 10 most searched keywords of each day, case and edge blanks ignored."""
-    return search.top_search_keywords(_t(spark, folder).actions, 10)
+    return search.top_search_keywords(_t(spark, folder).actions_with("search_keyword"), 10)
 
 
 # pages --------------------------------------------------------------------
 
 def _transitions(acts: DataFrame) -> DataFrame:
-    return pages.page_transitions(acts, pages.long_sessions(acts))
+    return pages.page_transitions(acts)
 
 
 def page_transitions(spark, folder) -> DataFrame:
@@ -278,13 +278,18 @@ def page_conversion(spark, folder) -> DataFrame:
 def page_pair_rates(spark, folder) -> DataFrame:
     """Every observed page pair with its count and share of the source page's views."""
     acts = _t(spark, folder).actions
-    return pages.page_pair_rates(acts, pages.long_sessions(acts))
+    return pages.page_pair_rates(acts)
 
 
 def page_conversion_by_day(spark, folder) -> DataFrame:
     """Hop conversion rates of the default flow per day of session start."""
     acts = _t(spark, folder).actions
-    return pages.page_conversion_by_day(acts, FLOW, pages.long_sessions(acts))
+    return pages.page_conversion_by_day(acts, FLOW)
+
+
+def funnel_strict_conversion(spark, folder) -> DataFrame:
+    """Conversion of each hop of the default flow among the sessions that passed every earlier hop."""
+    return pages.funnel_strict_conversion(_t(spark, folder).actions, FLOW)
 
 
 # products -----------------------------------------------------------------
@@ -292,7 +297,7 @@ def page_conversion_by_day(spark, folder) -> DataFrame:
 def clicks_with_city(spark, folder) -> DataFrame:
     """Product clicks in known cities with city name and area."""
     t = _t(spark, folder)
-    return products.clicks_with_city(t.actions, t.cities)
+    return products.clicks_with_city(t.actions_with("click_product_id"), t.cities)
 
 
 def area_product_clicks(spark, folder) -> DataFrame:
@@ -318,12 +323,12 @@ def area_levels(spark, folder) -> DataFrame:
 def area_top_products_daily(spark, folder) -> DataFrame:
     """The 3 most clicked known products per day and area."""
     t = _t(spark, folder)
-    return products.area_top_products_daily(t.actions, t.cities, t.products, 3)
+    return products.area_top_products_daily(t.actions_with("click_product_id"), t.cities, t.products, 3)
 
 
 def top_products_approx(spark, folder) -> DataFrame:
     """The 20 most clicked products by a bounded-memory estimate."""
-    return sketches.top_products_approx(_t(spark, folder).actions, 20)
+    return sketches.top_products_approx(_t(spark, folder).actions_with("click_product_id"), 20)
 
 
 def distinct_users_per_area_day(spark, folder) -> DataFrame:
@@ -341,7 +346,7 @@ def broadcast_user_join(spark, folder) -> DataFrame:
     """Sessions with user attributes, the user table copied to every task."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
-    sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
+    sess = sessions.session_summary(t.actions_with("session_id")).where(F.col("user_id").isNotNull())
     joined = skew.broadcast_join(sess, dims, "user_id")
     return joined.select(*sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
 
@@ -350,22 +355,22 @@ def salted_user_join(spark, folder) -> DataFrame:
     """Sessions with user attributes, every user spread over 100 salts."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
-    sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
+    sess = sessions.session_summary(t.actions_with("session_id")).where(F.col("user_id").isNotNull())
     return skew.salted_join(sess, dims, "user_id", "session_id", salts=100).select(
         *sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
 
 
 def hot_keys(spark, folder) -> DataFrame:
-    """Users estimated to hold at least 5% of the actions."""
-    return skew.hot_keys(_t(spark, folder).actions, "user_id", "action_seq", threshold=0.05)
+    """Users that hold at least 5% of the actions."""
+    return skew.hot_keys(_t(spark, folder).actions, "user_id", threshold=0.05)
 
 
 def skew_split_join(spark, folder) -> DataFrame:
     """Sessions with user attributes, only hot users salted."""
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
-    sess = sessions.session_summary(t.actions).where(F.col("user_id").isNotNull())
-    hot = skew.hot_keys(t.actions, "user_id", "action_seq", threshold=0.05)
+    sess = sessions.session_summary(t.actions_with("session_id")).where(F.col("user_id").isNotNull())
+    hot = skew.hot_keys(t.actions, "user_id", threshold=0.05)
     return skew.skew_split_join(sess, dims, "user_id", "session_id", hot, salts=100).select(
         *sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
 

@@ -19,7 +19,7 @@ from clickpulse.operators.filters import filter_sessions
 from clickpulse.operators.sampling import sample_sessions
 from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import TaskError, TaskParams, load_task
-from clickpulse.sources.sinks import result_sink
+from clickpulse.sources.sinks import read_result, result_sink
 
 SESSION_TABLES = ("session_aggr_stat", "session_random_extract", "session_detail", "top_category", "top_category_session")
 PAGE_TABLES = ("page_convert_rate",)
@@ -102,11 +102,11 @@ def _reused(tables: Tables, acts: DataFrame) -> DataFrame:
 
 def _stored(tables: Tables, out_dir: str, table: str, task_id: int, columns: list[str]) -> DataFrame:
     """A task's stored rows, so the caller reads the result instead of computing it again."""
-    return tables.spark.read.parquet(os.path.join(out_dir, table)).where(F.col("task_id") == task_id).select(*columns)
+    return read_result(tables.spark, out_dir, table).where(F.col("task_id") == task_id).select(*columns)
 
 
 def page_conversion(acts: DataFrame, flow) -> DataFrame:
-    counts = pages.page_pair_counts(pages.page_transitions(acts, pages.long_sessions(acts)), flow)
+    counts = pages.page_pair_counts(pages.page_transitions(acts), flow)
     return pages.page_conversion(counts, pages.start_page_views(acts, flow))
 
 

@@ -7,6 +7,8 @@ clean run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ RUNNERS = {
 }
 
 
+LOG = logging.getLogger(__name__)
+
+
 def task_run(tables: Tables, task_id: int, out_dir: str, params: TaskParams | None = None) -> DataFrame:
     """Run the report a task names and return ``(task_id, result_table, row_count)`` as stored.
 
@@ -48,7 +53,7 @@ def task_run(tables: Tables, task_id: int, out_dir: str, params: TaskParams | No
 
 
 def task_batch_run(tables: Tables, out_dir: str) -> DataFrame:
-    """Run every task; ``(task_id, task_type, outcome)`` with outcome ``written`` or ``rejected``.
+    """Run every task; ``(task_id, task_type, outcome)`` with outcome ``written``, ``rejected`` or ``failed``.
 
     Validation is decided for all tasks in one Spark pass; the accepted tasks
     then run one after another, each as distributed jobs. A rejected task
@@ -65,5 +70,10 @@ def task_batch_run(tables: Tables, out_dir: str) -> DataFrame:
             # a task missing parameters its report needs stores nothing and does not stop the others
             outcomes.append((task_id, row["task_type"], "rejected"))
             continue
+        except Exception:
+            # the outcome table names the task; its error is in the log
+            LOG.exception("task %s failed", task_id)
+            outcomes.append((task_id, row["task_type"], "failed"))
+            continue
         outcomes.append((task_id, row["task_type"], "written"))
     return tables.spark.createDataFrame(outcomes, "task_id bigint, task_type string, outcome string")

@@ -57,7 +57,9 @@ def result_sink(df: DataFrame, out_dir: str, table: str, task_id: int) -> str:
 
 def read_result(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """All tasks' rows of a stored result table, with ``task_id``."""
-    return spark.read.parquet(os.path.join(out_dir, table))
+    rows = spark.read.parquet(os.path.join(out_dir, table))
+    # the type of a partition column is inferred from the folder names
+    return rows.withColumn("task_id", F.col("task_id").cast("long"))
 
 
 def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

@@ -20,12 +20,19 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     write_partitioned(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame | None:
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed only because no batch has written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All stored changes; an empty table of ``schema`` before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        # no batch has written yet
-        return None
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id long")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -24,6 +24,7 @@ from clickpulse.operators.categories import category_metrics
 from clickpulse.operators.ingest import ACTION_COLUMNS, type_actions
 from clickpulse.sources.sinks import write_partitioned
 from clickpulse.sources.tables import USER_VISIT_ACTION
+from clickpulse.streaming.changes import nothing_stored
 
 
 def action_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,8 +44,9 @@ def stored_seqs(spark: SparkSession, log_path: str, days: list, before_batch: in
         return None
     try:
         stored = spark.read.parquet(log_path)
-    except AnalysisException:
-        # nothing stored yet
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
     known = [d for d in days if d is not None]
     on_days = F.col("date").isin(known) if known else F.lit(False)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from clickpulse.functions.parsing import time_text
 from clickpulse.functions.labels import concat_long_string
 from clickpulse.functions.numbers import half_up_ratio
 from clickpulse.operators.ingest import type_actions
@@ -35,8 +36,6 @@ from clickpulse.operators.products import city_dimension
 from clickpulse.operators.sessions import SESSION_COLUMNS
 from clickpulse.streaming.changes import latest_per_key, read_changes, write_batch
 
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
-
 # Version of each job's state layout; a new version starts a new checkpoint.
 STATE_VERSIONS = {"session_summary": 2}
 
@@ -78,12 +77,18 @@ def session_summary_updates(raw: DataFrame) -> DataFrame:
     )
 
 
+SUMMARY_SCHEMA = (
+    "session_id string, user_id long, start_time timestamp_ntz, visit_length long, step_length long, "
+    "search_keywords array<string>, click_category_ids array<long>"
+)
+
+
 def start_session_summary(raw: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return _sink(session_summary_updates(raw), path, checkpoint)
 
 
 def current_session_summary(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path)
+    changes = read_changes(spark, path, SUMMARY_SCHEMA)
     return latest_per_key(changes, ["session_id"]).select(*SESSION_COLUMNS)
 
 
@@ -95,7 +100,7 @@ HOUR_DELTA_SCHEMA = "day string, hour int, delta long"
 def session_start_moves(raw: DataFrame) -> DataFrame:
     """Streaming ``(day, hour, delta)`` rows: +1 where a session now starts, -1 where it started before."""
     typed = type_actions(raw).where(F.col("session_id").isNotNull())
-    timed = typed.select("session_id", F.date_format("action_time", TIME_TEXT).alias("t"))
+    timed = typed.select("session_id", time_text("action_time").alias("t"))
 
     # defined here so that it is shipped to the workers with the plan
     def start_moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -123,7 +128,7 @@ def start_sessions_per_hour(raw: DataFrame, path: str, checkpoint: str) -> Strea
 
 
 def current_sessions_per_hour(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path)
+    changes = read_changes(spark, path, HOUR_DELTA_SCHEMA)
     summed = changes.groupBy("day", "hour").agg(F.sum("delta").alias("session_count"))
     return summed.where(F.col("session_count") > 0).select(
         F.to_date("day").alias("day"), F.col("hour").cast("int").alias("hour"),
@@ -139,7 +144,7 @@ PAIR_DELTA_SCHEMA = "kind string, a long, b long, delta long"
 def page_pair_moves(raw: DataFrame) -> DataFrame:
     """Streaming deltas of page-pair counts and timed page views, per changed session."""
     typed = type_actions(raw).where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-    timed = typed.select("session_id", "action_seq", F.date_format("action_time", TIME_TEXT).alias("t"), "page_id")
+    timed = typed.select("session_id", "action_seq", time_text("action_time").alias("t"), "page_id")
 
     # defined here so that they are shipped to the workers with the plan
     def pairs_of(rows: dict) -> Counter:
@@ -180,7 +185,7 @@ def start_page_pair_rates(raw: DataFrame, path: str, checkpoint: str) -> Streami
 
 
 def current_page_pair_rates(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path)
+    changes = read_changes(spark, path, PAIR_DELTA_SCHEMA)
     pairs = (
         changes.where(F.col("kind") == "pair").groupBy(F.col("a").alias("from_page"), F.col("b").alias("to_page"))
         .agg(F.sum("delta").alias("pair_count")).where(F.col("pair_count") > 0)
@@ -216,5 +221,5 @@ def start_area_product_clicks(raw: DataFrame, cities: DataFrame, path: str, chec
 
 
 def current_area_product_clicks(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path)
+    changes = read_changes(spark, path, "area string, product_id long, click_count long, city_infos string")
     return latest_per_key(changes, ["area", "product_id"]).select("area", "product_id", "click_count", "city_infos")

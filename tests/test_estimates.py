@@ -17,13 +17,7 @@ def test_hot_keys_find_heavy_users(spark):
         total = acts.count()
         true = {r.user_id: r["count"] / total for r in acts.groupBy("user_id").count().collect()}
         got = {r.user_id: r.share for r in Q.hot_keys(spark, folder).collect()}
-        for user, share in true.items():
-            if share >= 1.2 * 0.05:
-                assert user in got
-            if share < 0.8 * 0.05:
-                assert user not in got
-        for user, est in got.items():
-            assert abs(est - true[user]) <= 0.1 * true[user]
+        assert got == {user: share for user, share in true.items() if share >= 0.05}
 
 
 def test_top_products_within_error(spark):

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators import pages, sessions, skew, users
 from clickpulse.operators.filters import filter_sessions
 from clickpulse.operators.ingest import normalize_actions, normalize_activity, registrations
 from clickpulse.operators.sampling import hourly_quota, sample_sessions
+from clickpulse.functions.parsing import parse_time
 from tests.builders import actions, table
 from tests.compare import rows_of
 
@@ -158,29 +160,45 @@ def test_skewed_joins_agree(spark):
     hot = spark.createDataFrame([(1,), (99,)], "user_id long")
     for other in (skew.broadcast_join(fact, dim, "user_id"), skew.salted_join(fact, dim, "user_id", "session_id", 16),
                   skew.skew_split_join(fact, dim, "user_id", "session_id", hot, 16),
-                  skew.broadcast_join(fact, dim, "user_id", max_rows=3)):
+                  skew.broadcast_join(fact, dim, "user_id", slice_rows=3)):
         assert rows_of(other.select(*plain.columns)) == rows_of(plain)
     counted = skew.salted_count(fact, "user_id", "session_id", salts=7)
     assert rows_of(counted) == rows_of(fact.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("count")))
 
 
-def test_long_sessions_split_by_minute_give_the_same_transitions(spark):
-    # one made-up session of 3,000 actions over two hours (many in the same second), plus short sessions
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_long_sessions_keep_their_order_across_hours(spark, zone):
+    # one made-up session of 3,000 actions over four hours of a night in which Berlin's clocks skip one
     rows = []
     for i in range(3000):
-        sec = (i * 7) % 7200
-        rows.append({"session_id": "hot", "page_id": (i * 13) % 50 + 1, "action_seq": 10_000 - i,
-                     "action_time": f"2026-03-01 {10 + sec // 3600}:{(sec // 60) % 60:02d}:{sec % 60:02d}"})
-    for s in range(30):
-        for j in range(5):
-            rows.append({"session_id": f"c{s}", "page_id": (s + j) % 4, "action_seq": 20_000 + s * 10 + j,
-                         "action_time": f"2026-03-01 09:0{j}:00"})
-    acts = normalize_actions(actions(spark, rows))
-    plain = pages.page_transitions(acts)
-    hot = spark.createDataFrame([("hot",), ("absent",)], "session_id string")
-    split = pages.page_transitions(acts, hot)
-    assert rows_of(split) == rows_of(plain)
-    assert split.count() == 2999 + 30 * 4
+        sec = (i * 7) % 14400
+        rows.append({"session_id": "long", "page_id": (i * 13) % 50 + 1, "action_seq": 10_000 - i,
+                     "action_time": f"2026-03-29 {sec // 3600}:{(sec // 60) % 60:02d}:{sec % 60:02d}"})
+    ordered = sorted(rows, key=lambda r: (int(r["action_time"][11:].split(":")[0]), r["action_time"][-5:], r["action_seq"]))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = pages.page_transitions(normalize_actions(actions(spark, rows))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = {(i + 2, a["page_id"], b["page_id"]) for i, (a, b) in enumerate(zip(ordered, ordered[1:]))}
+    assert {(r.step, r.from_page, r.to_page) for r in got} == expected and len(got) == 2999
+
+
+def test_strict_funnel_counts_sessions_that_passed_all_hops(spark):
+    visits = {"all": [1, 2, 3, 4, 5], "gap": [1, 2, 9, 2, 3], "late": [2, 3, 1, 2], "none": [4, 5], "twice": [1, 2, 1, 2, 3]}
+    rows = [{"session_id": s, "page_id": p, "action_seq": 100 * n + i, "action_time": f"2026-03-01 10:00:{i:02d}"}
+            for n, (s, flow) in enumerate(visits.items()) for i, p in enumerate(flow)]
+    got = pages.funnel_strict_conversion(normalize_actions(actions(spark, rows))).orderBy("hop").collect()
+    assert [(r.entered_sessions, r.passed_sessions, r.strict_rate) for r in got] == [
+        (4, 4, 1.0), (4, 3, 0.75), (3, 1, 0.33), (1, 1, 1.0)]
+    assert [r.pair_count for r in got] == [5, 4, 1, 2]
+
+
+def test_impossible_times_and_trailing_line_breaks_are_null(spark):
+    texts = ["2026-03-01 10:05:59", "2026-03-01 10:05:60", "2026-03-01 10:60:00", "2026-03-01 10:05:59\n", "2026-03-01 24:00:00"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time("t").alias("t")).collect()
+    assert [r.t is not None for r in got] == [True, False, False, False, False]
 
 
 def test_session_time_columns(spark):
