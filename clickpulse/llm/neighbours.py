@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from clickpulse.llm.storage import stored
 
 CENTROIDS = 64
+# Vectors scored at once, and vectors and queries that meet in one task. Each
+# task returns only the best of all its vectors.
 BLOCK = 2048
+TASK_VECTORS = 16 * BLOCK
+TASK_QUERIES = 512
 
 
 @dataclass
@@ -134,8 +138,17 @@ def best_of_block(index: MultiIndex, entries: dict, queries: dict, top: int) ->
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def best_of_all(parts: list[tuple[np.ndarray, ...]], top: int) -> tuple[np.ndarray, ...]:
+    """The ``top`` best results of each query among those of several blocks."""
+    query, ids, score = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[place < top], ids[place < top], score[place < top]
+
+
 def nearest(
-    rows: DataFrame, id_column: str, vector_column: str, every: int = 20, top: int = 20, share: float = 0.5
+    rows: DataFrame, id_column: str, vector_column: str, every: int = 20, top: int = 20, share: float = 0.6
 ) -> DataFrame:
     """The ``top`` vectors with the largest inner product for each query: every row whose id ``every`` divides.
 
@@ -170,9 +183,9 @@ def nearest(
         counts[row["cell"]] = row["n"]
     index.counts = counts.reshape(len(index.halves[0]), -1)
     goal = max(share * counts.sum(), min(int(counts.sum()), 50 * top))
-    n_blocks = -(-int(counts.sum()) // BLOCK)
+    n_blocks = -(-int(counts.sum()) // TASK_VECTORS)
     queries = vectors.where(F.col("id") % every == 0).distinct()
-    n_chunks = max(1, -(-queries.count() // BLOCK))
+    n_chunks = max(1, -(-queries.count() // TASK_QUERIES))
     shared = spark.sparkContext.broadcast(index)
 
     # Blocks by hash: a very full centroid pair is spread over all of them.
@@ -191,21 +204,21 @@ def nearest(
         names = ["query_id", "vec_id", "score"]
         if not left.num_rows or not right.num_rows:
             return pa.Table.from_arrays([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
-        left = left.sort_by("cell")
-        found = best_of_block(
-            shared.value,
-            {
-                "vectors": _matrix(left["vector"].combine_chunks()),
-                "cells": left["cell"].to_numpy(),
-                "ids": [np.array(x) for x in left["ids"].to_pylist()],
-            },
-            {
-                "vectors": _matrix(right["vector"].combine_chunks()),
-                "ids": right["id"].to_numpy(),
-                "reach": right["reach"].to_numpy(),
-            },
-            wanted,
-        )
+        asked = {
+            "vectors": _matrix(right["vector"].combine_chunks()),
+            "ids": right["id"].to_numpy(),
+            "reach": right["reach"].to_numpy(),
+        }
+        left, parts = left.sort_by("cell"), []
+        for start in range(0, left.num_rows, BLOCK):
+            block = left.slice(start, BLOCK)
+            entries = {
+                "vectors": _matrix(block["vector"].combine_chunks()),
+                "cells": block["cell"].to_numpy(),
+                "ids": [np.array(x) for x in block["ids"].to_pylist()],
+            }
+            parts.append(best_of_block(shared.value, entries, asked, wanted))
+        found = best_of_all(parts, wanted)
         return pa.Table.from_arrays([pa.array(x) for x in found], names)
 
     # The stated queries meet all entries, a block of each at a time.
