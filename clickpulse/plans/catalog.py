@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators.ads import ad_clicks
 from clickpulse.operators.ingest import (
     actions_between,
     normalize_actions,
@@ -23,6 +24,7 @@ from clickpulse.operators.ingest import (
     raw_day_filter,
     registrations,
 )
+from clickpulse.operators.users import PURCHASE
 from clickpulse.sources.tables import read_raw
 
 
@@ -77,6 +79,16 @@ class Tables:
         """Typed visits and purchases, one row per ``log_id``."""
         return normalize_activity(self.raw("user_action_log"))
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """Typed purchases, one row per ``log_id``; visits are left out before copies are removed."""
+        return normalize_activity(self.raw("user_action_log").where(F.col("action_type") == PURCHASE))
+
+    @cached_property
+    def ad_clicks(self) -> DataFrame:
+        """Typed advertising clicks of known users, one row per ``click_id``."""
+        return ad_clicks(self.raw("ad_click_log").where(F.col("user_id").isNotNull() & F.col("ad_id").isNotNull()))
+
     def activity_in(self, first_day, last_day) -> DataFrame:
         """Typed activity that may fall on days ``first_day`` to ``last_day``.
 

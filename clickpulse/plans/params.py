@@ -124,6 +124,24 @@ def load_task(tasks: DataFrame, task_id: int) -> TaskParams:
     return params_from_row(rows[0])
 
 
+DEFAULT_SAMPLE_BUDGET = 1000
+
+
+def checked_budget(value) -> int:
+    """A sample budget as an integer; anything but a positive whole number is a ``TaskError``."""
+    text = str(value).strip()
+    if not (text.isascii() and text.isdigit()) or int(text) == 0:
+        raise TaskError(f"the sample budget must be a positive whole number, not {value!r}")
+    return int(text)
+
+
+def sample_budget(tasks: DataFrame, task_id: int) -> int:
+    """How many sessions a task asks to sample (``extractSessionNumber``), 1000 if it does not say."""
+    asked = _first(F.try_parse_json("task_param"), "extractSessionNumber")
+    row = tasks.where(F.col("task_id") == F.lit(task_id).cast("long")).select(asked.alias("asked")).first()
+    return DEFAULT_SAMPLE_BUDGET if row is None or row["asked"] is None else checked_budget(row["asked"])
+
+
 def default_task_id(tasks: DataFrame, task_type: str) -> int:
     """The smallest task id of a type."""
     row = tasks.where(F.col("task_type") == task_type).agg(F.min("task_id").alias("t")).first()

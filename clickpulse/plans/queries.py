@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.labels import random_prefix, remove_random_prefix, salt_of
-from clickpulse.operators import categories, ingest, pages, products, search, sessions, sketches, skew, users
+from clickpulse.operators import ads, baskets, categories, ingest, pages, products, search, sessions, sketches, skew, users
 from clickpulse.operators.filters import filter_sessions
 from clickpulse.operators.sampling import hourly_quota as _hourly_quota
 from clickpulse.operators.sampling import sample_sessions
@@ -26,6 +26,8 @@ from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import default_task_id, load_task
 from clickpulse.plans.params import task_params as _task_params
 from clickpulse.sources.sinks import shared_dir
+from clickpulse.sources.tables import AD_CLICK_LOG
+from clickpulse.streaming import ads as stream_ads
 from clickpulse.streaming import ingest as stream_ingest
 from clickpulse.streaming import state as stream_state
 
@@ -443,6 +445,24 @@ def cohort_first_week_summary(spark, folder) -> DataFrame:
     return users.cohort_first_week_summary(t.registrations, cohort_first_week_actions(spark, folder), *COHORT_RANGE)
 
 
+# baskets and advertisements ---------------------------------------------------
+
+def products_bought_together(spark, folder, k: int = 5) -> DataFrame:
+    """For each product, the products most often paid for in the same session, to recommend beside it."""
+    return baskets.products_bought_together(_t(spark, folder).actions_with("pay_product_ids"), k)
+
+
+def unpaid_orders(spark, folder) -> DataFrame:
+    """Products that users ordered and did not pay for afterwards, to remind them."""
+    return baskets.unpaid_orders(_t(spark, folder).actions_with("order_product_ids", "pay_product_ids"))
+
+
+def ad_purchase_attribution(spark, folder, days: int = 7) -> DataFrame:
+    """Purchases and revenue per advertisement, each purchase credited to the last one its buyer clicked."""
+    t = _t(spark, folder)
+    return ads.ad_purchase_attribution(t.ad_clicks, t.purchases, days)
+
+
 # task reports ---------------------------------------------------------------
 
 def _default(t: Tables, kind: str) -> int:
@@ -455,6 +475,14 @@ def session_report(spark, folder) -> DataFrame:
     return reports.session_report(t, _default(t, "session"), _out(spark, "results", _source_tag(folder)))
 
 
+def session_report_sample_budget(spark, folder, budget: int | None = None) -> DataFrame:
+    """The first session task's report with a chosen number of sessions to sample (default: the task's, or 1000)."""
+    t = _t(spark, folder)
+    # a folder of its own: the plain session report stores the same tables with its own sample
+    out = _out(spark, "results_with_budget", _source_tag(folder))
+    return reports.session_report_sample_budget(t, _default(t, "session"), out, budget)
+
+
 def page_conversion_report(spark, folder) -> DataFrame:
     """The first page task's conversion text, stored."""
     t = _t(spark, folder)
@@ -483,8 +511,14 @@ def task_run(spark, folder, task_id: int | None = None) -> DataFrame:
 
 
 def task_batch_run(spark, folder) -> DataFrame:
-    """Runs every task, recording which were written and which rejected."""
-    return tasks.task_batch_run(_t(spark, folder), _out(spark, "results", _source_tag(folder)))
+    """Runs every task, recording which were written, rejected or failed.
+
+    The action log is typed and stored once; every task reads its own days of it.
+    """
+    path = _out(spark, "tables", _source_tag(folder), "user_visit_action_for_tasks")
+    ingest.write_actions(ingest.normalize_actions_for_storage(_t(spark, folder).raw("user_visit_action")), path)
+    tables = Tables(spark, folder, actions=spark.read.parquet(path))
+    return tasks.task_batch_run(tables, _out(spark, "results", _source_tag(folder)))
 
 
 def segment_session_shares(spark, folder) -> DataFrame:
@@ -562,3 +596,21 @@ def area_product_clicks_stream(spark, folder) -> DataFrame:
     raw = stream_ingest.action_stream(spark, _action_files(folder))
     stream_state.start_area_product_clicks(raw, _t(spark, folder).cities, table, checkpoint).awaitTermination()
     return stream_state.current_area_product_clicks(spark, table)
+
+
+def _ad_click_stream(spark, folder) -> DataFrame:
+    return stream_ingest.file_stream(spark, os.path.join(folder, "ad_click_log.parque[t]"), AD_CLICK_LOG)
+
+
+def ad_click_blacklist(spark, folder, limit: int = stream_ads.CLICK_LIMIT) -> DataFrame:
+    """Users who clicked one advertisement suspiciously often in a day, kept current by a stream."""
+    table, checkpoint = _stream_dirs(spark, folder, f"ad_click_blacklist_{limit}")
+    stream_ads.start_ad_click_blacklist(_ad_click_stream(spark, folder), table, checkpoint, limit).awaitTermination()
+    return stream_ads.current_ad_click_blacklist(spark, table)
+
+
+def ad_realtime_click_counts(spark, folder, limit: int = stream_ads.CLICK_LIMIT) -> DataFrame:
+    """Clicks per day, place and advertisement kept current by a stream, blacklisted users' clicks apart."""
+    table, checkpoint = _stream_dirs(spark, folder, "ad_click_counts")
+    stream_ads.start_ad_click_counts(_ad_click_stream(spark, folder), table, checkpoint).awaitTermination()
+    return stream_ads.current_ad_click_counts(spark, table, limit)

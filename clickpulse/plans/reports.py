@@ -18,7 +18,7 @@ from clickpulse.operators import categories, pages, products, sessions, users
 from clickpulse.operators.filters import filter_sessions
 from clickpulse.operators.sampling import sample_sessions
 from clickpulse.plans.catalog import Tables
-from clickpulse.plans.params import TaskError, TaskParams, load_task
+from clickpulse.plans.params import TaskError, TaskParams, checked_budget, load_task, sample_budget
 from clickpulse.sources.sinks import read_result, result_sink
 
 SESSION_TABLES = ("session_aggr_stat", "session_random_extract", "session_detail", "top_category", "top_category_session")
@@ -94,6 +94,22 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     return _stored(tables, out_dir, "session_aggr_stat", task_id, row.columns)
 
 
+def session_report_sample_budget(tables: Tables, task_id: int, out_dir: str, budget: int | str | None = None,
+                                 k: int = 10) -> DataFrame:
+    """``session_report`` with a chosen sample budget, by default the task's own.
+
+    Adds the budget and the number of sessions that were sampled. A bad budget
+    is an error before anything is stored.
+    """
+    params = _task(tables, task_id, "session")
+    budget = sample_budget(tables.tasks, task_id) if budget is None else checked_budget(budget)
+    report = session_report(tables, task_id, out_dir, budget, k, params)
+    sampled = _stored(tables, out_dir, "session_random_extract", task_id, ["session_id"]).count()
+    shares = [c for c in report.columns if c != "task_id"]
+    return report.select("task_id", F.lit(budget).cast("long").alias("sample_budget"),
+                         F.lit(sampled).cast("long").alias("sampled_sessions"), *shares)
+
+
 def _reused(tables: Tables, acts: DataFrame) -> DataFrame:
     """Actions read by several steps: persisted when typed from the raw log (which costs a shuffle);
     a stored typed log is cheaper to scan again, partition-pruned, than to persist."""
@@ -118,7 +134,7 @@ def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = N
     if out_dir is None:
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
         return text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")
-    # long-session detection, transitions and start views all read the task's actions: type them once
+    # transitions and start views both read the task's actions: type them once
     acts = _reused(tables, acts)
     try:
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))

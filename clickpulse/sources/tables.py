@@ -39,6 +39,9 @@ USER_BASE_INFO = _schema(("user_id", L), ("username", S), ("regist_time", S))
 USER_ACTION_LOG = _schema(
     ("log_id", L), ("user_id", L), ("action_time", S), ("action_type", L), ("purchase_money", D),
 )
+AD_CLICK_LOG = _schema(
+    ("click_id", L), ("click_time", S), ("user_id", L), ("ad_id", L), ("area", S), ("city", S),
+)
 PRODUCT_INFO = _schema(("product_id", L), ("product_name", S), ("extend_info", S))
 CITY_INFO = _schema(("city_id", L), ("city_name", S), ("area", S))
 TASK_INFO = _schema(
@@ -51,6 +54,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "user_info": USER_INFO,
     "user_base_info": USER_BASE_INFO,
     "user_action_log": USER_ACTION_LOG,
+    "ad_click_log": AD_CLICK_LOG,
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,
     "task_info": TASK_INFO,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickpulse.operators.categories import category_metrics
 from clickpulse.operators.ingest import ACTION_COLUMNS, type_actions
@@ -29,7 +30,13 @@ from clickpulse.streaming.changes import nothing_stored
 
 def action_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw action rows as a stream of arriving Parquet files under ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(USER_VISIT_ACTION)
+    return file_stream(spark, path, USER_VISIT_ACTION, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of ``schema`` as a stream of arriving Parquet files under ``path`` (a folder or a glob)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

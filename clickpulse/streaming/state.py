@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +34,22 @@ from clickpulse.functions.numbers import half_up_ratio
 from clickpulse.operators.ingest import type_actions
 from clickpulse.operators.products import city_dimension
 from clickpulse.operators.sessions import SESSION_COLUMNS
-from clickpulse.streaming.changes import latest_per_key, read_changes, write_batch
+from clickpulse.streaming.changes import FOLD_EVERY, fold_changes, latest_per_key, read_changes, summed, write_batch
 
 # Version of each job's state layout; a new version starts a new checkpoint.
 STATE_VERSIONS = {"session_summary": 2}
 
 
-def _sink(updates: DataFrame, path: str, checkpoint: str, mode: str = "update") -> StreamingQuery:
+def change_sink(updates: DataFrame, path: str, checkpoint: str, schema: str,
+                fold: Callable[[DataFrame], DataFrame], fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Store each micro-batch's changes, and a snapshot of all of them every ``fold_every`` batches."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_changes(batch.sparkSession, path, schema, fold, batch_id)
 
     return (
-        updates.writeStream.outputMode(mode).foreachBatch(each_batch)
+        updates.writeStream.outputMode("update").foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -83,8 +87,9 @@ SUMMARY_SCHEMA = (
 )
 
 
-def start_session_summary(raw: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _sink(session_summary_updates(raw), path, checkpoint)
+def start_session_summary(raw: DataFrame, path: str, checkpoint: str, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    return change_sink(session_summary_updates(raw), path, checkpoint, SUMMARY_SCHEMA,
+                       lambda changes: latest_per_key(changes, ["session_id"]), fold_every)
 
 
 def current_session_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -123,14 +128,15 @@ def session_start_moves(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions_per_hour(raw: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _sink(session_start_moves(raw), path, checkpoint)
+def start_sessions_per_hour(raw: DataFrame, path: str, checkpoint: str, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    return change_sink(session_start_moves(raw), path, checkpoint, HOUR_DELTA_SCHEMA,
+                       lambda changes: summed(changes, ["day", "hour"]), fold_every)
 
 
 def current_sessions_per_hour(spark: SparkSession, path: str) -> DataFrame:
     changes = read_changes(spark, path, HOUR_DELTA_SCHEMA)
-    summed = changes.groupBy("day", "hour").agg(F.sum("delta").alias("session_count"))
-    return summed.where(F.col("session_count") > 0).select(
+    counts = changes.groupBy("day", "hour").agg(F.sum("delta").alias("session_count"))
+    return counts.where(F.col("session_count") > 0).select(
         F.to_date("day").alias("day"), F.col("hour").cast("int").alias("hour"),
         F.col("session_count").cast("long").alias("session_count"),
     )
@@ -180,8 +186,9 @@ def page_pair_moves(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_page_pair_rates(raw: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _sink(page_pair_moves(raw), path, checkpoint)
+def start_page_pair_rates(raw: DataFrame, path: str, checkpoint: str, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    return change_sink(page_pair_moves(raw), path, checkpoint, PAIR_DELTA_SCHEMA,
+                       lambda changes: summed(changes, ["kind", "a", "b"]), fold_every)
 
 
 def current_page_pair_rates(spark: SparkSession, path: str) -> DataFrame:
@@ -216,10 +223,15 @@ def area_click_updates(raw: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def start_area_product_clicks(raw: DataFrame, cities: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _sink(area_click_updates(raw, cities), path, checkpoint)
+AREA_CLICK_SCHEMA = "area string, product_id long, click_count long, city_infos string"
+
+
+def start_area_product_clicks(raw: DataFrame, cities: DataFrame, path: str, checkpoint: str,
+                              fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    return change_sink(area_click_updates(raw, cities), path, checkpoint, AREA_CLICK_SCHEMA,
+                       lambda changes: latest_per_key(changes, ["area", "product_id"]), fold_every)
 
 
 def current_area_product_clicks(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path, "area string, product_id long, click_count long, city_infos string")
+    changes = read_changes(spark, path, AREA_CLICK_SCHEMA)
     return latest_per_key(changes, ["area", "product_id"]).select("area", "product_id", "click_count", "city_infos")

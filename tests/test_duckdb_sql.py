@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickpulse.operators import categories, ingest, pages, products, sampling, search, sessions, users
+from clickpulse.operators import ads, baskets, categories, ingest, pages, products, sampling, search, sessions, users
 from clickpulse.plans import queries as Q
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -57,6 +57,10 @@ CASES = {
     "action_log_quality_report": (Q.action_log_quality_report, ingest.ACTION_LOG_QUALITY_REPORT_SQL),
     "top_search_keywords": (Q.top_search_keywords, search.TOP_SEARCH_KEYWORDS_SQL),
     "hourly_quota": (Q.hourly_quota, sampling.HOURLY_QUOTA_SQL),
+    "products_bought_together": (Q.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "unpaid_orders": (Q.unpaid_orders, baskets.UNPAID_ORDERS_SQL),
+    "ad_purchase_attribution": (Q.ad_purchase_attribution, ads.AD_PURCHASE_ATTRIBUTION_SQL),
+    "ad_click_blacklist": (Q.ad_click_blacklist, ads.AD_CLICK_BLACKLIST_SQL),
     "page_conversion_by_day": (Q.page_conversion_by_day, pages.PAGE_CONVERSION_BY_DAY_SQL),
 }
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import categories, pages, products, sessions
 from clickpulse.plans.catalog import Tables
+from clickpulse.sources.tables import AD_CLICK_LOG
+from clickpulse.streaming import ads as stream_ads
+from clickpulse.streaming import changes
 from clickpulse.streaming import ingest as stream_ingest
 from clickpulse.streaming import state as stream_state
 from tests.compare import rows_of
@@ -109,3 +112,64 @@ def test_copies_with_an_unparseable_day_are_stored_once(spark, tmp_path):
     stream_ingest.append_new_actions(batch, 1, log).unpersist()
     stored = stream_ingest.read_typed_log(spark, log)
     assert sorted(r.action_seq for r in stored.collect()) == [1, 2]
+
+
+def test_snapshots_of_changes_give_the_same_result(spark, split_log, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    starts = {
+        "summary": lambda raw, *to: stream_state.start_session_summary(raw, *to, fold_every=2),
+        "pairs": lambda raw, *to: stream_state.start_page_pair_rates(raw, *to, fold_every=2),
+    }
+    for name, start in starts.items():
+        table, ck = str(tmp_path / name), str(tmp_path / f"{name}-ck")
+        _run_in_two_parts(spark, split_log, str(tmp_path / f"{name}-in"), lambda raw: start(raw, table, ck))
+        assert changes.newest_snapshot(spark, table) == 5
+    summary = stream_state.current_session_summary(spark, str(tmp_path / "summary"))
+    assert rows_of(summary) == rows_of(sessions.session_summary(t.actions))
+    pairs = stream_state.current_page_pair_rates(spark, str(tmp_path / "pairs"))
+    assert rows_of(pairs) == rows_of(pages.page_pair_rates(t.actions))
+
+
+def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k long, delta long"
+    for batch in range(3):
+        changes.write_batch(spark.createDataFrame([(1, 1)], schema), table, batch)
+    # a snapshot whose writing stopped before it was announced
+    spark.createDataFrame([(1, 99, 1)], f"{schema}, batch_id long").write.parquet(f"{table}_folded/upto=1")
+    assert changes.read_changes(spark, table, schema).agg(F.sum("delta")).first()[0] == 3
+    changes.fold_changes(spark, table, schema, lambda c: changes.summed(c, ["k"]), 1)
+    stored = changes.read_changes(spark, table, schema)
+    assert stored.count() == 2 and stored.agg(F.sum("delta")).first()[0] == 3
+
+
+def test_results_before_the_first_batch_are_empty(spark, tmp_path):
+    nowhere = str(tmp_path / "none")
+    for current in (stream_state.current_session_summary, stream_state.current_sessions_per_hour,
+                    stream_state.current_page_pair_rates, stream_state.current_area_product_clicks,
+                    stream_ads.current_ad_click_blacklist, stream_ads.current_ad_click_counts):
+        assert current(spark, nowhere).count() == 0
+
+
+def test_ad_clicks_count_once_in_any_batch(spark, tmp_path):
+    # made-up clicks: user 1 reaches the limit of 3 on one day, user 2 only over two ads or two days
+    day1, day2 = "2026-03-02", "2026-03-03"
+    clicks = [(1, f"{day1} 9:00:00", 1, 7), (2, f"{day1} 23:59:59", 1, 7), (3, f"{day1} 10:00:00", 1, 7),
+              (4, f"{day2} 10:00:00", 1, 7), (5, f"{day1} 10:00:00", 2, 7), (6, f"{day1} 10:00:00", 2, 7),
+              (7, f"{day1} 10:00:00", 2, 8), (8, f"{day2} 10:00:00", 2, 7), (9, f"{day1} 10:00:60", 2, 7),
+              (10, f"{day1} 10:00:00", None, 7), (11, f"{day1} 10:00:00", 2, None), (5, f"{day1} 10:00:00", 2, 7)]
+    rows = [(*c, " china east", "Some Town") for c in clicks]
+    watched = str(tmp_path / "in")
+    for part in (rows[:2], rows[2:6], rows[6:]):
+        spark.createDataFrame(part, AD_CLICK_LOG).coalesce(1).write.mode("append").parquet(watched)
+
+    def stream():
+        return stream_ingest.file_stream(spark, watched, AD_CLICK_LOG, 1)
+
+    black, counts = str(tmp_path / "black"), str(tmp_path / "counts")
+    stream_ads.start_ad_click_blacklist(stream(), black, black + "-ck", 3, fold_every=2).awaitTermination()
+    stream_ads.start_ad_click_counts(stream(), counts, counts + "-ck", fold_every=2).awaitTermination()
+    assert [(r.user_id, str(r.first_day), r.most_clicks)
+            for r in stream_ads.current_ad_click_blacklist(spark, black).collect()] == [(1, day1, 3)]
+    got = {(str(r.day), r.area, r.ad_id): (r.click_count, r.blocked_click_count)
+           for r in stream_ads.current_ad_click_counts(spark, counts, 3).collect()}
+    assert got == {(day1, "China East", 7): (3, 3), (day1, "China East", 8): (1, 0), (day2, "China East", 7): (1, 1)}

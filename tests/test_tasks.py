@@ -128,3 +128,23 @@ def test_reports_read_a_stored_typed_log_the_same_way(spark, tt, scratch):
         assert a == b
     assert spark.read.parquet(os.path.join(scratch, "a", "session_detail")).count() == \
         spark.read.parquet(os.path.join(scratch, "b", "session_detail")).count()
+
+
+def test_sample_budget(spark, tt, scratch):
+    base = '{"startDate": ["2026-03-03"], "endDate": ["2026-03-17"]%s}'
+    rows = [(n, "s", None, None, None, "session", "new", base % extra) for n, extra in enumerate([
+        "", ', "extractSessionNumber": ["300"]', ', "extractSessionNumber": ["0"]', ', "extractSessionNumber": ["few"]'])]
+    tables = TaskTables(spark, data_dir("odd"), rows)
+    for bad in (2, 3):
+        with pytest.raises(TaskError):
+            reports.session_report_sample_budget(tables, bad, scratch)
+    for bad in (-5, "1.5", 0):
+        with pytest.raises(TaskError):
+            reports.session_report_sample_budget(tables, 0, scratch, bad)
+    assert os.listdir(scratch) == []
+    row = reports.session_report_sample_budget(tables, 1, scratch).first()
+    sample = read_result(spark, scratch, "session_random_extract")
+    assert row.sample_budget == 300 and 0 < row.sampled_sessions <= 300
+    assert sample.select("session_id").distinct().count() == row.sampled_sessions
+    again = reports.session_report_sample_budget(tables, 1, scratch, 600).first()
+    assert again.sampled_sessions > row.sampled_sessions and again.session_count == row.session_count
