@@ -236,7 +236,7 @@ class WordCache:
 
 
 def cache_by_pieces(
-    vocabulary: Vocabulary, encode: Callable[[list[str]], Iterable[list[int] | np.ndarray]], most: int = 400_000
+    vocabulary: Vocabulary, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000
 ) -> WordCache:
     """A word cache that asks ``encode`` only for new pieces of words.
 
@@ -247,7 +247,7 @@ def cache_by_pieces(
     def word_ids(new: list[str]) -> Iterator[bytes]:
         cut = [vocabulary.pieces(word) for word in new]
         unknown = list({piece: None for pieces in cut for piece in pieces if piece not in known})
-        fresh = {p: np.asarray(ids, dtype=ID_TYPE).tobytes() for p, ids in zip(unknown, encode(unknown), strict=True)}
+        fresh = dict(zip(unknown, encode(unknown), strict=True))
         if len(known) < most:
             known.update(fresh)
             fresh = known
@@ -262,7 +262,12 @@ def transducer_cache(text: str) -> tuple[Vocabulary, WordCache]:
     """The vocabulary of a tokenizer file and a word cache over its streaming encoder, kept by a Python worker."""
     vocabulary = Vocabulary(text)
     encoder = StreamingEncoder(vocabulary)
-    return vocabulary, cache_by_pieces(vocabulary, lambda new: (encoder.feed(piece) + encoder.finish() for piece in new))
+
+    def ids(new: list[str]) -> Iterator[bytes]:
+        for piece in new:
+            yield np.array(encoder.feed(piece) + encoder.finish(), dtype=ID_TYPE).tobytes()
+
+    return vocabulary, cache_by_pieces(vocabulary, ids)
 
 
 def vocabulary_text(path: str | None) -> str:

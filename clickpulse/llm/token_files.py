@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.bpe import Vocabulary, WordCache, cache_by_pieces, vocabulary_text
+from clickpulse.llm.bpe import ID_TYPE, Vocabulary, WordCache, cache_by_pieces, vocabulary_text
 from clickpulse.llm.columns import bounded_slices
 from clickpulse.llm.storage import new_folder, open_folder, stored
 
@@ -165,8 +165,9 @@ def read_blocks(file, blocks: list[tuple], table: FrequencyTable) -> Iterator[np
 def library_cache(text: str) -> tuple[WordCache, int]:
     """Ids of text columns by the tokenizers library, and the vocabulary's size; kept by a Python worker.
 
-    New pieces of words go to the library in one text, with a special token
-    between them to tell where each ends.
+    New pieces of words go to the library in one text, with a space between
+    them; the suffix of a word's last token tells where each ends. Special
+    tokens are told apart before, so what the library sees is plain text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -174,14 +175,18 @@ def library_cache(text: str) -> tuple[WordCache, int]:
     tokenizer = Tokenizer.from_str(text)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
     vocabulary = Vocabulary(text)
-    between, cut = next(iter(vocabulary.special.items()), (None, None))
-
-    def ids(new: list[str]) -> list[np.ndarray]:
-        if between is None:
-            return [np.array(e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False)]
-        found = np.array(tokenizer.encode(between + between.join(new), add_special_tokens=False).ids)
-        return [part[1:] for part in np.split(found, np.flatnonzero(found == cut))[1:]] if new else []
+    is_last = np.zeros(vocabulary.size, dtype=bool)
+    is_last[[i for token, i in vocabulary.ids.items() if vocabulary.end and token.endswith(vocabulary.end)]] = True
+
+    def ids(new: list[str]) -> list[bytes]:
+        if not vocabulary.end:
+            return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)]
+        found = np.array(tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype=ID_TYPE)
+        ends = ((np.flatnonzero(is_last[found]) + 1) * ID_TYPE.itemsize).tolist()
+        data = found.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
     return cache_by_pieces(vocabulary, ids), vocabulary.size
 
