@@ -195,7 +195,8 @@ def near_copy_classes(
     )
     firsts = members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(placed, "node")
     asked = firsts.select("doc_id", F.col("node").alias("wanted"), "component", "blocks", "block")
-    rows = texts.join(asked, texts["doc_id"].eqNullSafe(asked["doc_id"]) & (F.col("node") == F.col("wanted")))
+    same = texts["doc_id"].eqNullSafe(asked["doc_id"]) & (F.col("node") == F.col("wanted"))
+    rows = texts.join(asked.hint("shuffle_hash"), same)
     sets = occurrence_sets(rows.select("node", "text", "component", "blocks", "block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     meeting = sets.withColumn("other", other).select(
@@ -221,7 +222,8 @@ def one_of_each_class(docs: DataFrame, **parameters) -> DataFrame:
     """
     classes = stored(near_copy_classes(docs, **parameters), "near-copy-classes")
     kept = classes.where("doc_id = class_id").groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated"))
-    chosen = docs.join(kept, "doc_id")
+    # Kept ids grow with the documents: a shuffled join at every size, which needs no sorting of texts.
+    chosen = docs.join(kept.hint("shuffle_hash"), "doc_id")
     once = chosen.where("not _repeated").unionByName(chosen.where("_repeated").dropDuplicates(["doc_id"]))
     return once.drop("_repeated").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
