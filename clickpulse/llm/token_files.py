@@ -7,16 +7,16 @@ NumPy codes all lanes at once. Each block keeps checkpoints (the lanes' states
 and the place in the stream), from which decoding can start in its middle, and
 a checksum of its tokens. A footer lists the blocks with their offsets.
 
-Layout, little-endian: ``RANS1\\0``; the blocks' bodies; the footer (compressed:
-document ids, document lengths, block entries); its length as 64-bit integer.
+Layout, little-endian: ``RANS1\\0``; the blocks' bodies; the footer (compressed
+JSON: document ids, document lengths, block entries); its length as 64-bit integer.
 """
 
 from __future__ import annotations
 
 import functools
 import io
+import json
 import os
-import pickle
 import struct
 import uuid
 import zlib
@@ -131,7 +131,7 @@ class TokenFileWriter:
         """Write the rest and the footer; returns the number of tokens."""
         if self.n_held:
             self._block(np.concatenate(self.held))
-        footer = zlib.compress(pickle.dumps((self.doc_ids, self.lengths, self.blocks)))
+        footer = zlib.compress(json.dumps([self.doc_ids, self.lengths, self.blocks]).encode())
         self.out.write(footer + struct.pack("<q", len(footer)))
         return sum(self.lengths)
 
@@ -148,7 +148,7 @@ def read_footer(file) -> tuple[list[int | None], list[int], list[tuple]]:
     file.seek(size - 8)
     (length,) = struct.unpack("<q", file.read(8))
     file.seek(size - 8 - length)
-    return pickle.loads(zlib.decompress(file.read(length)))
+    return json.loads(zlib.decompress(file.read(length)))
 
 
 def read_blocks(file, blocks: list[tuple], table: FrequencyTable) -> Iterator[np.ndarray]:
