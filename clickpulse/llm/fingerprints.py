@@ -5,30 +5,37 @@ step, a random table says for every character whether the walk moves on or
 reads the same character again. Walks that an edit has set apart soon meet
 again, so two texts a few edits apart agree in most steps of their walks. A
 second table turns each step's character into +1 or -1, these are summed in
-1,024 counters, and the counters' signs are the fingerprint. Bits sampled from
-it make the keys by which similar texts are found.
+1,024 counters, and the counters' signs are the fingerprint. Pieces of it are
+the keys by which similar texts are found.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.columns import bounded_slices, code_points
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.storage import stored
+from clickpulse.llm.storage import stored_alone
 
 BITS = 1024
 PERIOD = 64 * BITS
 CHARACTERS = 256
 SHORTEST_WALK = 2048
 MOST_WALKS = 4096
+BANDS = 64
+BANDS_AT_ONCE = 16
+BLOCK_TEXTS = 1000
+# Bits of 512: texts 0.9 alike differ in 74 on average, in more than 94 about once in 12,000 times.
+SAMPLE_APART = 94
+SAMPLE_SAME = 6
 
 
 class SharedWalk:
@@ -174,32 +181,116 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_fingerprints(prints: DataFrame, least: float = 0.9, bands: int = 16, band_bits: int = 24) -> DataFrame:
-    """Groups of similar texts from their fingerprints (columns ``doc_id`` and ``fingerprint``).
+def packed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Binary values of one length as rows of 64-bit words."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), dtype=np.uint64).reshape(len(values), -1)
 
-    Each band is a sample of ``band_bits`` bits. Texts equal in a band are
-    compared with the smallest ``doc_id`` there, and linked if at least
-    ``least`` alike. Returns ``doc_id`` and ``class_id`` of every text with a
-    link; ``class_id`` is the smallest ``doc_id`` that links lead to.
+
+def bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join all rows of a bucket whose samples are at most ``SAMPLE_APART`` bits apart.
+
+    Rows come ordered by ``key``, the bucket. Each bucket's first row leads: it
+    is linked to all rows that are near it, and those that are ``SAMPLE_SAME``
+    bits from it at most are done. The next row left leads then. Of two near
+    rows, the one that is done first has a leader to which the other is near
+    too, within the sum of both limits, so both are linked to it. Only the
+    leaders of a bucket are kept for its rows in the next batch.
+    """
+    held = None
+    for batch in batches:
+        key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
+        sample = packed(batch.column("sample"))
+        if held is not None:
+            key, node, sample = (np.concatenate(x) for x in zip(held, (key, node, sample), strict=True))
+        left, leading, links = np.arange(len(key)), [], []
+        while len(left):
+            begins = np.flatnonzero(np.diff(key[left], prepend=key[left[0]] - 1))
+            leader = np.repeat(left[begins], np.diff(begins, append=len(left)))
+            apart = np.bitwise_count(sample[left] ^ sample[leader]).sum(axis=1, dtype=np.int64)
+            near = (apart <= SAMPLE_APART + SAMPLE_SAME) & (left != leader)
+            links.append(np.stack([node[left[near]], node[leader[near]]]))
+            leading.append(left[begins[-1]])
+            left = left[apart > SAMPLE_SAME]
+        last = np.array([i for i in leading if key[i] == key[-1]], dtype=np.int64)
+        held = key[last], node[last], sample[last]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(links, axis=1)], ["a", "b"])
+
+
+def verified_links(group: pa.Table, least: float) -> pa.Table:
+    """Links of a spanning forest over the fingerprints of ``group`` that are at least ``least`` alike; all pairs are compared."""
+    nodes = group.column("node").to_numpy()
+    signs = np.unpackbits(packed(group.column("bits")).view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    near = np.cos(np.pi * (BITS - signs @ signs.T) / 2 / BITS) >= least
+    np.fill_diagonal(near, True)
+    first, before = np.arange(len(nodes)), None
+    while before is None or (first != before).any():
+        before = first
+        first = np.where(near, first[None, :], len(nodes)).min(axis=1)
+        first = first[first]
+    linked = np.flatnonzero(first != np.arange(len(nodes)))
+    return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+
+
+def fingerprint_classes(prints: DataFrame, least: float = 0.9) -> DataFrame:
+    """Classes of similar texts from their fingerprints (columns ``doc_id`` and ``fingerprint``).
+
+    Returns a row for each different fingerprint: ``node``, its 64-bit hash,
+    ``class_id``, the smallest ``doc_id`` of the class, and ``texts``, the
+    number of rows in the class. Two fingerprints at least ``least`` alike are
+    linked, and a class is all that links connect.
+
+    The fingerprint is cut into 64 bands of 16 bits, and texts equal in a band
+    share a bucket. Of pairs just 0.9 alike, 99.8% do, of closer ones more.
+    Half of the bits, a sample, tell which texts of a bucket may be similar.
+    Groups of these are only candidates: all pairs inside them are compared by
+    all bits, in blocks of bounded size.
     """
-    random = np.random.default_rng(11)
-    # A hexadecimal digit holds four bits, from 8 for the first to 1 for the last.
-    def bit(place: int):
-        digit = F.conv(F.substring("fingerprint", place // 4 + 1, 1), 16, 10).cast("int")
-        return F.shiftright(digit, 3 - place % 4).bitwiseAND(1).cast("string")
-
-    keys = [F.concat(F.lit(f"{b}:"), *map(bit, random.choice(BITS, band_bits, replace=False).tolist())) for b in range(bands)]
-    known = prints.where("doc_id is not null and fingerprint is not null")
-    in_band = stored(known.select("doc_id", "fingerprint", F.explode(F.array(*keys)).alias("key")), "bands")
-    leaders = in_band.groupBy("key").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-    pairs = in_band.join(leaders, "key").where("doc_id > first.doc_id")
-    parts = [F.conv(F.substring(c, i * 16 + 1, 16), 16, -10).cast("long") for i in range(BITS // 64) for c in ("fingerprint", "first.fingerprint")]
-    apart = sum((F.bit_count(parts[i].bitwiseXOR(parts[i + 1])) for i in range(0, len(parts), 2)), F.lit(0))
-    near = pairs.where(F.cos(F.lit(np.pi) * apart / BITS) >= least)
-    links = near.select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
-    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
+    rows = prints.where("fingerprint is not null").select("doc_id", "fingerprint", _node())
+    rows = rows.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
+    rows = rows.withColumns({"bits": F.unhex("fingerprint"), "sample": F.unhex(F.regexp_replace("fingerprint", "(.).", "$1"))})
+    different = stored_alone(rows, "different-fingerprints")
+
+    links = []
+    # Some bands at a time, so that their buckets take little disk.
+    for start in range(0, BANDS, BANDS_AT_ONCE):
+        digits = lambda band: F.conv(F.substring("fingerprint", band * 4 + 1, F.lit(4)), 16, 10).cast("int")
+        keys = F.transform(F.sequence(F.lit(start), F.lit(start + BANDS_AT_ONCE - 1)), lambda band: band * 65536 + digits(band))
+        buckets = different.select("node", "sample", F.explode(keys).alias("key"))
+        found = buckets.repartition("key").sortWithinPartitions("key").mapInArrow(bucket_links, "a long, b long")
+        links.append(stored_alone(found, "bucket-links"))
+    groups = stored_alone(connected_components(reduce(DataFrame.unionByName, links)), "similar-groups")
+
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    placed = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component").select(
+        "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
+    )
+    meeting = different.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.select("node", "bits", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    near = meeting.groupBy("component", "low", "high").applyInArrow(lambda group: verified_links(group, least), "a long, b long")
+
+    members = different.select("node", "doc_id", "texts").join(connected_components(near), "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("texts").alias("texts"))
+    return members.select("node", "component").join(classes, "component").select("node", "class_id", "texts")
+
+
+def _node() -> Column:
+    return F.xxhash64("fingerprint").alias("node")
+
+
+def similar_fingerprints(prints: DataFrame, least: float = 0.9) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every text that is similar to another one, as ``fingerprint_classes`` finds them."""
+    known = prints.where("doc_id is not null")
+    classes = fingerprint_classes(known, least).where("texts > 1")
+    return known.select("doc_id", _node()).join(classes, "node").select("doc_id", "class_id")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how alike each is to an edited text and to the next document."""
-    return fingerprint_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Fingerprints of all documents, how alike each is to an edited text and to the next document, and its class.
+
+    ``class_id`` is the smallest ``doc_id`` among the documents that are similar, directly or through others.
+    """
+    prints = stored_alone(fingerprint_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")), "fingerprints")
+    classes = fingerprint_classes(prints).select("node", "class_id")
+    return prints.withColumn("node", _node()).join(classes, "node", "left").select(*prints.columns, "class_id")

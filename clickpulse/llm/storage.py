@@ -35,6 +35,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, after which Spark drops the shuffle files of this write; for a ``df`` that nothing else computes again."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of ``folder`` for tasks that write or read files of their own format."""
     if "://" in folder or folder.startswith("file:"):

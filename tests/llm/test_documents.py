@@ -85,6 +85,29 @@ def test_fingerprints_follow_edits(spark):
     assert classes[53] == 52 and 3 not in classes
 
 
+def test_similar_fingerprints_at_the_threshold(spark):
+    rng, rows = np.random.default_rng(5), []
+    for group in range(60):
+        bits = rng.integers(0, 2, fingerprints.BITS, dtype=np.uint8)
+        for copy in range(2):
+            rows.append((1000 + group * 2 + copy, np.packbits(bits).tobytes().hex()))
+            bits[rng.choice(fingerprints.BITS, 146, replace=False)] ^= 1
+    # Unlike all others, but equal to each pair in some bands, where it has the smallest doc_id.
+    first = [np.frombuffer(bytes.fromhex(rows[2 * g][1]), dtype=np.uint16)[g] for g in range(60)]
+    rows.append((1, np.array([*first, 0, 0, 0, 0], dtype=np.uint16).tobytes().hex()))
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    classes = {r.doc_id: r.class_id for r in fingerprints.similar_fingerprints(prints).collect()}
+    assert classes == {i: i - i % 2 for i in range(1000, 1120)}
+
+
+def test_documents_have_the_class_of_similar_ones(spark, scratch):
+    text = " ".join(words(1, 2000))
+    rows = [(7, text), (3, text + " end"), (5, " ".join(words(2, 2000))), (None, text), (8, None), (9, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = fingerprints.document_fingerprints(spark, scratch).collect()
+    assert {r.doc_id: r.class_id for r in found} == {7: 3, 3: 3, 5: 5, None: 3, 8: 8, 9: 8} and len(found) == len(rows)
+
+
 def test_fingerprint_of_one_row(spark):
     one = fingerprints.fingerprint_documents(spark.createDataFrame([(1, "abcdef")], "doc_id long, text string")).collect()
     assert len(one) == 1 and one[0].near_next == 1 and one[0].edited_sha256 == hashlib.sha256(b"abcdab").hexdigest()
