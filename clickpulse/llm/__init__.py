@@ -13,6 +13,9 @@ job that applies it to a table of the source folder:
 * ``near_copies``  - near-duplicate classes from weighted word shingles.
 * ``neighbours``   - nearest neighbours through an inverted multi-index.
 * ``mixing``       - mixing sources to target weights under a token budget.
+* ``manifest``     - a hash tree over all documents, with a proof for each.
+* ``spelling``     - spelling variants of words, and their usual form.
+* ``licenses``     - license notices, also slightly changed ones.
 
 ``storage``, ``columns``, ``sampling`` and ``components`` are shared helpers.
 """
