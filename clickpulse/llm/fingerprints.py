@@ -5,13 +5,14 @@ step, a random table says for every character whether the walk moves on or
 reads the same character again. Walks that an edit has set apart soon meet
 again, so two texts a few edits apart agree in most steps of their walks. A
 second table turns each step's character into +1 or -1, these are summed in
-1,024 counters, and the counters' signs are the fingerprint. Pieces of it are
-the keys by which similar texts are found.
+1,024 counters, and the counters' signs are the fingerprint. Samples of its
+bits are the keys by which similar texts are found.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,12 +31,7 @@ PERIOD = 64 * BITS
 CHARACTERS = 256
 SHORTEST_WALK = 2048
 MOST_WALKS = 4096
-BANDS = 64
-BANDS_AT_ONCE = 16
-BLOCK_TEXTS = 1000
-# Bits of 512: texts 0.9 alike differ in 74 on average, in more than 94 about once in 12,000 times.
-SAMPLE_APART = 94
-SAMPLE_SAME = 6
+BANDS_AT_ONCE = 12
 
 
 class SharedWalk:
@@ -96,13 +92,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(apart == 0, 1.0, np.clip(np.cos(np.pi * apart), 0, 1))
 
 
-def with_follower(docs: DataFrame, buckets: int = 256) -> DataFrame:
+def with_follower(docs: DataFrame) -> DataFrame:
     """``docs`` cut into ranges of descending ``doc_id``, each with the first text of the next range behind it.
 
     Columns: ``doc_id``, ``text``, ``bucket``, and ``tail`` for the added rows.
     Rows without ``doc_id`` come last; equal ids are ordered by text. The last
-    range is followed by the first. No task sees more than its ranges.
+    range is followed by the first. No task sees more than its ranges, and there
+    are as many as shuffle partitions, which a cluster sets by its input's size.
     """
+    buckets = max(256, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select("doc_id", "text").withColumn("_at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
     cuts = docs.select(F.col("doc_id").cast("double").alias("_at")).where("_at is not null")
     cuts = cuts.approxQuantile("_at", [i / buckets for i in range(1, buckets)], 0.1 / buckets)
@@ -187,49 +185,90 @@ def packed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(values), dtype=np.uint64).reshape(len(values), -1)
 
 
-def bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that join all rows of a bucket whose samples are at most ``SAMPLE_APART`` bits apart.
+def banding(texts: int, least: float) -> tuple[int, int]:
+    """Bits of a band and number of bands for so many texts.
 
-    Rows come ordered by ``key``, the bucket. Each bucket's first row leads: it
-    is linked to all rows that are near it, and those that are ``SAMPLE_SAME``
-    bits from it at most are done. The next row left leads then. Of two near
-    rows, the one that is done first has a leader to which the other is near
-    too, within the sum of both limits, so both are linked to it. Only the
-    leaders of a bucket are kept for its rows in the next batch.
+    A band has about as many different values as there are texts, so that the
+    unrelated ones in a bucket stay few at every size. There are enough bands
+    for two texts just ``least`` alike to miss all of them once in 2,000 times.
     """
-    held = None
+    bits = min(48, max(8, math.ceil(math.log2(max(texts, 2))) - 2))
+    equal = (1 - math.acos(least) / math.pi) ** bits
+    return bits, math.ceil(math.log(1 / 2000) / math.log1p(-equal))
+
+
+def band_rows(prints: DataFrame, bits: int, bands: range) -> DataFrame:
+    """A row for each fingerprint and band: ``key``, the bucket, with ``node`` and ``bits``. Each band samples bits of its own."""
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = [np.random.default_rng(band).choice(BITS, bits, replace=False) for band in bands]
+        worth = 1 << np.arange(bits, dtype=np.int64)
+        for batch in batches:
+            ones = np.unpackbits(packed(batch.column("bits")).view(np.uint8), axis=1)
+            for band, at in zip(bands, places, strict=True):
+                key = pa.array((band << bits) + ones[:, at] @ worth)
+                yield pa.RecordBatch.from_arrays([key, batch.column("node"), batch.column("bits")], ["key", "node", "bits"])
+
+    return prints.select("node", "bits").mapInArrow(sampled, "key long, node long, bits binary")
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, nodes and fingerprints of rows ordered by ``key``, cut only between keys."""
+    held = []
     for batch in batches:
-        key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-        sample = packed(batch.column("sample"))
-        if held is not None:
-            key, node, sample = (np.concatenate(x) for x in zip(held, (key, node, sample), strict=True))
-        left, leading, links = np.arange(len(key)), [], []
-        while len(left):
-            begins = np.flatnonzero(np.diff(key[left], prepend=key[left[0]] - 1))
-            leader = np.repeat(left[begins], np.diff(begins, append=len(left)))
-            apart = np.bitwise_count(sample[left] ^ sample[leader]).sum(axis=1, dtype=np.int64)
-            near = (apart <= SAMPLE_APART + SAMPLE_SAME) & (left != leader)
-            links.append(np.stack([node[left[near]], node[leader[near]]]))
-            leading.append(left[begins[-1]])
-            left = left[apart > SAMPLE_SAME]
-        last = np.array([i for i in leading if key[i] == key[-1]], dtype=np.int64)
-        held = key[last], node[last], sample[last]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(links, axis=1)], ["a", "b"])
-
-
-def verified_links(group: pa.Table, least: float) -> pa.Table:
-    """Links of a spanning forest over the fingerprints of ``group`` that are at least ``least`` alike; all pairs are compared."""
-    nodes = group.column("node").to_numpy()
-    signs = np.unpackbits(packed(group.column("bits")).view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-    near = np.cos(np.pi * (BITS - signs @ signs.T) / 2 / BITS) >= least
-    np.fill_diagonal(near, True)
-    first, before = np.arange(len(nodes)), None
-    while before is None or (first != before).any():
-        before = first
-        first = np.where(near, first[None, :], len(nodes)).min(axis=1)
-        first = first[first]
-    linked = np.flatnonzero(first != np.arange(len(nodes)))
-    return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+        rows = [batch.column("key").to_numpy(), batch.column("node").to_numpy(), packed(batch.column("bits"))]
+        if not len(rows[0]):
+            continue
+        cut = int(np.searchsorted(rows[0], rows[0][-1]))
+        if held and (cut or held[-1][0][-1] != rows[0][0]):
+            yield tuple(np.concatenate(x) for x in zip(*held, [x[:cut] for x in rows], strict=True))
+            held = []
+        elif cut:
+            yield tuple(x[:cut] for x in rows)
+        held.append([x[cut:] for x in rows])
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
+def bucket_links(key: np.ndarray, node: np.ndarray, bits: np.ndarray, apart: int) -> np.ndarray:
+    """Links that join all rows of a bucket at most ``apart`` bits from each other, directly or through others.
+
+    A bucket's first row leads: all rows near it are linked to it, and are done.
+    Of the rest, those up to twice as far away may be near a row that is done
+    already; each is linked to the first one found. Then the first row left
+    leads. So a row gets a link or two, however many rows are near it.
+    """
+    left, links = np.arange(len(key)), [np.zeros((2, 0), dtype=np.int64)]
+    while len(left):
+        begins = np.flatnonzero(np.diff(key[left], prepend=key[left[0]] - 1))
+        sizes = np.diff(begins, append=len(left))
+        leader = np.repeat(left[begins], sizes)
+        distance = np.bitwise_count(bits[left] ^ bits[leader]).sum(axis=1, dtype=np.int64)
+        near = distance <= apart
+        linked = near & (left != leader)
+        links.append(np.stack([node[left[linked]], node[leader[linked]]]))
+        edge = ~near & (distance <= 2 * apart)
+        for bucket in np.unique(np.repeat(np.arange(len(begins)), sizes)[edge]):
+            rows = slice(begins[bucket], begins[bucket] + sizes[bucket])
+            links.append(first_near(left[rows][edge[rows]], left[rows][linked[rows]], node, bits, apart))
+        left = left[~near]
+    return np.concatenate(links, axis=1)
+
+
+def first_near(rows: np.ndarray, done: np.ndarray, node: np.ndarray, bits: np.ndarray, apart: int) -> np.ndarray:
+    """A link from each of ``rows`` to one of ``done`` that is near it, if there is any."""
+    links = [np.zeros((2, 0), dtype=np.int64)]
+    for start in range(0, len(done), 256):
+        some, open_ = done[start : start + 256], []
+        for part in np.array_split(rows, len(rows) // 1024 + 1):
+            near = np.bitwise_count(bits[part][:, None] ^ bits[some][None]).sum(axis=2, dtype=np.int64) <= apart
+            found = near.any(axis=1)
+            links.append(np.stack([node[part[found]], node[some[near.argmax(axis=1)[found]]]]))
+            open_.append(part[~found])
+        rows = np.concatenate(open_)
+        if not len(rows):
+            break
+    return np.concatenate(links, axis=1)
 
 
 def fingerprint_classes(prints: DataFrame, least: float = 0.9) -> DataFrame:
@@ -240,36 +279,28 @@ def fingerprint_classes(prints: DataFrame, least: float = 0.9) -> DataFrame:
     number of rows in the class. Two fingerprints at least ``least`` alike are
     linked, and a class is all that links connect.
 
-    The fingerprint is cut into 64 bands of 16 bits, and texts equal in a band
-    share a bucket. Of pairs just 0.9 alike, 99.8% do, of closer ones more.
-    Half of the bits, a sample, tell which texts of a bucket may be similar.
-    Groups of these are only candidates: all pairs inside them are compared by
-    all bits, in blocks of bounded size.
+    Texts whose fingerprints agree in a band's sample of bits share a bucket,
+    and there whole fingerprints are compared.
     """
     rows = prints.where("fingerprint is not null").select("doc_id", "fingerprint", _node())
     rows = rows.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
-    rows = rows.withColumns({"bits": F.unhex("fingerprint"), "sample": F.unhex(F.regexp_replace("fingerprint", "(.).", "$1"))})
-    different = stored_alone(rows, "different-fingerprints")
+    different = stored_alone(rows.withColumn("bits", F.unhex("fingerprint")).drop("fingerprint"), "different-fingerprints")
+
+    apart = int(math.acos(least) / math.pi * BITS)
+    bits, bands = banding(different.count(), least)
 
-    links = []
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in whole_buckets(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in bucket_links(*bucket, apart)], ["a", "b"])
+
+    found = []
     # Some bands at a time, so that their buckets take little disk.
-    for start in range(0, BANDS, BANDS_AT_ONCE):
-        digits = lambda band: F.conv(F.substring("fingerprint", band * 4 + 1, F.lit(4)), 16, 10).cast("int")
-        keys = F.transform(F.sequence(F.lit(start), F.lit(start + BANDS_AT_ONCE - 1)), lambda band: band * 65536 + digits(band))
-        buckets = different.select("node", "sample", F.explode(keys).alias("key"))
-        found = buckets.repartition("key").sortWithinPartitions("key").mapInArrow(bucket_links, "a long, b long")
-        links.append(stored_alone(found, "bucket-links"))
-    groups = stored_alone(connected_components(reduce(DataFrame.unionByName, links)), "similar-groups")
-
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    placed = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component").select(
-        "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
-    )
-    meeting = different.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meeting = meeting.select("node", "bits", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    near = meeting.groupBy("component", "low", "high").applyInArrow(lambda group: verified_links(group, least), "a long, b long")
+    for start in range(0, bands, BANDS_AT_ONCE):
+        buckets = band_rows(different, bits, range(start, min(bands, start + BANDS_AT_ONCE)))
+        ordered = buckets.repartition("key").sortWithinPartitions("key", "node")
+        found.append(stored_alone(ordered.mapInArrow(links, "a long, b long"), "bucket-links"))
 
-    members = different.select("node", "doc_id", "texts").join(connected_components(near), "node", "left")
+    members = different.select("node", "doc_id", "texts").join(connected_components(reduce(DataFrame.unionByName, found)), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("texts").alias("texts"))
     return members.select("node", "component").join(classes, "component").select("node", "class_id", "texts")

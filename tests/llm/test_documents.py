@@ -92,14 +92,38 @@ def test_similar_fingerprints_at_the_threshold(spark):
         for copy in range(2):
             rows.append((1000 + group * 2 + copy, np.packbits(bits).tobytes().hex()))
             bits[rng.choice(fingerprints.BITS, 146, replace=False)] ^= 1
-    # Unlike all others, but equal to each pair in some bands, where it has the smallest doc_id.
-    first = [np.frombuffer(bytes.fromhex(rows[2 * g][1]), dtype=np.uint16)[g] for g in range(60)]
-    rows.append((1, np.array([*first, 0, 0, 0, 0], dtype=np.uint16).tobytes().hex()))
     prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
     classes = {r.doc_id: r.class_id for r in fingerprints.similar_fingerprints(prints).collect()}
     assert classes == {i: i - i % 2 for i in range(1000, 1120)}
 
 
+def test_links_grow_with_the_texts_and_not_their_square():
+    rng = np.random.default_rng(8)
+    for texts in (300, 600, 1200):
+        # Copies of copies: some are only joined through others.
+        bits = rng.integers(0, 2, (texts, fingerprints.BITS), dtype=np.uint8)
+        for i in range(texts // 10, texts):
+            bits[i] = bits[rng.integers(i)]
+            bits[i, rng.choice(fingerprints.BITS, rng.integers(1, 150), replace=False)] ^= 1
+        words = np.packbits(bits, axis=1).view(np.uint64)
+        key = np.sort(rng.integers(0, 2, texts))
+        links = fingerprints.bucket_links(key, np.arange(texts), words, 147)
+        signs = bits.astype(np.float32) * 2 - 1
+        near = ((fingerprints.BITS - signs @ signs.T) / 2 <= 147) & (key[:, None] == key[None])
+        assert near[links[0], links[1]].all() and links.shape[1] <= 2 * texts
+        own = np.eye(texts, dtype=bool)
+        own[links[0], links[1]] = own[links[1], links[0]] = True
+        assert (labels(own) == labels(near)).all()
+
+
+def labels(near):
+    """The smallest row that each row is joined to, directly or through others."""
+    least, before = np.arange(len(near)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(near, least[None, :], len(near)).min(axis=1)
+    return least
+
+
 def test_documents_have_the_class_of_similar_ones(spark, scratch):
     text = " ".join(words(1, 2000))
     rows = [(7, text), (3, text + " end"), (5, " ".join(words(2, 2000))), (None, text), (8, None), (9, "")]
