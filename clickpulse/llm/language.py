@@ -197,8 +197,16 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` without documents whose language cannot be told: no letters, or a probability below ``least``."""
+    """``docs`` without documents whose language cannot be told: no letters, or a probability below ``least``.
+
+    Null and empty texts have no letters. Without any labelled row there is
+    nothing to learn from, and only documents without letters go. Repeated rows
+    and all columns stay as they are; an empty table stays empty.
+    """
+    model = language_model(docs)
+    if not len(model.labels):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     inner, back = kept_aside(docs, ("lang_pred", "score"))
-    found = predict_languages(inner, language_model(docs))
+    found = predict_languages(inner, model)
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
     return known.select(inner.columns).withColumnsRenamed(back)

@@ -9,8 +9,10 @@ The weights become whole passes over a source and a part of one more. Each
 pass is a permutation of its own, by hash, and the last one ends where the
 source's budget does. To find that place, the permutation is cut into blocks
 of about a thousand documents, whose token sums show the block in which the
-budget ends; only that block is ordered. So a source of any size is spread
-over all tasks, and texts are not shuffled. All steps are DataFrame expressions.
+budget ends; only that block is ordered. A document that is too long for what is
+left of the budget is skipped, and the search goes on behind it. So a source of
+any size is spread over all tasks, and texts are not shuffled. All steps are
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -90,23 +92,44 @@ def mixing_plan(sizes: DataFrame, budget: float, repetitions: float, entropy: fl
     )
 
 
-def mix_sources(
-    docs: DataFrame, budget: float = 1.0, repetitions: float = 2.0, entropy: float | None = None, seed: int = 0
-) -> DataFrame:
-    """The rows of ``docs`` that make up the mix, once for each time they are read.
+def _last_passes(light: DataFrame, plan: DataFrame) -> DataFrame:
+    """What each source's last pass reads: ``key`` and ``parts``, consecutive parts of the pass.
 
-    Added columns: ``pass`` (0 for a source's first), ``position`` (0 to 1;
-    ordering by it interleaves the sources in their weights), ``weight`` of the
-    source and ``exponent``. ``budget`` is the mix's size as a multiple of all
-    tokens. A source's last pass stops before the document that would exceed
-    its quota, so each source is short of it by less than one document.
-    Documents without tokens take part at no cost, unless their whole source
-    has none: it has no weight and is left out. Rows alike in ``doc_id`` and
-    ``text`` are taken together, and count together. A null source is a source
-    of its own; an empty table gives an empty mix.
+    A part ends before the place ``end`` of a document that no longer fits, and
+    leaves out documents of more than ``most`` tokens, which did not fit when it
+    began. ``light`` has ``key``, ``identity`` and tokens ``n`` of every document.
     """
-    added = ("pass", "position", "weight", "exponent")
-    docs = docs.select([c for c in docs.columns if c not in added])
+    last = light.join(plan.select("key", "whole", "blocks"), "key").withColumn("place", _place(F.col("whole")))
+    last = last.select("key", "place", "n", F.floor(F.col("place") * F.col("blocks")).alias("block"))
+    parts = plan.select(
+        "key", "rest", (F.col("tokens") / F.col("docs")).alias("mean"), F.lit(-1.0).alias("end"), F.lit(True).alias("open"),
+        F.array().cast("array<struct<end:double,most:double>>").alias("parts"),
+    )
+    parts = stored(parts, "mix-parts")
+    while not parts.where("open").isEmpty():
+        ahead = last.join(parts.where("open").select("key", "rest", "end"), "key").where("place > end and n <= rest")
+        blocks = ahead.groupBy("key", "block", "rest").agg(F.sum("n").alias("n"))
+        through = F.sum("n").over(Window.partitionBy("key").orderBy("block"))
+        ending = blocks.withColumn("before", through - F.col("n")).where("before <= rest and before + n > rest")
+        inside = ahead.join(ending.select("key", "block", "before"), ["key", "block"])
+        # Rows of one place are peers of one frame, so they are in or out together.
+        so_far = F.sum("n").over(Window.partitionBy("key", "block").orderBy("place"))
+        over = inside.withColumn("through", F.col("before") + so_far).where("through > rest")
+        first = over.groupBy("key", "place").agg((F.first("through") - F.sum("n")).alias("used"))
+        first = first.groupBy("key").agg(F.min(F.struct("place", "used")).alias("x")).select("key", F.col("x.place").alias("next"), "x.used")
+        left = F.col("rest") - F.coalesce("used", F.lit(0))
+        # It ends when less than a document of mean length is left, or all further documents fit.
+        more = F.col("open") & F.col("next").isNotNull() & (left >= F.col("mean"))
+        part = F.struct(F.coalesce("next", F.lit(2.0)).alias("end"), F.col("rest").alias("most"))
+        parts = stored(parts.join(first, "key", "left").select(
+            "key", left.alias("rest"), "mean", F.coalesce("next", "end").alias("end"), more.alias("open"),
+            F.when(F.col("open"), F.concat("parts", F.array(part))).otherwise(F.col("parts")).alias("parts"),
+        ), "mix-parts")
+    return parts.select("key", "parts")
+
+
+def _mix(docs: DataFrame, budget: float, repetitions: float, entropy: float | None, seed: int) -> DataFrame:
+    """Every reading of a document: ``doc``, all its columns, with ``pass``, ``position``, ``weight`` and ``exponent``."""
     identity = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     light = stored(docs.select(_source_key().alias("key"), identity.alias("identity"), count_tokens().alias("n")), "mix-sizes")
     sizes = light.groupBy("key").agg(F.sum("n").alias("tokens"), F.count("*").alias("docs")).where("tokens > 0")
@@ -118,26 +141,46 @@ def mix_sources(
         .withColumn("blocks", F.ceil(F.col("docs") / BLOCK_DOCS)),
         "mix-plan",
     )
-
-    last = light.join(plan.select("key", "whole", "rest", "blocks"), "key").withColumn("place", _place(F.col("whole")))
-    last = last.withColumn("block", F.floor(F.col("place") * F.col("blocks")))
-    blocks = last.groupBy("key", "block", "rest").agg(F.sum("n").alias("n"))
-    through = F.sum("n").over(Window.partitionBy("key").orderBy("block"))
-    ending = blocks.withColumn("before", through - F.col("n")).where("before <= rest and before + n > rest")
-    inside = last.join(ending.select("key", "block", "before"), ["key", "block"])
-    # Rows of one place are peers of one frame, so they are in or out together.
-    so_far = F.sum("n").over(Window.partitionBy("key", "block").orderBy("place"))
-    ends = inside.withColumn("through", F.col("before") + so_far).where("through > rest").groupBy("key").agg(F.min("place").alias("end"))
-    plan = stored(plan.join(ends, "key", "left"), "mix-ends")
-
-    rows = docs.withColumns({"_key": _source_key(), "identity": identity})
-    rows = rows.join(plan.select(F.col("key").alias("_key"), "whole", "end", "quota", "tokens", "weight", "exponent"), "_key")
-    more = (_place(F.col("whole")) < F.coalesce("end", F.lit(2.0))).cast("long")
-    passes = F.col("whole") + more
+    plan = stored(plan.join(_last_passes(light, plan), "key"), "mix-plan")
+
+    rows = docs.select(F.struct("*").alias("doc"), _source_key().alias("key"), identity.alias("identity"))
+    rows = rows.join(plan.select("key", "whole", "parts", "quota", "tokens", "weight", "exponent"), "key")
+    place = _place(F.col("whole"))
+    part = F.get(F.filter("parts", lambda p: p["end"] >= place), F.lit(0))
+    more = (place < part["end"]) & (count_tokens("doc.text") <= part["most"])
+    passes = F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")
     numbers = F.when(passes > 0, F.sequence(F.lit(0).cast("long"), passes - 1))
     read = rows.withColumn("pass", F.explode(numbers))
     position = (F.col("pass") + _place(F.col("pass"))) * F.col("tokens") / F.col("quota")
-    return read.withColumn("position", F.least(F.lit(1.0), position)).select(*docs.columns, *added)
+    return read.select("doc", "pass", F.least(F.lit(1.0), position).alias("position"), "weight", "exponent")
+
+
+def mix_sources(
+    docs: DataFrame, budget: float = 1.0, repetitions: float = 2.0, entropy: float | None = None, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs`` that make up the mix, once for each time they are read.
+
+    Added columns: ``pass`` (0 for a source's first), ``position`` (0 to 1;
+    ordering by it interleaves the sources in their weights), ``weight`` of the
+    source and ``exponent``; columns of these names give way. ``budget`` is the
+    mix's size as a multiple of all tokens. In a source's last pass, a document
+    that would exceed its quota is skipped, so each source that has enough other
+    documents is short of its quota by less than one of them.
+    Documents without tokens take part at no cost, unless their whole source
+    has none: it has no weight and is left out. Rows alike in ``doc_id`` and
+    ``text`` are taken together, and count together. A null source is a source
+    of its own; an empty table gives an empty mix.
+    """
+    added = ("pass", "position", "weight", "exponent")
+    mix = _mix(docs, budget, repetitions, entropy, seed)
+    return mix.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def in_mixed_order(docs: DataFrame, budget: float = 1.0, repetitions: float = 2.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
+    """``docs`` as ``mix_sources`` reads them, ordered by position, with their own columns and no others."""
+    mix = _mix(docs, budget, repetitions, entropy, seed)
+    ordered = mix.select("doc", "position").repartitionByRange("position").sortWithinPartitions("position")
+    return ordered.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@
 3. Texts that agree in all registers of a band become candidates. Each is only
    linked to the first of its band, and connected components of these links
    are the groups of candidates.
-4. Every pair within such a group is verified by its exact weighted Jaccard
+4. Within such a group, texts are verified by their exact probability Jaccard
    similarity, in tasks of bounded size; large groups are split into blocks
    that meet pair by pair. Only the links that join texts are returned.
 """
@@ -111,74 +111,103 @@ def band_keys(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(keys, "node binary, keys array<long>")
 
 
+def probability_jaccard(one: tuple[np.ndarray, np.ndarray], text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+    """Exact probability Jaccard similarity of one text to each of ``n_texts`` others.
+
+    ``one`` has sorted shingles and their weights; the others' are given in a
+    row, with the text that each belongs to. It is the sum, over the shingles i
+    of both texts, of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
+    """
+    x_all = one[1] / one[1].sum()
+    y_all = weight / np.bincount(text, weights=weight, minlength=n_texts)[text]
+    at = np.minimum(np.searchsorted(one[0], shingle), len(one[0]) - 1)
+    both = one[0][at] == shingle
+    text, x, y = text[both], x_all[at[both]], y_all[both]
+    # In the order of y / x, a shingle counts x_j / x_i up to its own place and y_j / y_i behind it.
+    order = np.lexsort((y / x, text))
+    text, x, y = text[order], x[order], y[order]
+    sums = np.stack([np.bincount(text, weights=v, minlength=n_texts) for v in (x, y)])
+    x_before, y_before = (np.cumsum(v) - v - (np.cumsum(s) - s)[text] for v, s in zip((x, y), sums, strict=True))
+    total = (1 - sums[0][text] + x_before) / x + (1 - y_before) / y
+    return np.bincount(text, weights=1 / total, minlength=n_texts)
+
+
 def verified_links(group: pa.Table, threshold: float) -> pa.Table:
-    """Links of a spanning forest over the texts of ``group`` whose exact similarity reaches ``threshold``.
+    """Links that join all texts of ``group`` whose exact similarity reaches ``threshold``, directly or through others.
 
-    Shared shingles are counted by products of occurrence matrices, a few
-    thousand columns at a time; shingles of a single text only count for its size.
+    The first text leads: all texts near it are linked to it, and are done. One
+    minus the similarity is a metric, so a text left may be near one that is
+    done only if it is within twice the distance of the leader; it is linked to
+    the first of these that it is near. Then the first text left leads.
     """
     nodes = group.column("node").to_pylist()
-    sets = [np.frombuffer(x, dtype=np.uint32) for x in group.column("shingles").to_pylist()]
-    sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    row = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    values, row = values[order], row[order]
-    column = np.cumsum(np.diff(values, prepend=values[:1]) != 0)
-    shared = np.bincount(column)[column] > 1
-    column, row = column[shared], row[shared]
-    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(sets), width), dtype=np.float32)
-        part[row[low:high], column[low:high] - start] = 1
-        common += part @ part.T
-    near = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-    np.fill_diagonal(near, True)
-    least, before = np.arange(len(sets)), None
-    while before is None or (least != before).any():
-        before = least
-        least = np.where(near, least[None, :], len(sets)).min(axis=1)
-        least = least[least]
-    linked = np.flatnonzero(least != np.arange(len(sets)))
-    columns = [pa.array([nodes[i] for i in who], pa.binary()) for who in (linked, least[linked])]
+    sets = [(np.frombuffer(s, dtype=np.uint32), np.frombuffer(w, dtype=np.uint32).astype(np.float64))
+            for s, w in zip(group.column("shingles").to_pylist(), group.column("weights").to_pylist(), strict=True)]
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        sizes = [len(sets[i][0]) for i in others]
+        joined = (np.concatenate([sets[i][k] for i in others]) for k in (0, 1))
+        return probability_jaccard(sets[one], np.repeat(np.arange(len(others)), sizes), *joined, len(others)) + 1e-9
+
+    left, links = np.arange(len(sets)), []
+    while len(left) > 1:
+        leader, left = left[0], left[1:]
+        alike = near(leader, left)
+        done = left[alike >= threshold]
+        links += [(i, leader) for i in done]
+        # Those furthest from the leader are the likeliest to be near a text that is not.
+        done = done[np.argsort(alike[alike >= threshold])]
+        for i in left[(alike < threshold) & (alike >= 2 * threshold - 1)]:
+            for start in range(0, len(done), 64):
+                found = np.flatnonzero(near(i, done[start : start + 64]) >= threshold)
+                if len(found):
+                    links.append((i, done[start + found[0]]))
+                    break
+        left = left[alike < threshold]
+    columns = [pa.array([nodes[link[k]] for link in links], pa.binary()) for k in (0, 1)]
     return pa.Table.from_arrays(columns, ["a", "b"])
 
 
-def occurrence_sets(texts: DataFrame) -> DataFrame:
-    """Each text's shingles as sorted 32-bit hashes, a shingle's second occurrence being another one than its first."""
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """Each text's different shingles as sorted 32-bit hashes, and how often each occurs."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch, "text", 2_000_000):
                 text, shingle, weight = weighted_shingles(part.column("text"))
-                number = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
-                value = mixed(np.repeat(shingle, weight) + mixed(number.astype(np.uint64))) >> np.uint64(32)
-                ends = np.cumsum(np.bincount(np.repeat(text, weight), minlength=part.num_rows))[:-1]
-                packed = [np.unique(x).astype(np.uint32).tobytes() for x in np.split(value, ends)]
+                value = text.astype(np.uint64) << np.uint64(32) | mixed(shingle) >> np.uint64(32)
+                value, where = np.unique(value, return_inverse=True)
+                weight = np.bincount(where, weights=weight, minlength=len(value)).astype(np.uint32)
+                ends = np.searchsorted(value, np.arange(1, part.num_rows, dtype=np.uint64) << np.uint64(32))
+                packed = [[x.tobytes() for x in np.split(v, ends)] for v in (value.astype(np.uint32), weight)]
                 others = [c for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*map(part.column, others), pa.array(packed, pa.binary())], [*others, "shingles"])
+                columns = [*map(part.column, others), *(pa.array(x, pa.binary()) for x in packed)]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "shingles", "weights"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInArrow(sets, f"{kinds}, shingles binary")
+    return texts.mapInArrow(sets, f"{kinds}, shingles binary, weights binary")
 
 
-def near_copy_classes(
-    docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_rows: int = BAND_ROWS
-) -> DataFrame:
+def near_copy_classes(docs: DataFrame, **parameters) -> DataFrame:
     """The class of equal and nearly equal documents that each document belongs to.
 
     Returns ``doc_id`` and ``class_id``, the smallest ``doc_id`` of the class,
-    for every row. Two texts are linked if the weighted Jaccard similarity of
+    for every row. Two texts are linked if the probability Jaccard similarity of
     their shingles of five words is at least ``similarity``, and a class holds
     all documents that links connect. Equal texts are always in one class,
     also empty ones; a document without a text is a class of its own. Texts
     without words have no near copies but equal ones. Repeated rows give
     repeated rows. Other columns are not read. A pair of exactly 0.8 becomes
-    a candidate with probability 0.998, a closer one more surely.
+    a candidate with probability 0.998, a closer one more surely. Parameters:
+    ``similarity``, and ``bands`` and ``band_rows`` of the signatures.
     """
+    return _classes(docs, **parameters).select("doc_id", "class_id")
+
+
+def _classes(
+    docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_rows: int = BAND_ROWS
+) -> DataFrame:
+    """``near_copy_classes`` with ``node``, the digest of a text, and ``leads``, whether it is the one to keep of its class."""
     texts = docs.select("doc_id", "text").withColumn("node", F.unhex(F.md5("text")))
     members = stored(texts.select("doc_id", "node"), "document-keys")
     keys = stored(band_keys(texts, bands, band_rows).dropDuplicates(["node"]), "band-keys")
@@ -197,10 +226,10 @@ def near_copy_classes(
     asked = firsts.select("doc_id", F.col("node").alias("wanted"), "component", "blocks", "block")
     same = texts["doc_id"].eqNullSafe(asked["doc_id"]) & (F.col("node") == F.col("wanted"))
     rows = texts.join(asked.hint("shuffle_hash"), same)
-    sets = occurrence_sets(rows.select("node", "text", "component", "blocks", "block"))
+    sets = shingle_sets(rows.select("node", "text", "component", "blocks", "block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     meeting = sets.withColumn("other", other).select(
-        "node", "shingles", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        "node", "shingles", "weights", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
     links = meeting.groupBy("component", "low", "high").applyInArrow(
         lambda group: verified_links(group, similarity), "a binary, b binary"
@@ -208,24 +237,30 @@ def near_copy_classes(
     classes = connected_components(links)
 
     found = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = found.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    least = found.groupBy("component").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "node"))).alias("least"))
     return found.join(least, "component", "left").select(
-        "doc_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
+        "doc_id",
+        "node",
+        F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("class_id"),
+        (F.col("component").isNull() | (F.struct("doc_id", "node") == F.col("least"))).alias("leads"),
     )
 
 
 def one_of_each_class(docs: DataFrame, **parameters) -> DataFrame:
     """``docs`` with one document of each class of near copies: the one with the smallest ``doc_id``.
 
-    All columns stay. Rows that repeat the kept ``doc_id`` of a class count as
-    copies, and one of them stays. Documents without a ``doc_id`` stay.
+    All columns stay. Rows alike in ``doc_id`` and text count as copies, and one
+    of them stays; different texts under one ``doc_id`` are judged each by
+    itself. Documents without a ``doc_id`` or without a text stay.
     """
-    classes = stored(near_copy_classes(docs, **parameters), "near-copy-classes")
-    kept = classes.where("doc_id = class_id").groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated"))
+    classes = stored(_classes(docs, **parameters), "near-copy-classes")
+    kept = classes.where("leads and doc_id is not null and node is not null").groupBy("doc_id", "node").agg((F.count("*") > 1).alias("repeated"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.unhex(F.md5("text")).alias("node"))
     # Kept ids grow with the documents: a shuffled join at every size, which needs no sorting of texts.
-    chosen = docs.join(kept.hint("shuffle_hash"), "doc_id")
-    once = chosen.where("not _repeated").unionByName(chosen.where("_repeated").dropDuplicates(["doc_id"]))
-    return once.drop("_repeated").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    chosen = rows.join(kept.hint("shuffle_hash"), ["doc_id", "node"])
+    once = chosen.where("not repeated").unionByName(chosen.where("repeated").dropDuplicates(["doc_id", "node"]))
+    own = [F.col("doc")[c].alias(c) for c in docs.columns]
+    return once.select(*own).unionByName(docs.where("doc_id is null or text is null"))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

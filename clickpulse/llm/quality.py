@@ -227,7 +227,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose quality is predicted to be bad."""
+    """``docs`` without the documents whose quality is predicted to be bad.
+
+    Null texts count as empty ones. Without labels every document scores one
+    half and stays. Repeated rows and all columns stay as they are; an empty
+    table stays empty.
+    """
     inner, back = kept_aside(docs, ("score", "predicted"))
     found = score_quality(inner, quality_model(docs, labels))
     return found.where("predicted = 1").select(inner.columns).withColumnsRenamed(back)

@@ -21,9 +21,10 @@ def words(seed, n):
 
 
 def similarity(a, b):
-    sets = [Counter(tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))) for t in (a, b)]
-    common = sum((sets[0] & sets[1]).values())
-    return common / (sum(sum(s.values()) for s in sets) - common)
+    """Probability Jaccard similarity of two lists of words, as it is defined."""
+    x, y = (Counter(tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))) for t in (a, b))
+    every = x.keys() | y.keys()
+    return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in every) for i in x.keys() & y.keys())
 
 
 def test_near_copies_equal_brute_force(spark):
@@ -36,19 +37,21 @@ def test_near_copies_equal_brute_force(spark):
                 text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
             texts[group * 100 + copy] = text
     expected = {i: i for i in texts}
+    near = [(a, b) for a in texts for b in texts if a // 100 == b // 100 and a < b and similarity(texts[a], texts[b]) >= 0.8]
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if a // 100 == b // 100 and expected[a] != expected[b] and similarity(texts[a], texts[b]) >= 0.8:
-                    expected[a] = expected[b] = min(expected[a], expected[b])
+        for a, b in near:
+            expected[a] = expected[b] = min(expected[a], expected[b])
     rows = [(i, " ".join(t), "x") for i, t in texts.items()]
+    # The same text twice over has the same shares of shingles; two texts may share an id.
+    rows += [(6000, " ".join(texts[0] * 2), "x"), (6001, " ".join(words(77, 90)), "x"), (6001, " ".join(words(78, 90)), "x")]
+    expected |= {6000: 0, 6001: 6001}
     rows += [(5000, "", "x"), (5001, "", "x"), (5002, None, "x"), (5003, None, "x"), (5004, "a b", "x"), (5005, "a b", "x"), (5005, "a b", "x")]
     expected |= {5000: 5000, 5001: 5000, 5002: 5002, 5003: 5003, 5004: 5004, 5005: 5004}
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
     found = near_copies.near_copy_classes(docs).collect()
     assert len(found) == len(rows) and {r.doc_id: r.class_id for r in found} == expected
     kept = near_copies.one_of_each_class(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted([*set(expected.values()), 6001])
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
@@ -188,6 +191,28 @@ def test_mix_meets_weights_and_limits(spark):
     assert "empty" not in set(mix["source"]) and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_long_document_does_not_end_a_pass(spark):
+    # In either source, one document is longer than what is left of the quota for the second pass.
+    rows = [(i, "a b c d e", "a") for i in range(1000)] + [(5000 + i, "a b c d e " * (2000 if i == 7 else 1), "b") for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        mix = mixing.mix_sources(docs, budget=0.8, seed=seed).toPandas()
+        for source, rows_read in mix.groupby("source"):
+            quota = rows_read["weight"].iloc[0] * 0.8 * 27495
+            read = rows_read["text"].str.split().str.len().sum()
+            assert quota - 12 <= read <= quota + 1e-6, (source, quota, read)
+
+
+def test_mixed_order_interleaves_sources(spark):
+    rows = [(i, "a b", "ab"[i % 2], 1, 2, 3, 4, 5, 6.0, 7) for i in range(400)]
+    kinds = "doc_id long, text string, source string, tokens int, quota int, whole int, weight int, identity int, position double, parts int"
+    docs = spark.createDataFrame(rows, kinds)
+    mix = mixing.in_mixed_order(docs)
+    read = [tuple(r) for r in mix.collect()]
+    assert mix.columns == docs.columns and sorted(read) == rows
+    assert 60 < sum(r[2] == "a" for r in read[:200]) < 140 and read != rows
+
+
 def test_mix_meets_entropy(spark):
     sizes = spark.createDataFrame([("=a", 900, 9), ("=b", 90, 9), ("=c", 10, 1)], "key string, tokens long, docs long")
     weights = [r.weight for r in mixing.mixing_plan(sizes, 1.0, 2.0, entropy=0.9).collect()]
