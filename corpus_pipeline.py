@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.llm.bpe import encode_and_decode
 from clickpulse.llm.language import in_known_language
-from clickpulse.llm.mixing import mix_sources
+from clickpulse.llm.mixing import in_mixed_order
 from clickpulse.llm.near_copies import one_of_each_class
 from clickpulse.llm.quality import of_good_quality
 from clickpulse.llm.storage import stored
@@ -32,8 +32,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Read each source as often as its weight asks for; a document that is read twice has two rows."""
-    return mix_sources(docs).select(docs.columns)
+    """Read each source as often as its weight asks for, in the mix's order; a document that is read twice has two rows."""
+    return in_mixed_order(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
