@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.labels import random_prefix, remove_random_prefix, salt_of
-from clickpulse.operators import ads, baskets, categories, ingest, pages, products, search, sessions, sketches, skew, users
+from clickpulse.operators import ads, baskets, categories, ingest, pages, products, search, session_facts, sessions, sketches, skew, users
 from clickpulse.operators.filters import filter_sessions
 from clickpulse.operators.sampling import hourly_quota as _hourly_quota
 from clickpulse.operators.sampling import sample_sessions
@@ -26,10 +26,11 @@ from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import default_task_id, load_task
 from clickpulse.plans.params import task_params as _task_params
 from clickpulse.sources.sinks import shared_dir
-from clickpulse.sources.tables import AD_CLICK_LOG
+from clickpulse.sources.tables import AD_CLICK_LOG, USER_ACTION_LOG
 from clickpulse.streaming import ads as stream_ads
 from clickpulse.streaming import ingest as stream_ingest
 from clickpulse.streaming import state as stream_state
+from clickpulse.streaming import totals as stream_totals
 
 CURRENT_PERIOD = (dt.date(2026, 3, 16), dt.date(2026, 3, 30))
 PREVIOUS_PERIOD = (dt.date(2026, 3, 1), dt.date(2026, 3, 15))
@@ -106,6 +107,19 @@ def session_summary(spark, folder) -> DataFrame:
     return _sessions(spark, folder)
 
 
+def session_fact_build(spark, folder) -> DataFrame:
+    """One wide row per session for dashboards, built from the typed log stored as a catalog table by session.
+
+    Both are catalog tables (``clickpulse_actions_<source>`` and
+    ``clickpulse_session_facts_<source>``); a rerun replaces them.
+    """
+    tag = _source_tag(folder)
+    actions, facts = f"clickpulse_actions_{tag}", f"clickpulse_session_facts_{tag}"
+    session_facts.store_actions_by_session(
+        _t(spark, folder).raw("user_visit_action"), actions, _out(spark, "tables", tag, "actions_by_session"))
+    return session_facts.build_session_facts(spark, actions, facts, _out(spark, "tables", tag, "session_facts"))
+
+
 def session_with_users(spark, folder) -> DataFrame:
     """Sessions of known users with age, profession, city and sex."""
     t = _t(spark, folder)
@@ -598,6 +612,16 @@ def area_product_clicks_stream(spark, folder) -> DataFrame:
     return stream_state.current_area_product_clicks(spark, table)
 
 
+def activity_running_totals(spark, folder) -> DataFrame:
+    """Running visit and spend totals per user and day, kept current by a stream of activity files."""
+    table, checkpoint = _stream_dirs(spark, folder, "activity_totals")
+    raw = stream_ingest.file_stream(spark, os.path.join(folder, "user_action_log.parque[t]"), USER_ACTION_LOG)
+    query = (raw.writeStream.foreachBatch(lambda b, i: stream_totals.add_activity(b, i, table))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stream_totals.read_running_totals(spark, table)
+
+
 def _ad_click_stream(spark, folder) -> DataFrame:
     return stream_ingest.file_stream(spark, os.path.join(folder, "ad_click_log.parque[t]"), AD_CLICK_LOG)
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from clickpulse.operators import ads, baskets, categories, ingest, pages, products, sampling, search, sessions, users
+from clickpulse.operators import ads, baskets, categories, ingest, pages, products, sampling, search, session_facts, sessions, users
 from clickpulse.plans import queries as Q
+from clickpulse.streaming import totals
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -61,6 +62,8 @@ CASES = {
     "unpaid_orders": (Q.unpaid_orders, baskets.UNPAID_ORDERS_SQL),
     "ad_purchase_attribution": (Q.ad_purchase_attribution, ads.AD_PURCHASE_ATTRIBUTION_SQL),
     "ad_click_blacklist": (Q.ad_click_blacklist, ads.AD_CLICK_BLACKLIST_SQL),
+    "session_fact_build": (Q.session_fact_build, session_facts.SESSION_FACTS_SQL),
+    "activity_running_totals": (Q.activity_running_totals, totals.RUNNING_TOTALS_SQL),
     "page_conversion_by_day": (Q.page_conversion_by_day, pages.PAGE_CONVERSION_BY_DAY_SQL),
 }
 
