@@ -9,9 +9,9 @@ repeats. Results go to change tables (``changes.py``).
   aggregation per ``session_id``.
 * Hourly session starts: per session, the earliest time; when a late row
   moves it, the old hour loses the session and the new hour gains it.
-* Page-pair rates: per session, its timed page views; a new row recomputes
-  the session's pairs and emits the difference, so a late row between two
-  others replaces their pair with two new ones.
+* Page-pair rates: per session and hour, its timed page views; a new row
+  recomputes the hour's pairs and emits the difference, so a late row between
+  two others replaces their pair with two new ones. Readers pair the hours.
 * Area product clicks: copies dropped by ``action_seq``, clicks joined to the
   fixed city table, then counted per area and product.
 """
@@ -23,7 +23,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -37,7 +37,7 @@ from clickpulse.operators.sessions import SESSION_COLUMNS
 from clickpulse.streaming.changes import FOLD_EVERY, fold_changes, latest_per_key, read_changes, summed, write_batch
 
 # Version of each job's state layout; a new version starts a new checkpoint.
-STATE_VERSIONS = {"session_summary": 2}
+STATE_VERSIONS = {"session_summary": 2, "page_pair_rates": 2}
 
 
 def change_sink(updates: DataFrame, path: str, checkpoint: str, schema: str,
@@ -144,57 +144,69 @@ def current_sessions_per_hour(spark: SparkSession, path: str) -> DataFrame:
 
 # page-pair rates ---------------------------------------------------------------
 
-PAIR_DELTA_SCHEMA = "kind string, a long, b long, delta long"
+PAIR_CHANGE_SCHEMA = "kind string, a long, b long, delta long, session_id string, hour string"
 
 
 def page_pair_moves(raw: DataFrame) -> DataFrame:
-    """Streaming deltas of page-pair counts and timed page views, per changed session."""
-    typed = type_actions(raw).where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-    timed = typed.select("session_id", "action_seq", time_text("action_time").alias("t"), "page_id")
+    """Streaming changes of page pairs and page views, an hour of a session at a time.
+
+    ``pair`` and ``view`` rows are deltas of counts. An ``edge`` row has the first
+    (``a``) and last page (``b``) of an hour of a session, by which readers pair the
+    hours. So the state of a session of any length holds an hour in each entry.
+    """
+    typed = type_actions(raw).where(
+        F.col("session_id").isNotNull() & F.col("action_time").isNotNull() & F.col("page_id").isNotNull())
+    text = time_text("action_time")
+    timed = typed.select("session_id", F.substring(text, 1, 13).alias("hour"), "action_seq", text.alias("t"), "page_id")
 
     # defined here so that they are shipped to the workers with the plan
-    def pairs_of(rows: dict) -> Counter:
-        ordered = sorted((t, seq, page) for seq, (t, page) in rows.items() if page is not None)
-        return Counter((ordered[i - 1][2], ordered[i][2]) for i in range(1, len(ordered)))
+    def pages_in_order(rows: dict) -> list:
+        return [page for _, _, page in sorted((t, seq, page) for seq, (t, page) in rows.items())]
 
     def pair_moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = {int(k): tuple(v) for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-        before = pairs_of(rows)
-        views = Counter()
+        before, views = pages_in_order(rows), Counter()
         for pdf in batches:
             for seq, t, page in zip(pdf["action_seq"], pdf["t"], pdf["page_id"]):
-                seq = int(seq)
-                if seq in rows:
-                    continue
-                page = None if pd.isna(page) else int(page)
-                rows[seq] = (t, page)
-                if page is not None:
-                    views[page] += 1
-        after = pairs_of(rows)
-        out = [("view", page, None, n) for page, n in views.items()]
-        for pair in set(before) | set(after):
-            d = after[pair] - before[pair]
-            if d:
-                out.append(("pair", pair[0], pair[1], d))
-        state.update((json.dumps({str(k): list(v) for k, v in rows.items()}),))
-        if out:
-            yield pd.DataFrame(out, columns=["kind", "a", "b", "delta"]).astype(
-                {"a": "Int64", "b": "Int64", "delta": "int64"})
-
-    return timed.groupBy("session_id").applyInPandasWithState(
-        pair_moves, PAIR_DELTA_SCHEMA, "rows string", "update", GroupStateTimeout.NoTimeout
+                if int(seq) not in rows:
+                    rows[int(seq)] = (t, int(page))
+                    views[int(page)] += 1
+        if not views:
+            return
+        after = pages_in_order(rows)
+        moves = Counter(zip(after, after[1:]))
+        moves.subtract(Counter(zip(before, before[1:])))
+        out = [("view", page, None, n, None, None) for page, n in views.items()]
+        out += [("pair", *pair, n, None, None) for pair, n in moves.items() if n]
+        if not before or (before[0], before[-1]) != (after[0], after[-1]):
+            out.append(("edge", after[0], after[-1], 0, *key))
+        state.update((json.dumps(rows),))
+        yield pd.DataFrame(out, columns=["kind", "a", "b", "delta", "session_id", "hour"]).astype(
+            {"a": "Int64", "b": "Int64", "delta": "int64"})
+
+    return timed.groupBy("session_id", "hour").applyInPandasWithState(
+        pair_moves, PAIR_CHANGE_SCHEMA, "rows string", "update", GroupStateTimeout.NoTimeout
     )
 
 
+def _folded_pairs(changes: DataFrame) -> DataFrame:
+    """Counts added up, and the newest edge of every hour of a session."""
+    edges = latest_per_key(changes.where(F.col("kind") == "edge"), ["session_id", "hour"])
+    return summed(changes.where(F.col("kind") != "edge"), ["kind", "a", "b"]).unionByName(edges, allowMissingColumns=True)
+
+
 def start_page_pair_rates(raw: DataFrame, path: str, checkpoint: str, fold_every: int = FOLD_EVERY) -> StreamingQuery:
-    return change_sink(page_pair_moves(raw), path, checkpoint, PAIR_DELTA_SCHEMA,
-                       lambda changes: summed(changes, ["kind", "a", "b"]), fold_every)
+    return change_sink(page_pair_moves(raw), path, checkpoint, PAIR_CHANGE_SCHEMA, _folded_pairs, fold_every)
 
 
 def current_page_pair_rates(spark: SparkSession, path: str) -> DataFrame:
-    changes = read_changes(spark, path, PAIR_DELTA_SCHEMA)
+    changes = _folded_pairs(read_changes(spark, path, PAIR_CHANGE_SCHEMA))
+    # The last page of an hour is followed by the first page of the session's next hour.
+    earlier = F.lag("b").over(Window.partitionBy("session_id").orderBy("hour"))
+    across = changes.where(F.col("kind") == "edge").select(earlier.alias("a"), F.col("a").alias("b"), F.lit(1).cast("long").alias("delta"))
+    inside = changes.where(F.col("kind") == "pair").select("a", "b", "delta")
     pairs = (
-        changes.where(F.col("kind") == "pair").groupBy(F.col("a").alias("from_page"), F.col("b").alias("to_page"))
+        inside.unionByName(across.where(F.col("a").isNotNull())).groupBy(F.col("a").alias("from_page"), F.col("b").alias("to_page"))
         .agg(F.sum("delta").alias("pair_count")).where(F.col("pair_count") > 0)
     )
     views = changes.where(F.col("kind") == "view").groupBy(F.col("a").alias("from_page")).agg(

@@ -1,6 +1,7 @@
 """Incremental jobs end with exactly the batch result, whatever the file split, and survive restarts."""
 
 import glob
+import json
 import os
 import shutil
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators import categories, pages, products, sessions
+from clickpulse.operators.ingest import normalize_actions
 from clickpulse.plans.catalog import Tables
 from clickpulse.sources.tables import AD_CLICK_LOG
 from clickpulse.streaming import ads as stream_ads
 from clickpulse.streaming import changes
 from clickpulse.streaming import ingest as stream_ingest
 from clickpulse.streaming import state as stream_state
+from tests.builders import actions
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -71,6 +74,18 @@ def test_sessions_per_hour_stream_equals_batch(spark, split_log, tmp_path):
     assert rows_of(stream_state.current_sessions_per_hour(spark, table)) == rows_of(expected)
 
 
+def test_page_pair_state_holds_an_hour_at_most(spark, tmp_path):
+    """A session of two days, made up for the test, is kept in entries of one hour."""
+    rows = [{"session_id": "s", "page_id": i % 7 + 1, "action_time": f"2026-03-{1 + i // 480:02d} {i // 20 % 24}:{i % 20:02d}:00"} for i in range(960)]
+    raw = actions(spark, rows)
+    raw.write.parquet(str(tmp_path / "in"))
+    table, ck = str(tmp_path / "pairs"), str(tmp_path / "ck")
+    stream_state.start_page_pair_rates(stream_ingest.action_stream(spark, str(tmp_path / "in")), table, ck).awaitTermination()
+    kept = spark.read.format("statestore").load(ck).selectExpr("value.groupState.rows AS rows").collect()
+    assert len(kept) == 48 and all(len(json.loads(r.rows)) == 20 for r in kept)
+    assert rows_of(stream_state.current_page_pair_rates(spark, table)) == rows_of(pages.page_pair_rates(normalize_actions(raw)))
+
+
 def test_page_pair_rates_stream_equals_batch(spark, split_log, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     _run_in_two_parts(spark, split_log, str(tmp_path), lambda raw: stream_state.start_page_pair_rates(raw, table, ck))
