@@ -130,22 +130,14 @@ def order_pay_id_lines(actions: DataFrame) -> DataFrame:
     """
     empty = F.array().cast("array<bigint>")
 
-    def lines(kind: str, cats: str, prods: str) -> DataFrame:
-        has = F.col(cats).isNotNull() | F.col(prods).isNotNull()
+    def lines(kind: str, cats: str, prods: str) -> F.Column:
         zipped = F.arrays_zip(F.coalesce(cats, empty).alias("c"), F.coalesce(prods, empty).alias("p"))
-        return actions.where(has).select(
-            "action_seq", "session_id", F.posexplode(zipped).alias("pos", "z")
-        ).select(
-            "action_seq",
-            F.lit(kind).alias("kind"),
-            (F.col("pos") + 1).cast("int").alias("position"),
-            "session_id",
-            F.col("z.c").alias("category_id"),
-            F.col("z.p").alias("product_id"),
-        )
-
-    return lines("order", "order_category_ids", "order_product_ids").unionByName(
-        lines("pay", "pay_category_ids", "pay_product_ids")
+        return F.transform(zipped, lambda z, i: F.struct(
+            F.lit(kind).alias("kind"), (i + 1).cast("int").alias("position"), z["c"].alias("category_id"), z["p"].alias("product_id")))
+
+    both = F.concat(lines("order", "order_category_ids", "order_product_ids"), lines("pay", "pay_category_ids", "pay_product_ids"))
+    return actions.select("action_seq", "session_id", F.explode(both).alias("x")).select(
+        "action_seq", "x.kind", "x.position", "session_id", "x.category_id", "x.product_id"
     )
 
 

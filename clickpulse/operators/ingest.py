@@ -10,6 +10,7 @@ run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,9 +160,10 @@ def action_log_quality_report(raw: DataFrame, cities: DataFrame, products: DataF
     """Count the raw action log's defects, one row per check, every check present.
 
     ``rows`` counts stored rows and ``repeated_rows`` the copies beyond the
-    first; the other checks count distinct ``action_seq``. Unknown-key checks
-    first count actions per key (map-side combined, so a hot user costs one
-    row per task) and only then meet the dimension, by an anti join.
+    first; the other checks count distinct ``action_seq``. The log is read once:
+    an action adds to the checks it fails, and to the number of actions of its
+    user, city and product. These are combined before they are shuffled, so a hot
+    user costs one row per task, and known keys are left out at the end.
     """
     per_seq = raw.groupBy("action_seq").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -173,34 +175,31 @@ def action_log_quality_report(raw: DataFrame, cities: DataFrame, products: DataF
     )
     t = parse_time("action_time")
     d = parse_date("date")
-    totals = per_seq.agg(
-        F.sum("copies").alias("rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.count_if(t.isNull()).alias("bad_action_time"),
-        F.count_if(d > F.to_date(t)).alias("late_filed"),
-        F.count_if(F.col("session_id").isNull()).alias("null_session"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("page_id").isNull()).alias("null_page"),
-        F.count_if(F.exists(F.array(*[_bad_list(c) for c in LIST_COLUMNS]), lambda b: b)).alias("bad_list"),
-    )
-
-    def unknown(key: str, dim: DataFrame, dim_key: str, name: str) -> DataFrame:
-        per_key = per_seq.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        missing = per_key.join(dim.select(F.col(dim_key).alias(key)).distinct(), key, "left_anti")
-        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("check_name"), "row_count"
-        )
-
-    own = [c for c in QUALITY_CHECKS if not c.startswith("unknown_")]
-    stacked = ", ".join(f"'{c}', cast(coalesce({c}, 0) as bigint)" for c in own)
-    report = totals.select(F.expr(f"stack({len(own)}, {stacked}) as (check_name, row_count)"))
-    for part in (
-        unknown("user_id", users, "user_id", "unknown_user"),
-        unknown("city_id", cities, "city_id", "unknown_city"),
-        unknown("click_product_id", products, "product_id", "unknown_product"),
-    ):
-        report = report.unionByName(part)
-    return report
+    fails = {
+        "rows": F.col("copies"),
+        "repeated_rows": F.col("copies") - 1,
+        "bad_action_time": t.isNull(),
+        "late_filed": d > F.to_date(t),
+        "null_session": F.col("session_id").isNull(),
+        "null_user": F.col("user_id").isNull(),
+        "null_page": F.col("page_id").isNull(),
+        "bad_list": F.exists(F.array(*[_bad_list(c) for c in LIST_COLUMNS]), lambda b: b),
+    }
+    keys = {"unknown_user": ("user_id", users), "unknown_city": ("city_id", cities), "unknown_product": ("click_product_id", products)}
+
+    def entry(name: str, key: F.Column, n: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("check_name"), key.cast("long").alias("key"), F.coalesce(n.cast("long"), F.lit(0)).alias("n"))
+
+    entries = [entry(name, F.lit(None), n) for name, n in fails.items()]
+    entries += [entry(name, F.col(key), F.col(key).isNotNull()) for name, (key, _) in keys.items()]
+    counted = per_seq.select(F.explode(F.filter(F.array(*entries), lambda e: e["n"] > 0)).alias("e")).groupBy("e.check_name", "e.key").agg(F.sum("e.n").alias("n"))
+    known = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(name).alias("check_name"), F.col("product_id" if dim is products else key).cast("long").alias("key"))
+        for name, (key, dim) in keys.items()
+    ])
+    every = raw.sparkSession.createDataFrame([(name, 0) for name in QUALITY_CHECKS], "check_name string, n long")
+    found = counted.join(known.distinct(), ["check_name", "key"], "left_anti").select("check_name", "n").unionByName(every)
+    return found.groupBy("check_name").agg(F.sum("n").alias("row_count"))
 
 
 # The same result as DuckDB SQL over the raw tables as views, for the tests -------------------------

@@ -22,6 +22,8 @@ def save_by_session(rows: DataFrame, table: str, path: str, buckets: int) -> Non
     rerun replaces the table and its files under ``path``.
     """
     writer = rows.write.bucketBy(buckets, "session_id").sortBy("session_id").mode("overwrite")
+    # The filter lets a look-up of a few sessions skip files and row groups within its buckets.
+    writer = writer.option("parquet.bloom.filter.enabled#session_id", "true")
     writer.option("path", path).format("parquet").saveAsTable(table)
 
 
@@ -37,6 +39,11 @@ def store_actions_by_session(raw: DataFrame, table: str, path: str, buckets: int
     save_by_session(type_actions(dealt.dropDuplicates(["session_id", "action_seq"])), table, path, buckets)
 
 
+def actions_of_sessions(stored: DataFrame, session_ids: list[str]) -> DataFrame:
+    """All actions of some sessions from a log stored by session: only the buckets that hold them are read."""
+    return stored.where(F.col("session_id").isin(session_ids))
+
+
 def session_facts(actions: DataFrame) -> DataFrame:
     """One row per session: its summary, entry and exit page, and how many actions of each kind it has.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +60,13 @@ def hot_keys(df: DataFrame, key: str, threshold: float = 0.05) -> DataFrame:
     Rows are counted per key before they are shuffled. At most
     ``1 / threshold`` keys can qualify, which bounds the result's size.
     """
-    known = df.where(F.col(key).isNotNull())
-    total = known.count()
-    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(threshold * total))
-    rows = [(r[key], r["n"] / total) for r in counts.collect()]
+    # One row per key, kept for the total and for the hot keys: the rows themselves are read once.
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        rows = [(r[key], r["n"] / total) for r in counts.where(F.col("n") >= F.lit(threshold * total)).collect()]
+    finally:
+        counts.unpersist()
     return df.sparkSession.createDataFrame(rows, f"{key} {df.schema[key].dataType.simpleString()}, share double")
 
 

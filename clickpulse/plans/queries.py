@@ -107,6 +107,15 @@ def session_summary(spark, folder) -> DataFrame:
     return _sessions(spark, folder)
 
 
+def _log_by_session(spark, folder) -> str:
+    """Store the typed log as a catalog table organised by session; returns its name."""
+    tag = _source_tag(folder)
+    name = f"clickpulse_actions_{tag}"
+    session_facts.store_actions_by_session(
+        _t(spark, folder).raw("user_visit_action"), name, _out(spark, "tables", tag, "actions_by_session"))
+    return name
+
+
 def session_fact_build(spark, folder) -> DataFrame:
     """One wide row per session for dashboards, built from the typed log stored as a catalog table by session.
 
@@ -114,10 +123,8 @@ def session_fact_build(spark, folder) -> DataFrame:
     ``clickpulse_session_facts_<source>``); a rerun replaces them.
     """
     tag = _source_tag(folder)
-    actions, facts = f"clickpulse_actions_{tag}", f"clickpulse_session_facts_{tag}"
-    session_facts.store_actions_by_session(
-        _t(spark, folder).raw("user_visit_action"), actions, _out(spark, "tables", tag, "actions_by_session"))
-    return session_facts.build_session_facts(spark, actions, facts, _out(spark, "tables", tag, "session_facts"))
+    path = _out(spark, "tables", tag, "session_facts")
+    return session_facts.build_session_facts(spark, _log_by_session(spark, folder), f"clickpulse_session_facts_{tag}", path)
 
 
 def session_with_users(spark, folder) -> DataFrame:
@@ -179,12 +186,16 @@ def segment_session_stats(spark, folder) -> DataFrame:
     return sessions.segment_session_stats(session_with_users(spark, folder))
 
 
-def session_detail(spark, folder) -> DataFrame:
-    """Raw actions of the sessions that lead the top categories, each action once."""
-    t = _t(spark, folder)
-    top = categories.top_categories(categories.category_metrics(t.actions), 10)
-    chosen = categories.top_sessions_per_category(t.actions, top, 10)
-    return reports.session_detail(t.actions, chosen)
+def session_detail(spark, folder, k: int = 10) -> DataFrame:
+    """Raw actions of the sessions that lead the top categories, each action once.
+
+    They are looked up in the log stored by session: ``k`` sessions of ``k``
+    categories are a small part of it at any size.
+    """
+    stored = spark.table(_log_by_session(spark, folder))
+    top = categories.top_categories(categories.category_metrics(stored), k)
+    chosen = categories.top_sessions_per_category(stored, top, k).select("session_id").distinct().collect()
+    return session_facts.actions_of_sessions(stored, [r.session_id for r in chosen]).select(*reports.DETAIL_COLUMNS)
 
 
 def session_duration_quantiles(spark, folder) -> DataFrame:
@@ -236,25 +247,25 @@ def category_session_clicks(spark, folder) -> DataFrame:
 
 def top_sessions_per_category(spark, folder) -> DataFrame:
     """For each of the 10 leading categories, its 10 sessions with most clicks."""
-    acts = _t(spark, folder).actions
+    acts = _t(spark, folder).actions_with("click_category_id", "order_category_ids", "pay_category_ids")
     top = categories.top_categories(categories.category_metrics(acts), 10)
-    return categories.top_sessions_per_category(acts, top, 10)
+    return categories.top_sessions_per_category(_t(spark, folder).actions_with("click_category_id"), top, 10)
 
 
 def order_pay_id_lines(spark, folder) -> DataFrame:
     """One row per position of every order and payment list, category and product side by side."""
-    return categories.order_pay_id_lines(_t(spark, folder).actions)
+    return categories.order_pay_id_lines(_t(spark, folder).actions_with(*ingest.LIST_COLUMNS))
 
 
 def salted_category_click_counts(spark, folder) -> DataFrame:
     """Clicks per category, counted in two salted stages."""
-    acts = _t(spark, folder).actions.withColumnRenamed("click_category_id", "category_id")
+    acts = _t(spark, folder).actions_with("click_category_id").withColumnRenamed("click_category_id", "category_id")
     return skew.salted_count(acts, "category_id", "action_seq", salts=10, name="click_count")
 
 
 def distinct_sessions_per_category_approx(spark, folder) -> DataFrame:
     """Estimated distinct sessions that clicked each category."""
-    acts = _t(spark, folder).actions.where(F.col("click_category_id").isNotNull())
+    acts = _t(spark, folder).actions_with("click_category_id")
     return sketches.approx_distinct(
         acts.withColumnRenamed("click_category_id", "category_id"), ["category_id"], "session_id", "sessions")
 
@@ -386,7 +397,8 @@ def skew_split_join(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     dims = t.users.select("user_id", "age", "professional", "city", "sex")
     sess = sessions.session_summary(t.actions_with("session_id")).where(F.col("user_id").isNotNull())
-    hot = skew.hot_keys(t.actions, "user_id", threshold=0.05)
+    # Copies of a few rows don't change which users are hot, so the raw log will do.
+    hot = skew.hot_keys(t.raw("user_visit_action").select("user_id"), "user_id", threshold=0.05)
     return skew.skew_split_join(sess, dims, "user_id", "session_id", hot, salts=100).select(
         *sessions.SESSION_COLUMNS, "age", "professional", "city", "sex")
 
@@ -440,7 +452,10 @@ def top_spend_growth(spark, folder) -> DataFrame:
 
 def cohort_first_week_actions(spark, folder) -> DataFrame:
     """First-week actions of users registered 2026-03-01..15."""
-    return users.cohort_first_week_actions(activity_with_users(spark, folder), *COHORT_RANGE)
+    t = _t(spark, folder)
+    # The first week of the last one to register ends six days after the range.
+    weeks = t.activity_in(COHORT_RANGE[0], COHORT_RANGE[1] + dt.timedelta(days=6))
+    return users.cohort_first_week_actions(users.activity_with_users(weeks, t.registrations), *COHORT_RANGE)
 
 
 def top_new_users_by_actions(spark, folder) -> DataFrame:

@@ -35,6 +35,20 @@ def test_day_filter_and_columns_reach_the_scan(spark):
     assert "search_keyword" not in scan and "order_category_ids" not in scan
 
 
+@pytest.mark.parametrize("name", ["top_sessions_per_category", "order_pay_id_lines", "salted_category_click_counts",
+                                  "distinct_sessions_per_category_approx", "cohort_first_week_actions"])
+def test_row_filters_reach_the_scan(spark, name):
+    logs = ("/user_visit_action.parquet", "/user_action_log.parquet")
+    plan = plan_of(getattr(Q, name)(spark, data_dir("odd")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and any(log in line for log in logs)]
+    assert scans and all("PushedFilters: []" not in line for line in scans)
+
+
+@pytest.mark.parametrize("query", ["order_pay_id_lines"])
+def test_the_log_is_read_once(spark, query):
+    assert plan_of(getattr(Q, query)(spark, data_dir("odd"))).count("FileScan parquet") == 1
+
+
 def test_per_group_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_of(Q.top_sessions_per_category(spark, data_dir("odd")))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from clickpulse.operators import session_facts, sessions, users
 from clickpulse.plans import queries
 from clickpulse.plans.catalog import Tables
@@ -21,6 +23,15 @@ def test_session_jobs_on_the_stored_log_do_not_shuffle_it(spark, scratch):
     for job in (sessions.session_summary(stored), session_facts.session_facts(stored), stored.join(facts, "session_id")):
         assert "hashpartitioning" not in plan_of(job)
     assert rows_of(sessions.session_summary(stored)) == rows_of(queries.session_summary(spark, data_dir("odd")))
+    one = stored.select("session_id").first().session_id
+    found = session_facts.actions_of_sessions(stored, [one])
+    # The plan names the buckets only for a scan that keeps them apart; others skip the same files.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        assert "SelectedBucketsCount: 1 out of 4" in plan_of(session_facts.actions_of_sessions(stored, [one]))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert rows_of(found) == rows_of(tables.actions.where(F.col("session_id") == one).select(found.columns))
     assert facts.count() == facts.select("session_id").distinct().count()
 
 
