@@ -31,7 +31,8 @@ PERIOD = 64 * BITS
 CHARACTERS = 256
 SHORTEST_WALK = 2048
 MOST_WALKS = 4096
-BANDS_AT_ONCE = 12
+BANDS_AT_ONCE = 6
+SLICES = 4
 
 
 class SharedWalk:
@@ -110,7 +111,7 @@ def with_follower(docs: DataFrame) -> DataFrame:
     else:
         rows = rows.withColumn("_bucket", F.lit(0.0))
     rows = rows.select("doc_id", "text", (-F.col("_bucket")).cast("int").alias("bucket"))
-    firsts = rows.groupBy("bucket").agg(F.max(F.struct("doc_id", "text")).alias("first"))
+    firsts = stored_alone(rows.groupBy("bucket").agg(F.max(F.struct("doc_id", "text")).alias("first")), "first-texts")
     # One row per range, without its text.
     order = firsts.select("bucket").withColumn("one", F.lit(1))
     whole = Window.partitionBy("one").orderBy("bucket")
@@ -126,7 +127,7 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - third] + following[:third]
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, slices: int = 1) -> DataFrame:
     """Fingerprints of every whole text, of an edited one, and how alike they are.
 
     The edited text has its last third replaced by the beginning of the next
@@ -135,7 +136,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     ``edited_fingerprint`` (hexadecimal), ``near_edited`` and ``near_next``
     (likeness to the edited text's and the next document's). Null texts count
     as empty; empty texts are like each other and like nothing else. A single
-    document is followed by itself. Other columns are not read.
+    document is followed by itself. Other columns are not read. With several
+    ``slices``, the ranges of documents are worked off one part after another, so
+    that only that part of the texts is on disk between tasks at once.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +174,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         )
 
     order = [F.col("bucket"), F.col("tail"), F.col("doc_id").desc_nulls_last(), F.col("text").desc_nulls_last()]
-    ranged = with_follower(docs).repartition("bucket").sortWithinPartitions(*order)
-    return ranged.select("doc_id", "text", "tail").mapInArrow(
-        pairs,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
-    )
+    ranged = with_follower(docs)
+
+    def part(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket").sortWithinPartitions(*order).select("doc_id", "text", "tail").mapInArrow(
+            pairs,
+            "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double",
+        )
+
+    if slices == 1:
+        return part(ranged)
+    parts = [stored_alone(part(ranged.where(F.pmod("bucket", F.lit(slices)) == i)), "fingerprints") for i in range(slices)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def packed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -188,11 +198,12 @@ def packed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def banding(texts: int, least: float) -> tuple[int, int]:
     """Bits of a band and number of bands for so many texts.
 
-    A band has about as many different values as there are texts, so that the
-    unrelated ones in a bucket stay few at every size. There are enough bands
-    for two texts just ``least`` alike to miss all of them once in 2,000 times.
+    A bucket has about 16 unrelated texts at every size: comparing these costs
+    less than moving texts for the further bands that longer keys would need.
+    There are enough bands for two texts just ``least`` alike to miss all of them
+    once in 2,000 times.
     """
-    bits = min(48, max(8, math.ceil(math.log2(max(texts, 2))) - 2))
+    bits = min(48, max(8, math.ceil(math.log2(max(texts, 2))) - 4))
     equal = (1 - math.acos(least) / math.pi) ** bits
     return bits, math.ceil(math.log(1 / 2000) / math.log1p(-equal))
 
@@ -322,6 +333,6 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``class_id`` is the smallest ``doc_id`` among the documents that are similar, directly or through others.
     """
-    prints = stored_alone(fingerprint_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")), "fingerprints")
+    prints = fingerprint_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), SLICES)
     classes = fingerprint_classes(prints).select("node", "class_id")
     return prints.withColumn("node", _node()).join(classes, "node", "left").select(*prints.columns, "class_id")
