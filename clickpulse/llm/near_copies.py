@@ -33,7 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 6
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 500
+COMPARED_SHINGLES = 100_000
 HASH_BITS = np.uint64(48)
 
 
@@ -141,13 +142,24 @@ def verified_links(group: pa.Table, threshold: float) -> pa.Table:
     the first of these that it is near. Then the first text left leads.
     """
     nodes = group.column("node").to_pylist()
-    sets = [(np.frombuffer(s, dtype=np.uint32), np.frombuffer(w, dtype=np.uint32).astype(np.float64))
-            for s, w in zip(group.column("shingles").to_pylist(), group.column("weights").to_pylist(), strict=True)]
+    sets = [
+        tuple(np.frombuffer(x, dtype=np.uint32) for x in pair)
+        for pair in zip(group.column("shingles").to_pylist(), group.column("weights").to_pylist(), strict=True)
+    ]
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
-        sizes = [len(sets[i][0]) for i in others]
-        joined = (np.concatenate([sets[i][k] for i in others]) for k in (0, 1))
-        return probability_jaccard(sets[one], np.repeat(np.arange(len(others)), sizes), *joined, len(others)) + 1e-9
+        found, start = np.zeros(len(others)), 0
+        ends = np.cumsum([len(sets[i][0]) for i in others])
+        # Some texts at a time: what a comparison needs does not grow with the group.
+        while start < len(others):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + COMPARED_SHINGLES, side="right")))
+            some = others[start:stop]
+            text = np.repeat(np.arange(len(some)), [len(sets[i][0]) for i in some])
+            joined = (np.concatenate([sets[i][k] for i in some]) for k in (0, 1))
+            found[start:stop] = probability_jaccard(sets[one], text, *joined, len(some)) + 1e-9
+            start = stop
+        return found
 
     left, links = np.arange(len(sets)), []
     while len(left) > 1:
