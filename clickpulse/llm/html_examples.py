@@ -67,6 +67,8 @@ OTHERS = [
     '<div class="search login"><p>[]</p></div>',
     '<div class="comments"><h3>[]</h3><div class="comment"><p>{}</p></div><div class="comment"><p>{} {}</p></div></div>',
     '<section id="comments"><ol class="comment-list"><li class="comment"><p>{}</p></li></ol></section>',
+    '<section class="comments"><h2>[]</h2><p>{}</p><p>{}</p></section>',
+    '<section class="comments"><ul><li><p>{}</p></li><li>{}</li></ul></section>',
     '<div class="reader-comments discussion replies"><article class="comment reply"><p>{}</p></article></div>',
     f'<div class="related recommended more">{LINKS}</div>',
     '<div class="share social"><a href=x>[]</a> <a href=x>[]</a></div>',
@@ -74,7 +76,7 @@ OTHERS = [
 ]
 
 
-def labelled_pages(number: int = 120, seed: int = 3) -> list[str]:
+def labelled_pages(number: int = 160, seed: int = 3) -> list[str]:
     """``number`` pages with their articles marked."""
     rng = random.Random(seed)
     few = lambda: " ".join(rng.choices(WORDS, k=rng.randint(1, 5))).capitalize()
@@ -92,6 +94,8 @@ def labelled_pages(number: int = 120, seed: int = 3) -> list[str]:
         inner = ["<h1 data-main>[]</h1>"] * (i % 4 > 0) + rng.choices(ARTICLE, k=rng.randint(1, 7))
         if i % 3 == 0:
             inner.insert(rng.randint(1, len(inner)), rng.choice(OTHERS))
+        if i % 5 == 0:
+            inner.append(rng.choice([part for part in OTHERS if "comment" in part]))
         around = rng.sample(OTHERS, k=rng.randint(2, 7))
         around.insert(rng.randint(0, len(around)), FRAMES[i % len(FRAMES)].replace("{}", "".join(inner)))
         pages.append(f"<html><body>{''.join(map(filled, around))}</body></html>")

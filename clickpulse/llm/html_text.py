@@ -30,8 +30,11 @@ BLOCKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 UNSEEN = frozenset(
-    "head script style noscript template title textarea select button option svg math iframe object canvas audio video".split()
+    "head script style noscript template title textarea select button option svg annotation iframe object canvas audio video".split()
 )
+# What a head may hold; anything else begins the body. Elements of the second kind have no content.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript object script style template title".split())
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("html body table ul ol dl menu td th".split())
@@ -55,6 +58,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.text = Page(), [], []
+        self.depths: dict[str, list[int]] = {}
         self.hidden, self.links = [], 0
         self._enter("html", [])
 
@@ -65,6 +69,7 @@ class _TreeBuilder(HTMLParser):
             if name in ("class", "id", "role") and value:
                 for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()):
                     found |= {f"word={word}", f"begins={word[:5]}"}
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, len(page.parent)))
         page.parent.append(parent)
         page.features.append(found)
@@ -80,22 +85,20 @@ class _TreeBuilder(HTMLParser):
 
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
         """End the innermost open element of ``tags`` and all in it, unless one of ``within`` is in between."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                self._flush()
-                del self.open[depth:]
-                return
-            if self.open[depth][0] in within:
-                return
+        innermost = lambda names: max((self.depths[t][-1] for t in names if self.depths.get(t)), default=0)
+        depth = innermost(tags)
+        if depth > innermost(within - tags):
+            self._flush()
+            while len(self.open) > depth:
+                self.depths[self.open.pop()[0]].pop()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.hidden == ["head"] and tag not in IN_HEAD):
+            self.hidden = []
         if self.hidden or tag in UNSEEN:
-            if tag in UNSEEN and not (self.hidden and self.hidden[-1] != tag and tag == "option"):
+            if tag not in EMPTY:
                 self.hidden.append(tag)
-            if tag == "body":
-                self.hidden = []
-            else:
-                return
+            return
         if tag == "html":
             return
         if tag == "br":
@@ -112,19 +115,27 @@ class _TreeBuilder(HTMLParser):
                 self._enter(tag, attributes)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag not in UNSEEN:
+        if tag not in UNSEEN and (not self.hidden or self.hidden == ["head"]):
             self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag) :]
-        elif tag == "a":
+            for depth in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[depth] == tag:
+                    del self.hidden[depth:]
+                    return
+            if not self.depths.get(tag) or tag == "html":
+                return
+            # The end of an element around what is hidden ends that, too.
+            self.hidden = []
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS and tag not in ("html", "body"):
             self._close({tag}, frozenset(("td", "th")) - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and not data.isspace():
+            self.hidden = []
         if self.hidden:
             return
         self.text.append(data)

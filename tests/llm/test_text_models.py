@@ -1,5 +1,7 @@
 """Language, quality and main-text models on small rows made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -103,6 +105,56 @@ three<br><p>Caf&eacute; &#8212; 5 &lt; 6.</p><script>x()</script></article>
 <div class="comments"><p>Nice article, thanks.</p></div><footer>&copy; site</footer>"""
 
 
+# Layouts that no training page has; the second of each pair is the article.
+LAYOUTS = [
+    (
+        """<body><div id=page><div id=masthead><a href=/>The Gazette</a></div><div class="post hentry"><h2 class=entry-title>Bees return</h2>
+        <div class=entry><p>Hives were full again this spring, said the keepers of the valley.</p><h3>Why now</h3>
+        <p>Rain came early and the clover flowered for longer than it did last year.</p></div>
+        <section class=comments><h4>Two replies</h4><p>What a lovely story, I saw them too.</p><p>So did I, by the mill.</p></section></div>
+        <div id=sidebar><h3>Archive</h3><ul><li><a href=a>May</a></li><li><a href=b>June</a></li></ul></div></div>""",
+        "Bees return\nHives were full again this spring, said the keepers of the valley.\nWhy now\n"
+        "Rain came early and the clover flowered for longer than it did last year.",
+    ),
+    (
+        """<body><header><nav><a href=/>Docs</a> <a href=/b>Blog</a></nav></header><div class=layout><nav class=toc><ol><li><a href=#a>Install</a></li></ol></nav>
+        <main role=main><article class=markdown><h1>Install</h1><p>Unpack the archive and run the installer from a shell.</p>
+        <pre>tar xf tool.tar</pre><ul><li>Needs a recent system.</li><li>Needs about a gigabyte of disk.</li></ul></article></main></div>
+        <footer><p>Made by volunteers, with thanks to all who sent patches.</p></footer>""",
+        "Install\nUnpack the archive and run the installer from a shell.\ntar xf tool.tar\nNeeds a recent system.\nNeeds about a gigabyte of disk.",
+    ),
+]
+
+
+@pytest.mark.parametrize("html, text", LAYOUTS)
+def test_main_text_of_other_layouts(html, text):
+    assert html_text.default_model().main_text(html) == text
+
+
+ARTICLE = "<article><h1>Tides</h1><p>The sea rises twice a day along the whole coast.</p>{}</article>"
+TIDES = "Tides\nThe sea rises twice a day along the whole coast."
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<head><title>T</title><meta charset=utf-8>{ARTICLE.format('')}", TIDES),
+        (ARTICLE.format("<div><button>Share</div><p>Boats wait for it in the harbour.</p>"), f"{TIDES}\nBoats wait for it in the harbour."),
+        (ARTICLE.format("<p>Its height is <math><mi>h</mi></math> metres at most.</p>"), f"{TIDES}\nIts height is h metres at most."),
+        (ARTICLE.format("<section class=comments><p>I have seen it, it is true.</p></section>"), TIDES),
+        (ARTICLE.format("<select><option>One<option>Two</select><p>It falls again.</p>"), f"{TIDES}\nIt falls again."),
+    ],
+)
+def test_main_text_of_untidy_pages(html, text):
+    assert html_text.default_model().main_text(html) == text
+
+
+def test_deeply_nested_page_takes_linear_time():
+    start = time.process_time()
+    assert len(html_text.parse("<div>" * 20_000 + "x" + "</div>" * 20_000).parent) == 20_001
+    assert time.process_time() - start < 2
+
+
 @pytest.mark.parametrize("html, text", [(PAGE, "A & B\nOne two three\nCafé — 5 < 6."), (None, ""), ("", ""), ("<nav>a</nav>", "")])
 def test_main_text_cases(spark, html, text):
     pages = spark.createDataFrame([(1, "u", html, "x")] * 2, "page_id long, url string, html string, text string")
