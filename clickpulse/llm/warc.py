@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.storage import new_folder, open_folder, stored
 
 PIECE = 1 << 20
+PAGES_TOGETHER = 50_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NAME = "urn:page:"
 
@@ -141,13 +142,19 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     ``page_id`` refers to the others' first; if none of them has one, all are
     stored whole. Rows that repeat the first's ``page_id`` are stored whole, too.
     Each task writes one stream, normalises it, and removes the stream.
+    Pages with equal payloads are never gathered: they are dealt into parts by
+    id and address, and each part learns which page is the first of all.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("_digest"))
-    firsts = rows.groupBy("_digest").agg(F.min("page_id").alias("first"))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(pages.count() // PAGES_TOGETHER + 1))
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("_digest"), part.alias("_part"))
+    parts = rows.groupBy("_digest", "_part").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    parts = stored(parts, "payload-digests")
+    repeated = parts.groupBy("_digest").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
+    firsts = parts.select("_digest", "_part").join(repeated.select("_digest", "first"), "_digest")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")) & (F.octet_length("html") >= least_bytes), F.col("first"))
-    linked = rows.join(firsts, "_digest").select("page_id", "url", "html", refers.alias("refers_to"))
+    linked = rows.join(firsts, ["_digest", "_part"], "left").select("page_id", "url", "html", refers.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = open_folder(folder)

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from clickpulse.llm import fingerprints, mixing, near_copies, neighbours, warc
 from clickpulse.llm.components import connected_components
@@ -148,7 +149,9 @@ def test_normalised_archive_reads_record_by_record():
         assert gzip.decompress(target.getvalue()[entry["offset"] :][: entry["length"]]) == whole
 
 
-def test_archives_keep_all_pages(spark):
+@pytest.mark.parametrize("together", [1, 50_000])
+def test_archives_keep_all_pages(spark, monkeypatch, together):
+    monkeypatch.setattr(warc, "PAGES_TOGETHER", together)
     rows = [(3, "u", "same"), (1, None, "same"), (2, "u", "é"), (4, "u", None), (5, "u", ""), (None, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = warc.new_folder(spark, "archives")
