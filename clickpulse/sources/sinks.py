@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster the setting must name shared storage. Only in local mode,
-    where every task runs on this machine, is a fresh local folder made and
-    used as the checkpoint folder when none is set.
+    On a cluster the setting must name shared storage; the session's own
+    checkpoint folder is a new one each time, in which a restarted job would
+    not find its earlier state. Only in local mode, where every task runs on
+    this machine, does that folder do, or a fresh one if none is set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store results")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
         base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
 
