@@ -78,7 +78,8 @@ def near_words(counts: DataFrame) -> DataFrame:
         # Where an edit fits several pieces, the first one counts: the rest from that piece on differs.
         first = (F.col("start") == 0) | (F.substring("a", F.col("start") + 1, F.char_length("a")) != F.substring("b", F.col("start") + longer + 1, F.char_length("b")))
         near = F.levenshtein("a", "b", 1) == 1
-        found = whole.join(other, "key").where(first & near)
+        # Each word makes many rows of a small file; going by the file's size, Spark would gather them all to broadcast them.
+        found = whole.join(other.hint("merge"), "key").where(first & near)
         return (found.where("a < b") if longer == 0 else found).select("a", "b", "n_a", "n_b")
 
     return pairs(0).unionByName(pairs(1))
@@ -104,7 +105,7 @@ def spelling_variants(counts: DataFrame, times: int = 10) -> DataFrame:
     best = F.min(F.struct((-F.col("m")).alias("m"), "other")).alias("best")
     near = pairs.select(both.alias("x")).select("x.*").groupBy("word").agg(F.count("*").alias("n_near"), best)
     usual = F.col("best.m") * -1 >= times * F.col("n")
-    words = counts.join(near, "word", "left").select(
+    words = counts.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(usual, F.col("best.other")).alias("form"), F.when(usual, -F.col("best.m")).alias("form_n"),
     )
@@ -114,8 +115,8 @@ def spelling_variants(counts: DataFrame, times: int = 10) -> DataFrame:
     roots = stored(words.where("form is not null").select("word", F.col("form").alias("root")), "word-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        moved = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return words.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return words.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -3,6 +3,7 @@
 import random
 
 from clickpulse.llm import spelling
+from tests.test_plans import plan_of
 
 
 def edits(word, letters):
@@ -57,3 +58,8 @@ def test_open_pieces_cover_a_word():
         pieces = spelling.open_pieces(length)
         assert [i for s, e in pieces for i in range(s, e)] == list(range(length))
         assert max(e - s for s, e in pieces) <= spelling.OPEN_CHARACTERS
+
+
+def test_pieces_of_words_are_never_broadcast(spark):
+    counts = spark.createDataFrame([("letters", 9), ("lettters", 2)], "word string, n long")
+    assert "Broadcast" not in plan_of(spelling.near_words(counts))
