@@ -47,11 +47,13 @@ def salted_join(
     """Join (inner or left) on ``key`` with every key spread over ``salts`` tasks.
 
     Each dimension row appears exactly once under each salt, so every fact
-    row meets its match exactly once whatever salt its row key hashes to.
+    row meets its match exactly once whatever salt its row key hashes to. The
+    copies are always shuffled: Spark estimates their size by the dimension's
+    file, and would gather ``salts`` times as much to broadcast it.
     """
     salted_fact = fact.withColumn("_salt", salt_of(row_key, salts))
     copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted_fact.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def hot_keys(df: DataFrame, key: str, threshold: float = 0.05) -> DataFrame:

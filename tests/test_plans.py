@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickpulse.operators import skew
 from clickpulse.plans import queries as Q
 from clickpulse.plans.catalog import Tables
 from tests.compare import rows_of
@@ -67,3 +68,11 @@ def test_results_do_not_depend_on_partition_count(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_copies_of_a_salted_dimension_are_never_broadcast(spark):
+    fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "user_id long, session_id string")
+    dim = spark.createDataFrame([(1, 30)], "user_id long, age int")
+    joined = skew.salted_join(fact, dim, "user_id", "session_id", salts=7)
+    assert "Broadcast" not in plan_of(joined)
+    assert sorted(map(tuple, joined.collect())) == [(1, "a", 30), (1, "b", 30)]
