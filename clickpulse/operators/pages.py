@@ -29,35 +29,31 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     """Consecutive ``(from_page, to_page)`` per session, ordered by time then ``action_seq``.
 
     ``step`` is the later action's position (2, 3, ...). The first page is
-    never paired with itself; equal consecutive pages do form a pair.
+    never paired with itself; equal consecutive pages do form a pair. Copies of
+    an action count once.
 
-    Each hour of a session is ordered on its own, so that a session holding a
-    large share of the log is spread over many tasks. A small table with one
-    row per session and hour (its size and last page) gives every hour the
-    number of actions before it and the page that precedes its first action.
+    Each hour of a session is gathered and ordered on its own, so that a session
+    holding a large share of the log is spread over many tasks. A small table
+    with one row per session and hour gives every hour the number of actions
+    before it and the page that precedes its first action.
     """
-    rows = _timed_views(actions).withColumn("_hour", F.substring(time_text("action_time"), 1, 13))
-    order = F.struct("action_time", "action_seq")
-    w = Window.partitionBy("session_id", "_hour").orderBy("action_time", "action_seq")
-    local = rows.select(
-        "session_id", "_hour", F.row_number().over(w).alias("_pos"), F.lag("page_id").over(w).alias("_prev"),
-        F.col("page_id").alias("to_page"),
-    )
-    hours = rows.groupBy("session_id", "_hour").agg(
-        F.count(F.lit(1)).alias("_n"), F.max_by("page_id", order).alias("_last"),
-    )
+    view = F.struct("action_time", "action_seq", "page_id")
+    hours = _timed_views(actions).groupBy("session_id", F.substring(time_text("action_time"), 1, 13).alias("_hour")).agg(
+        F.sort_array(F.collect_set(view)).alias("_views"))
     across = Window.partitionBy("session_id").orderBy("_hour")
     edges = hours.select(
+        "session_id", "_hour", F.size("_views").alias("_n"), F.element_at("_views", -1)["page_id"].alias("_last"),
+    ).select(
         "session_id", "_hour",
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lag("_last").over(across).alias("_entry"),
     )
-    return local.join(edges, ["session_id", "_hour"], "inner").select(
-        "session_id",
-        (F.col("_before") + F.col("_pos")).cast("int").alias("step"),
-        F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_entry")).alias("from_page"),
-        "to_page",
-    ).where(F.col("step") >= 2)
+    steps = F.transform("_views", lambda v, i: F.struct(
+        (F.col("_before") + i + 1).cast("int").alias("step"),
+        F.when(i > 0, F.get("_views", i - 1)["page_id"]).otherwise(F.col("_entry")).alias("from_page"),
+        v["page_id"].alias("to_page"),
+    ))
+    return hours.join(edges, ["session_id", "_hour"], "inner").select("session_id", F.inline(steps)).where(F.col("step") >= 2)
 
 
 def hops(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
@@ -67,10 +63,10 @@ def hops(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
 
 
 def start_page_views(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
-    """One row: the flow's first page and the number of actions on it (non-null session)."""
+    """One row: the flow's first page and the number of actions on it (non-null session); copies count once."""
     first = int(flow[0])
-    return actions.where(F.col("session_id").isNotNull()).agg(
-        F.count_if(F.col("page_id") == first).cast("long").alias("view_count")
+    return actions.where(F.col("session_id").isNotNull() & (F.col("page_id") == first)).agg(
+        F.count_distinct("action_seq").alias("view_count")
     ).select(F.lit(first).cast("long").alias("page_id"), "view_count")
 
 
@@ -114,19 +110,25 @@ def funnel_strict_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_F
     """Conversion per hop among the sessions that passed every earlier hop, beside the plain pair rates.
 
     A session passes a hop at its first such transition after the step at
-    which it passed the hop before; only the flow's few transitions are
-    joined, on the session. ``strict_rate`` is null when nobody entered.
+    which it passed the hop before. So one walk through its transitions, of
+    which only the flow's are gathered, tells how many hops it passed.
+    ``strict_rate`` is null when nobody entered.
     """
     transitions = page_transitions(actions)
     viewed = _timed_views(actions).where(F.col("page_id") == int(flow[0])).select("session_id").distinct()
-    counts = viewed.agg(F.count(F.lit(1)).alias("passed")).select(F.lit(0).alias("hop"), "passed")
-    reached = None
-    for hop in range(1, len(flow)):
-        step = transitions.where((F.col("from_page") == int(flow[hop - 1])) & (F.col("to_page") == int(flow[hop])))
-        if reached is not None:
-            step = step.join(reached, "session_id").where(F.col("step") > F.col("_passed_at"))
-        reached = step.groupBy("session_id").agg(F.min("step").alias("_passed_at"))
-        counts = counts.unionByName(reached.agg(F.count(F.lit(1)).alias("passed")).select(F.lit(hop).alias("hop"), "passed"))
+    entered = viewed.agg(F.count(F.lit(1)).alias("passed")).select(F.lit(0).alias("hop"), "passed")
+    pages_ = F.array(*[F.lit(int(page)).cast("long") for page in flow])
+    pairs = F.broadcast(hops(actions.sparkSession, flow).select("from_page", "to_page").distinct())
+    found = transitions.join(pairs, ["from_page", "to_page"], "left_semi").groupBy("session_id").agg(
+        F.sort_array(F.collect_list(F.struct("step", "from_page", "to_page"))).alias("_steps"))
+
+    def walk(passed: F.Column, step: F.Column) -> F.Column:
+        is_next = (step["from_page"] == F.get(pages_, passed)) & (step["to_page"] == F.get(pages_, passed + 1))
+        return F.when(is_next, passed + 1).otherwise(passed)
+
+    reached = found.select(F.aggregate("_steps", F.lit(0), walk).alias("_passed"))
+    passed = reached.agg(F.array(*[F.count_if(F.col("_passed") >= hop) for hop in range(1, len(flow))]).cast("array<bigint>").alias("_n"))
+    counts = entered.unionByName(passed.select(F.posexplode("_n").alias("hop", "passed")).withColumn("hop", F.col("hop") + 1))
     # one row per hop
     strict = counts.select(
         "hop", F.lag("passed").over(Window.orderBy("hop")).alias("entered_sessions"), F.col("passed").alias("passed_sessions")
@@ -158,13 +160,13 @@ def page_conversion_by_day(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLO
 
     Each session's start day and first-page views come from one aggregation
     (combined map-side); only the transitions that match a hop of the flow
-    meet the per-session table.
+    meet the per-session table. Copies of an action count once.
     """
     first = int(flow[0])
     starts = (
         actions.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
-        .agg(F.to_date(F.min("action_time")).alias("day"), F.count_if(F.col("page_id") == first).alias("views"))
+        .agg(F.to_date(F.min("action_time")).alias("day"), F.size(F.collect_set(F.when(F.col("page_id") == first, F.col("action_seq")))).alias("views"))
         .where(F.col("day").isNotNull())
     )
     day_views = starts.groupBy("day").agg(F.sum("views").cast("long").alias("view_count"))

@@ -283,22 +283,22 @@ def _transitions(acts: DataFrame) -> DataFrame:
 
 def page_transitions(spark, folder) -> DataFrame:
     """Consecutive page pairs of every session in time order."""
-    return _transitions(_t(spark, folder).actions)
+    return _transitions(_t(spark, folder).delivered_actions)
 
 
 def start_page_views(spark, folder) -> DataFrame:
     """Views of the default flow's first page."""
-    return pages.start_page_views(_t(spark, folder).actions, FLOW)
+    return pages.start_page_views(_t(spark, folder).delivered_actions, FLOW)
 
 
 def page_pair_counts(spark, folder) -> DataFrame:
     """Occurrences of each hop of the default flow 1,2,3,4,5."""
-    return pages.page_pair_counts(_transitions(_t(spark, folder).actions), FLOW)
+    return pages.page_pair_counts(_transitions(_t(spark, folder).delivered_actions), FLOW)
 
 
 def page_conversion(spark, folder) -> DataFrame:
     """Conversion rate of each hop of the default flow."""
-    acts = _t(spark, folder).actions
+    acts = _t(spark, folder).delivered_actions
     return pages.page_conversion(pages.page_pair_counts(_transitions(acts), FLOW), pages.start_page_views(acts, FLOW))
 
 
@@ -310,13 +310,13 @@ def page_pair_rates(spark, folder) -> DataFrame:
 
 def page_conversion_by_day(spark, folder) -> DataFrame:
     """Hop conversion rates of the default flow per day of session start."""
-    acts = _t(spark, folder).actions
+    acts = _t(spark, folder).delivered_actions
     return pages.page_conversion_by_day(acts, FLOW)
 
 
 def funnel_strict_conversion(spark, folder) -> DataFrame:
     """Conversion of each hop of the default flow among the sessions that passed every earlier hop."""
-    return pages.funnel_strict_conversion(_t(spark, folder).actions, FLOW)
+    return pages.funnel_strict_conversion(_t(spark, folder).delivered_actions, FLOW)
 
 
 # products -----------------------------------------------------------------

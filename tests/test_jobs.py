@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import pages, sessions, skew, users
 from clickpulse.operators.filters import filter_sessions
-from clickpulse.operators.ingest import normalize_actions, normalize_activity, registrations
+from clickpulse.operators.ingest import normalize_actions, normalize_activity, registrations, type_actions
 from clickpulse.operators.sampling import hourly_quota, sample_sessions
 from clickpulse.functions.parsing import parse_time
 from tests.builders import actions, table
@@ -223,3 +223,14 @@ def test_category_metrics_equal_joined_separate_counts(spark):
         .select("category_id", "click_count", "order_count", "pay_count")
     )
     assert rows_of(categories.category_metrics(acts)) == rows_of(joined)
+
+
+def test_copies_of_an_action_make_no_page_pairs(spark):
+    # made-up session: pages 1, 2, 3 over two hours, every row delivered twice
+    rows = [{"session_id": "s", "page_id": p, "action_seq": p, "action_time": f"2026-03-01 {8 + p // 2}:0{p}:00"} for p in (1, 2, 3)]
+    delivered = type_actions(actions(spark, rows + rows))
+    assert [tuple(r) for r in pages.page_transitions(delivered).orderBy("step").collect()] == [("s", 2, 1, 2), ("s", 3, 2, 3)]
+    assert pages.start_page_views(delivered, (1, 2, 3)).first().view_count == 1
+    strict = pages.funnel_strict_conversion(delivered, (1, 2, 3)).orderBy("hop").collect()
+    assert [(r.entered_sessions, r.passed_sessions, r.pair_count) for r in strict] == [(1, 1, 1), (1, 1, 1)]
+    assert [(r.hop, r.pair_count, r.rate) for r in pages.page_conversion_by_day(delivered, (1, 2, 3)).orderBy("hop").collect()] == [(1, 1, 1.0), (2, 1, 1.0)]
