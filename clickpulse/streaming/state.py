@@ -7,8 +7,9 @@ repeats. Results go to change tables (``changes.py``).
 
 * Session summaries: copies dropped by ``action_seq``, then a streaming
   aggregation per ``session_id``.
-* Hourly session starts: per session, the earliest time; when a late row
-  moves it, the old hour loses the session and the new hour gains it.
+* Hourly session starts: per session, the earliest time, kept in a change table
+  instead of the state store; when a late row moves it, the old hour loses the
+  session and the new hour gains it.
 * Page-pair rates: per session and hour, its timed page views; a new row
   recomputes the hour's pairs and emits the difference, so a late row between
   two others replaces their pair with two new ones. Readers pair the hours.
@@ -37,7 +38,7 @@ from clickpulse.operators.sessions import SESSION_COLUMNS
 from clickpulse.streaming.changes import FOLD_EVERY, fold_changes, latest_per_key, read_changes, summed, write_batch
 
 # Version of each job's state layout; a new version starts a new checkpoint.
-STATE_VERSIONS = {"session_summary": 2, "page_pair_rates": 2}
+STATE_VERSIONS = {"session_summary": 2, "page_pair_rates": 2, "sessions_per_hour": 2}
 
 
 def change_sink(updates: DataFrame, path: str, checkpoint: str, schema: str,
@@ -100,37 +101,44 @@ def current_session_summary(spark: SparkSession, path: str) -> DataFrame:
 # hourly session starts -------------------------------------------------------
 
 HOUR_DELTA_SCHEMA = "day string, hour int, delta long"
+START_SCHEMA = "session_id string, t string, old string"
 
 
-def session_start_moves(raw: DataFrame) -> DataFrame:
-    """Streaming ``(day, hour, delta)`` rows: +1 where a session now starts, -1 where it started before."""
-    typed = type_actions(raw).where(F.col("session_id").isNotNull())
-    timed = typed.select("session_id", time_text("action_time").alias("t"))
+def _earliest(starts: DataFrame) -> DataFrame:
+    """The earliest known start of every session."""
+    return starts.groupBy("session_id").agg(F.min("t").alias("t")).withColumn("old", F.lit(None).cast("string"))
 
-    # defined here so that it is shipped to the workers with the plan
-    def start_moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        old = state.get[0] if state.exists else None
-        newest = old
-        for pdf in batches:
-            times = pdf["t"].dropna()
-            if len(times):
-                m = times.min()
-                newest = m if newest is None or m < newest else newest
-        if newest is not None and newest != old:
-            state.update((newest,))
-            rows = [(newest[:10], int(newest[11:13]), 1)]
-            if old is not None:
-                rows.append((old[:10], int(old[11:13]), -1))
-            yield pd.DataFrame(rows, columns=["day", "hour", "delta"])
-
-    return timed.groupBy("session_id").applyInPandasWithState(
-        start_moves, HOUR_DELTA_SCHEMA, "t string", "update", GroupStateTimeout.NoTimeout
-    )
+
+def session_start_moves(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Sessions of a batch of raw rows that start earlier than ``known``, or are new: ``t`` is the new start, ``old`` the former."""
+    timed = type_actions(batch).where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
+    starts = timed.groupBy("session_id").agg(F.min(time_text("action_time")).alias("t"))
+    former = _earliest(known).select("session_id", F.col("t").alias("old"))
+    return starts.join(former, "session_id", "left").where(F.col("old").isNull() | (F.col("t") < F.col("old")))
 
 
 def start_sessions_per_hour(raw: DataFrame, path: str, checkpoint: str, fold_every: int = FOLD_EVERY) -> StreamingQuery:
-    return change_sink(session_start_moves(raw), path, checkpoint, HOUR_DELTA_SCHEMA,
-                       lambda changes: summed(changes, ["day", "hour"]), fold_every)
+    """Keep hourly counts in ``path`` and every session's start in ``<path>_starts``, both as change tables.
+
+    A batch only compares its sessions with the starts that earlier batches
+    stored, so one that is run again stores the same rows.
+    """
+    starts = f"{path}_starts"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = read_changes(spark, starts, START_SCHEMA, before=batch_id).where(F.col("batch_id") < batch_id)
+        write_batch(session_start_moves(batch, known), starts, batch_id)
+        moved = read_changes(spark, starts, START_SCHEMA, before=batch_id).where(F.col("batch_id") == batch_id)
+        places = F.explode(F.array(F.struct(F.col("t").alias("at"), F.lit(1).alias("n")), F.struct(F.col("old").alias("at"), F.lit(-1).alias("n"))))
+        deltas = moved.select(places.alias("p")).where(F.col("p.at").isNotNull()).select(
+            F.substring("p.at", 1, 10).alias("day"), F.substring("p.at", 12, 2).cast("int").alias("hour"), F.col("p.n").cast("long").alias("delta"))
+        write_batch(summed(deltas, ["day", "hour"]), path, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_changes(spark, starts, START_SCHEMA, _earliest, batch_id)
+            fold_changes(spark, path, HOUR_DELTA_SCHEMA, lambda changes: summed(changes, ["day", "hour"]), batch_id)
+
+    return raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def current_sessions_per_hour(spark: SparkSession, path: str) -> DataFrame:

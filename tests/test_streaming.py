@@ -188,3 +188,21 @@ def test_ad_clicks_count_once_in_any_batch(spark, tmp_path):
     got = {(str(r.day), r.area, r.ad_id): (r.click_count, r.blocked_click_count)
            for r in stream_ads.current_ad_click_counts(spark, counts, 3).collect()}
     assert got == {(day1, "China East", 7): (3, 3), (day1, "China East", 8): (1, 0), (day2, "China East", 7): (1, 1)}
+
+
+def test_stored_batches_are_not_kept_in_memory(spark, tmp_path):
+    batch = actions(spark, [{"session_id": "s", "action_time": "2026-03-01 10:00:00"}])
+    stored = stream_ingest.append_new_actions(batch, 0, str(tmp_path / "log"))
+    assert not stored.storageLevel.useMemory and stored.count() == 1
+
+
+def test_session_starts_are_kept_in_a_table(spark, tmp_path):
+    """Made-up session whose earlier action arrives in the second batch."""
+    watched, table = str(tmp_path / "in"), str(tmp_path / "t")
+    for seq, time in ((1, "2026-03-01 10:00:00"), (2, "2026-03-01 9:59:00")):
+        actions(spark, [{"session_id": "s", "action_seq": seq, "action_time": time}]).coalesce(1).write.mode("append").parquet(watched)
+        stream = stream_ingest.action_stream(spark, watched)
+        stream_state.start_sessions_per_hour(stream, table, str(tmp_path / "ck"), fold_every=2).awaitTermination()
+    assert [(r.hour, r.session_count) for r in stream_state.current_sessions_per_hour(spark, table).collect()] == [(9, 1)]
+    starts = spark.read.parquet(f"{table}_starts").orderBy("batch_id").collect()
+    assert [(r.t, r.old) for r in starts] == [("2026-03-01 10:00:00", None), ("2026-03-01 09:59:00", "2026-03-01 10:00:00")]
