@@ -29,7 +29,9 @@ def judged_lines(spark: SparkSession, path: str, schema: StructType, required: t
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
     # The parser stops behind the first value. As the first of two in an array, the line must be one value and no more.
-    both = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(",0]")))
+    # Exploding one element keeps Spark from parsing the line again in every expression and filter that uses it.
+    lines = lines.select("line", "source_file", F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), "line", F.lit(",0]"))))).alias("both"))
+    both = F.col("both")
     alone = F.try_variant_get(both, "$[1]", "string").eqNullSafe(F.lit("0")) & F.try_variant_get(both, "$[2]", "variant").isNull()
     parsed = lines.withColumn("json", F.when(alone, F.try_variant_get(both, "$[0]", "variant")))
 
@@ -44,7 +46,8 @@ def judged_lines(spark: SparkSession, path: str, schema: StructType, required: t
     whole = F.coalesce(F.schema_of_variant("json").startswith("OBJECT"), F.lit(False))
     reason = F.when(~whole, NOT_JSON).when(bad, BAD_FIELD)
     value = F.struct(*[F.try_variant_get("json", f"$['{f.name}']", f.dataType.simpleString()).alias(f.name) for f in schema])
-    return parsed.select(reason.alias("reason"), value.alias("value"), "line", "source_file")
+    judged = parsed.select(F.explode(F.array(F.struct(reason.alias("reason"), value.alias("value")))).alias("judged"), "line", "source_file")
+    return judged.select("judged.reason", "judged.value", "line", "source_file")
 
 
 def load_json_lines(

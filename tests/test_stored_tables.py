@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators import session_facts, sessions, users
 from clickpulse.plans import queries
 from clickpulse.plans.catalog import Tables
-from clickpulse.sources.json_lines import load_json_lines
+from clickpulse.sources.json_lines import judged_lines, load_json_lines
 from clickpulse.streaming import totals
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -75,3 +75,10 @@ def test_json_lines_are_loaded_or_quarantined(spark, scratch):
     assert {(r.id, r.name, r.money) for r in good.collect()} == {x for x in lines.values() if isinstance(x, tuple)}
     assert {r.bad_line: r.reason for r in bad.collect()} == {k: x for k, x in lines.items() if isinstance(x, str)}
     assert good.count() + bad.count() == len(lines) and bad.where("source_file is null").count() == 0
+
+
+def test_json_lines_are_parsed_once(spark, scratch):
+    spark.createDataFrame([('{"id": 1}',)], "value string").write.text(f"{scratch}/lines")
+    schema = spark.createDataFrame([], "id long, name string").schema
+    good = judged_lines(spark, f"{scratch}/lines", schema, ("id",)).where("reason is null").select("value.*")
+    assert plan_of(good).lower().replace("_", "").count("parsejson") == 1
