@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickpulse.operators.categories import category_metrics
-from clickpulse.operators.ingest import ACTION_COLUMNS, type_actions
+from clickpulse.operators.ingest import ACTION_COLUMNS, normalize_actions_for_storage, type_actions
 from clickpulse.sources.sinks import write_partitioned
 from clickpulse.sources.tables import USER_VISIT_ACTION
 from clickpulse.streaming.changes import nothing_stored
@@ -66,9 +66,9 @@ def stored_seqs(spark: SparkSession, log_path: str, days: list, before_batch: in
 def new_actions(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
     """Typed rows of a batch whose ``action_seq`` no earlier batch stored, one per key."""
     spark = batch.sparkSession
-    typed = type_actions(batch.dropDuplicates(["action_seq"]))
+    typed = normalize_actions_for_storage(batch)
     # the batch's distinct days: a few dates, used to prune the stored log
-    days = [r["date"] for r in typed.select("date").distinct().collect()]
+    days = [r["date"] for r in type_actions(batch).select("date").distinct().collect()]
     seen = stored_seqs(spark, log_path, days, batch_id)
     if seen is not None:
         same = typed["date"].eqNullSafe(seen["date"]) & (typed["action_seq"] == seen["action_seq"])
@@ -77,9 +77,8 @@ def new_actions(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
 
 
 def append_new_actions(batch: DataFrame, batch_id: int, log_path: str) -> DataFrame:
-    """Store a micro-batch's new rows under ``(date, batch_id)``; returns the stored rows."""
+    """Store a micro-batch's new rows under ``(date, batch_id)``; returns the stored rows (not computed again unless read)."""
     fresh = new_actions(batch, log_path, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    fresh = fresh.persist()
     write_partitioned(fresh, log_path, ["date", "batch_id"])
     return fresh
 
@@ -106,9 +105,8 @@ def merge_daily_category_metrics(batch: DataFrame, batch_id: int, log_path: str,
     the table unchanged; a merge stopped midway is repaired by merging again.
     """
     spark = batch.sparkSession
-    fresh = append_new_actions(batch, batch_id, log_path)
+    append_new_actions(batch, batch_id, log_path)
     days = [r["date"] for r in type_actions(batch).select("date").distinct().collect() if r["date"] is not None]
-    fresh.unpersist()
     if not days:
         return
     log = spark.read.parquet(log_path).where(F.col("date").isin(days))
