@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickpulse.operators import skew
+from clickpulse.operators import ingest, skew
 from clickpulse.plans import queries as Q
 from clickpulse.plans.catalog import Tables
 from tests.compare import rows_of
@@ -76,3 +76,14 @@ def test_copies_of_a_salted_dimension_are_never_broadcast(spark):
     joined = skew.salted_join(fact, dim, "user_id", "session_id", salts=7)
     assert "Broadcast" not in plan_of(joined)
     assert sorted(map(tuple, joined.collect())) == [(1, "a", 30), (1, "b", 30)]
+
+
+@pytest.mark.parametrize("name", ["qualified_actions", "page_conversion_by_day"])
+def test_copies_are_dropped_where_sessions_are_gathered(spark, name):
+    assert "hashpartitioning(action_seq" not in plan_of(getattr(Q, name)(spark, data_dir("odd")))
+
+
+def test_quality_report_sorts_no_actions(spark):
+    t = Tables(spark, data_dir("odd"))
+    report = ingest.action_log_quality_report(t.raw("user_visit_action"), t.cities, t.products, t.users)
+    assert "SortAggregate" not in plan_of(report)
