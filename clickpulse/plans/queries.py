@@ -147,7 +147,7 @@ def qualified_actions(spark, folder) -> DataFrame:
     """Actions of the sessions in the first session task's segment."""
     t = _t(spark, folder)
     params = _session_task(t)
-    acts = t.actions_in(params.start_date, params.end_date)
+    acts = t.session_actions_in(params.start_date, params.end_date)
     return reports.qualified_actions(acts, reports.segment_sessions(t, params)).select(*ingest.ACTION_COLUMNS)
 
 

@@ -41,7 +41,7 @@ def _task(tables: Tables, task_id: int, task_type: str, params: TaskParams | Non
 def segment_sessions(tables: Tables, params: TaskParams, acts: DataFrame | None = None) -> DataFrame:
     """Sessions in the task's dates, with user attributes, that meet the task's segment."""
     if acts is None:
-        acts = tables.actions_in(params.start_date, params.end_date)
+        acts = tables.session_actions_in(params.start_date, params.end_date)
     joined = sessions.session_with_users(sessions.session_summary(acts), tables.users)
     return filter_sessions(
         joined,
@@ -72,7 +72,7 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
         stats = sessions.session_stats(segment_sessions(tables, params))
         return stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
     # the task's actions and its segment feed five results: compute each once
-    acts = _reused(tables, tables.actions_in(params.start_date, params.end_date))
+    acts = _reused(tables, tables.session_actions_in(params.start_date, params.end_date))
     chosen = segment_sessions(tables, params, acts).persist(StorageLevel.MEMORY_AND_DISK)
     stats = sessions.session_stats(chosen)
     row = stats.select(F.lit(task_id).cast("long").alias("task_id"), *stats.columns)
