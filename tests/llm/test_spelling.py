@@ -61,5 +61,6 @@ def test_open_pieces_cover_a_word():
 
 
 def test_pieces_of_words_are_never_broadcast(spark):
-    counts = spark.createDataFrame([("letters", 9), ("lettters", 2)], "word string, n long")
+    # a range, as Spark knows that it is small
+    counts = spark.range(2).selectExpr("concat('letter', repeat('s', int(id) + 1)) AS word", "id + 2 AS n")
     assert "Broadcast" not in plan_of(spelling.near_words(counts))
