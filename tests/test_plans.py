@@ -71,8 +71,9 @@ def test_results_do_not_depend_on_partition_count(spark, name):
 
 
 def test_copies_of_a_salted_dimension_are_never_broadcast(spark):
-    fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "user_id long, session_id string")
-    dim = spark.createDataFrame([(1, 30)], "user_id long, age int")
+    # ranges, as Spark knows that they are small
+    fact = spark.range(3).selectExpr("id div 2 + 1 AS user_id", "substring('abc', int(id) + 1, 1) AS session_id")
+    dim = spark.range(1).selectExpr("id + 1 AS user_id", "30 AS age")
     joined = skew.salted_join(fact, dim, "user_id", "session_id", salts=7)
     assert "Broadcast" not in plan_of(joined)
     assert sorted(map(tuple, joined.collect())) == [(1, "a", 30), (1, "b", 30)]
