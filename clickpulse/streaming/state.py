@@ -10,9 +10,10 @@ repeats. Results go to change tables (``changes.py``).
 * Hourly session starts: per session, the earliest time, kept in a change table
   instead of the state store; when a late row moves it, the old hour loses the
   session and the new hour gains it.
-* Page-pair rates: per session and hour, its timed page views; a new row
-  recomputes the hour's pairs and emits the difference, so a late row between
-  two others replaces their pair with two new ones. Readers pair the hours.
+* Page-pair rates: per hour and group of sessions, their timed page views; a new
+  row recomputes its session's pairs in the hour and emits the difference, so a
+  late row between two others replaces their pair with two new ones. Readers pair
+  the hours.
 * Area product clicks: copies dropped by ``action_seq``, clicks joined to the
   fixed city table, then counted per area and product.
 """
@@ -20,7 +21,7 @@ repeats. Results go to change tables (``changes.py``).
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -38,7 +39,7 @@ from clickpulse.operators.sessions import SESSION_COLUMNS
 from clickpulse.streaming.changes import FOLD_EVERY, fold_changes, latest_per_key, read_changes, summed, write_batch
 
 # Version of each job's state layout; a new version starts a new checkpoint.
-STATE_VERSIONS = {"session_summary": 2, "page_pair_rates": 2, "sessions_per_hour": 2}
+STATE_VERSIONS = {"session_summary": 2, "page_pair_rates": 3, "sessions_per_hour": 2}
 
 
 def change_sink(updates: DataFrame, path: str, checkpoint: str, schema: str,
@@ -152,47 +153,62 @@ def current_sessions_per_hour(spark: SparkSession, path: str) -> DataFrame:
 
 # page-pair rates ---------------------------------------------------------------
 
+# Parts into which an hour's sessions are dealt, each with a state entry of its own.
+SESSION_GROUPS = 32
 PAIR_CHANGE_SCHEMA = "kind string, a long, b long, delta long, session_id string, hour string"
 
 
 def page_pair_moves(raw: DataFrame) -> DataFrame:
-    """Streaming changes of page pairs and page views, an hour of a session at a time.
+    """Streaming changes of page pairs and page views, an hour of some sessions at a time.
 
     ``pair`` and ``view`` rows are deltas of counts. An ``edge`` row has the first
     (``a``) and last page (``b``) of an hour of a session, by which readers pair the
     hours. So the state of a session of any length holds an hour in each entry.
+    Sessions share their entries (``SESSION_GROUPS`` for each hour), as a call of
+    Python for every session and hour takes far longer than its few rows.
     """
     typed = type_actions(raw).where(
         F.col("session_id").isNotNull() & F.col("action_time").isNotNull() & F.col("page_id").isNotNull())
     text = time_text("action_time")
-    timed = typed.select("session_id", F.substring(text, 1, 13).alias("hour"), "action_seq", text.alias("t"), "page_id")
+    timed = typed.select(
+        F.pmod(F.xxhash64("session_id"), F.lit(SESSION_GROUPS)).alias("sessions"), F.substring(text, 1, 13).alias("hour"),
+        "session_id", "action_seq", F.substring(text, 15, 5).alias("t"), "page_id")
 
     # defined here so that they are shipped to the workers with the plan
-    def pages_in_order(rows: dict) -> list:
-        return [page for _, _, page in sorted((t, seq, page) for seq, (t, page) in rows.items())]
+    def pages_in_order(views: dict) -> list:
+        return [page for _, _, page in sorted((t, seq, page) for seq, (t, page) in views.items())]
 
     def pair_moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = {int(k): tuple(v) for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-        before, views = pages_in_order(rows), Counter()
+        known, session = defaultdict(dict), None
+        for named, seq, t, page in json.loads(state.get[0]) if state.exists else []:
+            # only the first row of a session names it
+            session = session if named is None else named
+            known[session][seq] = (t, page)
+        before, counts = {}, Counter()
         for pdf in batches:
-            for seq, t, page in zip(pdf["action_seq"], pdf["t"], pdf["page_id"]):
-                if int(seq) not in rows:
-                    rows[int(seq)] = (t, int(page))
-                    views[int(page)] += 1
-        if not views:
+            for session, seq, t, page in zip(*(pdf[c].tolist() for c in ("session_id", "action_seq", "t", "page_id"))):
+                views = known[session]
+                if seq not in views:
+                    if session not in before:
+                        before[session] = pages_in_order(views)
+                    views[seq] = (t, page)
+                    counts["view", page, None] += 1
+        if not before:
             return
-        after = pages_in_order(rows)
-        moves = Counter(zip(after, after[1:]))
-        moves.subtract(Counter(zip(before, before[1:])))
-        out = [("view", page, None, n, None, None) for page, n in views.items()]
-        out += [("pair", *pair, n, None, None) for pair, n in moves.items() if n]
-        if not before or (before[0], before[-1]) != (after[0], after[-1]):
-            out.append(("edge", after[0], after[-1], 0, *key))
-        state.update((json.dumps(rows),))
-        yield pd.DataFrame(out, columns=["kind", "a", "b", "delta", "session_id", "hour"]).astype(
-            {"a": "Int64", "b": "Int64", "delta": "int64"})
-
-    return timed.groupBy("session_id", "hour").applyInPandasWithState(
+        edges = []
+        for session, old in before.items():
+            new = pages_in_order(known[session])
+            counts.update(("pair", *pair) for pair in zip(new, new[1:]))
+            counts.subtract(("pair", *pair) for pair in zip(old, old[1:]))
+            if not old or (old[0], old[-1]) != (new[0], new[-1]):
+                edges.append(("edge", new[0], new[-1], 0, session, key[1]))
+        state.update((json.dumps([
+            (None if i else session, seq, *view) for session, views in known.items() for i, (seq, view) in enumerate(views.items())
+        ], separators=(",", ":")),))
+        moves = [(*change, n, None, None) for change, n in counts.items() if n]
+        yield pd.DataFrame(moves + edges, columns=["kind", "a", "b", "delta", "session_id", "hour"], dtype=object)
+
+    return timed.groupBy("sessions", "hour").applyInPandasWithState(
         pair_moves, PAIR_CHANGE_SCHEMA, "rows string", "update", GroupStateTimeout.NoTimeout
     )
 

@@ -86,6 +86,20 @@ def test_page_pair_state_holds_an_hour_at_most(spark, tmp_path):
     assert rows_of(stream_state.current_page_pair_rates(spark, table)) == rows_of(pages.page_pair_rates(normalize_actions(raw)))
 
 
+def test_page_pair_state_is_shared_by_sessions(spark, tmp_path):
+    """Made-up sessions of one hour: they share state entries, and each keeps its own page order when a late action arrives."""
+    watched, table, ck = str(tmp_path / "in"), str(tmp_path / "pairs"), str(tmp_path / "ck")
+    for first, minutes in ((0, (5, 45)), (1000, (25,))):
+        rows = [{"session_id": f"s{i}" if i else "", "page_id": (i + m) % 6, "action_time": f"2026-03-01 10:{m}:00" if m > 9 else f"2026-03-01 10:0{m}:00",
+                 "action_seq": first + 2 * i + (m > 9)} for i in range(200) for m in minutes]
+        actions(spark, rows).coalesce(1).write.mode("append").parquet(watched)
+        stream_state.start_page_pair_rates(stream_ingest.action_stream(spark, watched), table, ck).awaitTermination()
+    kept = spark.read.format("statestore").load(ck).selectExpr("value.groupState.rows AS rows").collect()
+    assert len(kept) <= stream_state.SESSION_GROUPS and sum(len(json.loads(r.rows)) for r in kept) == 600
+    expected = pages.page_pair_rates(normalize_actions(spark.read.parquet(watched)))
+    assert rows_of(stream_state.current_page_pair_rates(spark, table)) == rows_of(expected)
+
+
 def test_page_pair_rates_stream_equals_batch(spark, split_log, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     _run_in_two_parts(spark, split_log, str(tmp_path), lambda raw: stream_state.start_page_pair_rates(raw, table, ck))
