@@ -38,8 +38,9 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     before it and the page that precedes its first action.
     """
     view = F.struct("action_time", "action_seq", "page_id")
-    hours = _timed_views(actions).groupBy("session_id", F.substring(time_text("action_time"), 1, 13).alias("_hour")).agg(
-        F.sort_array(F.collect_set(view)).alias("_views"))
+    # an hour is never null here; said before the grouping, both uses of it have the same plan and share one shuffle
+    timed = _timed_views(actions).withColumn("_hour", F.substring(time_text("action_time"), 1, 13)).where(F.col("_hour").isNotNull())
+    hours = timed.groupBy("session_id", "_hour").agg(F.sort_array(F.collect_set(view)).alias("_views"))
     across = Window.partitionBy("session_id").orderBy("_hour")
     edges = hours.select(
         "session_id", "_hour", F.size("_views").alias("_n"), F.element_at("_views", -1)["page_id"].alias("_last"),

@@ -88,3 +88,9 @@ def test_quality_report_sorts_no_actions(spark):
     t = Tables(spark, data_dir("odd"))
     report = ingest.action_log_quality_report(t.raw("user_visit_action"), t.cities, t.products, t.users)
     assert "SortAggregate" not in plan_of(report)
+
+
+def test_page_transitions_gather_hours_once(spark):
+    pairs = Q.page_transitions(spark, data_dir("odd"))
+    pairs.collect()
+    assert "ReusedExchange" in plan_of(pairs)
