@@ -539,15 +539,26 @@ def task_run(spark, folder, task_id: int | None = None) -> DataFrame:
     return tasks.task_run(t, task_id, _out(spark, "results", _source_tag(folder)))
 
 
+def stored_tables(spark, folder) -> Tables:
+    """The tables with both logs typed and stored, for many jobs in a row.
+
+    Actions are stored by session, so that jobs need not gather sessions again;
+    the few that belong to no session are stored apart.
+    """
+    by_session = spark.table(_log_by_session(spark, folder))
+    path = _out(spark, "tables", _source_tag(folder), "actions_without_session")
+    others = _t(spark, folder).raw("user_visit_action").where(F.col("session_id").isNull())
+    ingest.normalize_actions(others).write.mode("overwrite").parquet(path)
+    everything = by_session.unionByName(spark.read.schema(by_session.schema).parquet(path))
+    return Tables(spark, folder, actions=everything, session_actions=by_session, activity=activity_log_ingest(spark, folder))
+
+
 def task_batch_run(spark, folder) -> DataFrame:
     """Runs every task, recording which were written, rejected or failed.
 
-    The action log is typed and stored once; every task reads its own days of it.
+    Both logs are typed and stored once; every task reads its own days of them.
     """
-    path = _out(spark, "tables", _source_tag(folder), "user_visit_action_for_tasks")
-    ingest.write_actions(ingest.normalize_actions_for_storage(_t(spark, folder).raw("user_visit_action")), path)
-    tables = Tables(spark, folder, actions=spark.read.parquet(path))
-    return tasks.task_batch_run(tables, _out(spark, "results", _source_tag(folder)))
+    return tasks.task_batch_run(stored_tables(spark, folder), _out(spark, "results", _source_tag(folder)))
 
 
 def segment_session_shares(spark, folder) -> DataFrame:

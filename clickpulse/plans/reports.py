@@ -130,7 +130,9 @@ def page_conversion_report(tables: Tables, task_id: int, out_dir: str | None = N
                            params: TaskParams | None = None) -> DataFrame:
     """One row ``(task_id, convert_rate)`` for a page task, ``from,to=rate`` per hop joined by ``|``."""
     params = _task(tables, task_id, "page", params)
-    acts = tables.actions_in(params.start_date, params.end_date)
+    # only actions of sessions count; a stored log may have them by session, which saves gathering them
+    days = tables.session_actions_in if tables.actions_are_stored else tables.actions_in
+    acts = days(params.start_date, params.end_date)
     if out_dir is None:
         text = pages.conversion_text(page_conversion(acts, params.target_page_flow))
         return text.select(F.lit(task_id).cast("long").alias("task_id"), "convert_rate")

@@ -82,3 +82,17 @@ def test_json_lines_are_parsed_once(spark, scratch):
     schema = spark.createDataFrame([], "id long, name string").schema
     good = judged_lines(spark, f"{scratch}/lines", schema, ("id",)).where("reason is null").select("value.*")
     assert plan_of(good).lower().replace("_", "").count("parsejson") == 1
+
+
+def test_stored_tables_hold_all_rows_and_keep_sessions_together(spark):
+    folder = data_dir("odd")
+    stored, plain = queries.stored_tables(spark, folder), Tables(spark, folder)
+    for name in ("actions", "activity"):
+        expected = getattr(plain, name)
+        assert rows_of(getattr(stored, name).select(*expected.columns)) == rows_of(expected)
+    days = ("2026-03-03", "2026-03-17")
+    expected = plain.activity_in(*days)
+    assert rows_of(stored.activity_in(*days).select(*expected.columns)) == rows_of(expected)
+    summary = sessions.session_summary(stored.session_actions_in(*days))
+    assert "Exchange" not in plan_of(summary)
+    assert rows_of(summary) == rows_of(sessions.session_summary(plain.session_actions_in(*days)))
