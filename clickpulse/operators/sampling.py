@@ -41,12 +41,18 @@ def hourly_quota(per_hour: DataFrame, budget: int = 100) -> DataFrame:
     )
 
 
-def sample_sessions(sessions: DataFrame, budget: int = 100, seed: int | str = 0) -> DataFrame:
+def largest_quota(sessions: DataFrame, budget: int) -> int:
+    """The most sessions that a sample takes from any hour; reads ``sessions`` at once."""
+    return hourly_quota(sessions_per_hour(sessions), budget).agg(F.max("quota")).first()[0] or 0
+
+
+def sample_sessions(sessions: DataFrame, budget: int = 100, seed: int | str = 0, most: int | None = None) -> DataFrame:
     """Exactly ``quota`` sessions from every ``(day, hour)``, without replacement.
 
     A quota never exceeds the budget, so every task first keeps at most
     ``budget`` candidates per hour (a partial window limit before the
-    shuffle) and only those meet the quotas.
+    shuffle) and only those meet the quotas. ``most``, the ``largest_quota`` if
+    the caller knows it, is a far smaller limit when there are many hours.
     """
     timed = sessions.where(F.col("start_time").isNotNull()).withColumns({
         "day": F.to_date("start_time"),
@@ -54,7 +60,7 @@ def sample_sessions(sessions: DataFrame, budget: int = 100, seed: int | str = 0)
         "_order": F.md5(F.concat(F.lit(str(seed)), F.lit(":"), F.col("session_id"))),
     })
     w = Window.partitionBy("day", "hour").orderBy("_order", "session_id")
-    candidates = timed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= budget)
+    candidates = timed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= (budget if most is None else most))
     quota = hourly_quota(sessions_per_hour(sessions), budget).select("day", "hour", "quota")
     chosen = candidates.join(F.broadcast(quota), ["day", "hour"], "inner").where(F.col("_rank") <= F.col("quota"))
     return chosen.select("session_id", "start_time", "search_keywords", "click_category_ids")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import categories, pages, products, sessions, users
 from clickpulse.operators.filters import filter_sessions
-from clickpulse.operators.sampling import sample_sessions
+from clickpulse.operators.sampling import largest_quota, sample_sessions
 from clickpulse.plans.catalog import Tables
 from clickpulse.plans.params import TaskError, TaskParams, checked_budget, load_task, sample_budget
 from clickpulse.sources.sinks import read_result, result_sink
@@ -79,7 +79,8 @@ def session_report(tables: Tables, task_id: int, out_dir: str | None = None, bud
     try:
         qualified = qualified_actions(acts, chosen)
         result_sink(stats, out_dir, "session_aggr_stat", task_id)
-        result_sink(sample_sessions(chosen, budget=budget, seed=task_id), out_dir, "session_random_extract", task_id)
+        sample = sample_sessions(chosen, budget=budget, seed=task_id, most=largest_quota(chosen, budget))
+        result_sink(sample, out_dir, "session_random_extract", task_id)
         result_sink(categories.top_categories(categories.category_metrics(qualified), k), out_dir, "top_category",
                     task_id)
         # later steps read the small stored results back instead of deriving them again

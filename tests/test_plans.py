@@ -3,6 +3,7 @@
 import pytest
 
 from clickpulse.operators import ingest, skew
+from clickpulse.operators.sampling import largest_quota, sample_sessions
 from clickpulse.plans import queries as Q
 from clickpulse.plans.catalog import Tables
 from tests.compare import rows_of
@@ -94,3 +95,15 @@ def test_page_transitions_gather_hours_once(spark):
     pairs = Q.page_transitions(spark, data_dir("odd"))
     pairs.collect()
     assert "ReusedExchange" in plan_of(pairs)
+
+
+def test_a_sample_shuffles_no_more_candidates_than_the_largest_quota(spark):
+    # made-up sessions: twenty in one hour of each of two days
+    summary = spark.range(40).selectExpr(
+        "concat('s', id) AS session_id", "CAST(concat('2026-03-0', id % 2 + 1, ' 10:00:00') AS timestamp_ntz) AS start_time",
+        "array('shoes') AS search_keywords", "array(id) AS click_category_ids")
+    most = largest_quota(summary, 10)
+    sample = sample_sessions(summary, 10, most=most)
+    limits = [line for line in plan_of(sample).splitlines() if "WindowGroupLimit" in line]
+    assert most == 5 and limits and all(", 5, " in line for line in limits)
+    assert sample.count() == 10 and rows_of(sample) == rows_of(sample_sessions(summary, 10))
