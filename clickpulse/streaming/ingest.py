@@ -63,22 +63,29 @@ def stored_seqs(spark: SparkSession, log_path: str, days: list, before_batch: in
     return stored.select("date", "action_seq")
 
 
-def new_actions(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
-    """Typed rows of a batch whose ``action_seq`` no earlier batch stored, one per key."""
-    spark = batch.sparkSession
-    typed = normalize_actions_for_storage(batch)
-    # the batch's distinct days: a few dates, used to prune the stored log
-    days = [r["date"] for r in type_actions(batch).select("date").distinct().collect()]
-    seen = stored_seqs(spark, log_path, days, batch_id)
+def rows_per_day(batch: DataFrame) -> dict:
+    """Raw rows of each of a batch's days (a few dates); ``None`` stands for day text that did not parse."""
+    return {r["date"]: r["count"] for r in type_actions(batch).groupBy("date").count().collect()}
+
+
+def new_actions(batch: DataFrame, log_path: str, batch_id: int, per_day: dict | None = None) -> DataFrame:
+    """Typed rows of a batch whose ``action_seq`` no earlier batch stored, one per key.
+
+    ``per_day``, the batch's ``rows_per_day`` if the caller has them, saves reading the batch once more.
+    """
+    per_day = rows_per_day(batch) if per_day is None else per_day
+    typed = normalize_actions_for_storage(batch, sum(per_day.values()))
+    # the days prune the stored log
+    seen = stored_seqs(batch.sparkSession, log_path, list(per_day), batch_id)
     if seen is not None:
         same = typed["date"].eqNullSafe(seen["date"]) & (typed["action_seq"] == seen["action_seq"])
         typed = typed.join(seen, same, "left_anti")
     return typed.select(*ACTION_COLUMNS)
 
 
-def append_new_actions(batch: DataFrame, batch_id: int, log_path: str) -> DataFrame:
+def append_new_actions(batch: DataFrame, batch_id: int, log_path: str, per_day: dict | None = None) -> DataFrame:
     """Store a micro-batch's new rows under ``(date, batch_id)``; returns the stored rows (not computed again unless read)."""
-    fresh = new_actions(batch, log_path, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    fresh = new_actions(batch, log_path, batch_id, per_day).withColumn("batch_id", F.lit(batch_id).cast("long"))
     write_partitioned(fresh, log_path, ["date", "batch_id"])
     return fresh
 
@@ -105,8 +112,9 @@ def merge_daily_category_metrics(batch: DataFrame, batch_id: int, log_path: str,
     the table unchanged; a merge stopped midway is repaired by merging again.
     """
     spark = batch.sparkSession
-    append_new_actions(batch, batch_id, log_path)
-    days = [r["date"] for r in type_actions(batch).select("date").distinct().collect() if r["date"] is not None]
+    per_day = rows_per_day(batch)
+    append_new_actions(batch, batch_id, log_path, per_day)
+    days = [day for day in per_day if day is not None]
     if not days:
         return
     log = spark.read.parquet(log_path).where(F.col("date").isin(days))

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import categories, pages, products, sessions
+from clickpulse.operators import categories, ingest, pages, products, sessions
 from clickpulse.operators.ingest import normalize_actions
 from clickpulse.plans.catalog import Tables
 from clickpulse.sources.tables import AD_CLICK_LOG
@@ -220,3 +220,14 @@ def test_session_starts_are_kept_in_a_table(spark, tmp_path):
     assert [(r.hour, r.session_count) for r in stream_state.current_sessions_per_hour(spark, table).collect()] == [(9, 1)]
     starts = spark.read.parquet(f"{table}_starts").orderBy("batch_id").collect()
     assert [(r.t, r.old) for r in starts] == [("2026-03-01 10:00:00", None), ("2026-03-01 09:59:00", "2026-03-01 10:00:00")]
+
+
+def test_no_task_sorts_more_actions_than_its_share(spark, scratch, monkeypatch):
+    # made-up actions of one day
+    batch = actions(spark, [{"session_id": f"s{i}", "action_time": "2026-03-01 10:00:00", "click_category_id": i % 3} for i in range(90)])
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    stored = stream_ingest.new_actions(batch, f"{scratch}/log", 0)
+    assert stored.rdd.getNumPartitions() == 9 and stored.count() == 90
+    stream_ingest.merge_daily_category_metrics(batch, 0, f"{scratch}/log", f"{scratch}/metrics")
+    found = stream_ingest.read_daily_category_metrics(spark, f"{scratch}/metrics")
+    assert sorted((r.category_id, r.click_count) for r in found.collect()) == [(0, 30), (1, 30), (2, 30)]
