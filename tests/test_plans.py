@@ -6,6 +6,7 @@ from clickpulse.operators import ingest, skew
 from clickpulse.operators.sampling import largest_quota, sample_sessions
 from clickpulse.plans import queries as Q
 from clickpulse.plans.catalog import Tables
+from tests.builders import actions
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -107,3 +108,12 @@ def test_a_sample_shuffles_no_more_candidates_than_the_largest_quota(spark):
     limits = [line for line in plan_of(sample).splitlines() if "WindowGroupLimit" in line]
     assert most == 5 and limits and all(", 5, " in line for line in limits)
     assert sample.count() == 10 and rows_of(sample) == rows_of(sample_sessions(summary, 10))
+
+
+def test_session_jobs_gather_a_bounded_number_of_actions_per_task(spark, monkeypatch):
+    # made-up actions, two in each session, all delivered twice
+    rows = [{"session_id": f"s{i // 2}", "action_time": "2026-03-01 10:00:00", "action_seq": i} for i in range(40)]
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    gathered = ingest.normalize_session_actions(actions(spark, rows + rows + [{"session_id": None}]))
+    assert gathered.rdd.getNumPartitions() == 8
+    assert sorted(r.action_seq for r in gathered.collect()) == list(range(40))
